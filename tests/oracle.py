@@ -26,6 +26,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
