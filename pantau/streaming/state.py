@@ -1,0 +1,172 @@
+"""Stateful per-key logic for ``applyInPandasWithState``.
+
+Each function receives every row of its key in a micro-batch (possibly in
+several Arrow chunks, which are gathered before ordering) and the key's state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
+
+
+
+DAY_MS = 86_400_000
+
+# Rows the first-copy dedup passes on: routing fields and the verbatim payload.
+FIRST_COPY = T.StructType(
+    [
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("payload", T.StringType()),
+    ]
+)
+FIRST_COPY_STATE = T.StructType([T.StructField("first_arrival_ms", T.LongType())])
+
+# Every message of a partition with its repeat flag.
+REPEAT_FLAGS = T.StructType(
+    [
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("arrival_ts", T.TimestampType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("ok", T.BooleanType()),
+        T.StructField("decodable", T.BooleanType()),
+        T.StructField("has_time", T.BooleanType()),
+        T.StructField("is_repeat", T.BooleanType()),
+    ]
+)
+REPEAT_STATE = T.StructType([T.StructField("last_id", T.LongType())])
+
+# Stand-in for a missing post id, so ids cross into pandas as exact 64-bit integers.
+NO_ID = -(2**63)
+
+# Versions of an author's sessions: the latest version of (screen_name, sid) is current;
+# a version with zero posts marks a session merged into another.
+SESSION = T.StructType(
+    [
+        T.StructField("screen_name", T.StringType()),
+        T.StructField("sid", T.LongType()),
+        T.StructField("session_start", T.TimestampType()),
+        T.StructField("session_end", T.TimestampType()),
+        T.StructField("posts", T.LongType()),
+    ]
+)
+SESSION_STATE = T.StructType(
+    [
+        T.StructField("next_sid", T.LongType()),
+        T.StructField("sids", T.ArrayType(T.LongType())),
+        T.StructField("starts", T.ArrayType(T.LongType())),
+        T.StructField("ends", T.ArrayType(T.LongType())),
+        T.StructField("counts", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def _gather(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    parts = list(chunks)
+    return parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+
+
+def first_copy(retention_days: int = 7):
+    """Emit only the earliest copy (by arrival time, then offset) of each post id.
+
+    The id is remembered until the watermark passes its first arrival plus
+    ``retention_days``; later copies within that time are dropped.
+    """
+
+    def fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = _gather(chunks)
+        if state.exists:
+            return
+        first = pdf.sort_values(["arrival_ts", "msg_offset"], kind="mergesort").iloc[:1]
+        arrival_ms = int(pd.Timestamp(first["arrival_ts"].iloc[0]).value // 1_000_000)
+        state.update((arrival_ms,))
+        state.setTimeoutTimestamp(max(arrival_ms + retention_days * DAY_MS, state.getCurrentWatermarkMs() + 1))
+        yield first[[f.name for f in FIRST_COPY.fields]]
+
+    return fn
+
+
+def repeat_flags(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Flag each decodable message whose id equals that of the previous decodable
+    message of the partition, carrying the last id across micro-batches."""
+    pdf = _gather(chunks).sort_values("msg_offset", kind="mergesort").reset_index(drop=True)
+    last = state.get[0] if state.exists else None
+    ids = pdf["id"].astype("int64")
+    considered = pdf["decodable"].astype(bool) & (ids != NO_ID)
+    seen = ids[considered].tolist()
+    prev = [last] + seen[:-1]
+    flags = pd.Series(False, index=pdf.index)
+    flags.loc[ids[considered].index] = [a == b for a, b in zip(seen, prev)]
+    if seen:
+        state.update((int(seen[-1]),))
+    out = pdf.assign(is_repeat=flags.astype(bool))
+    yield out[[f.name for f in REPEAT_FLAGS.fields]]
+
+
+def author_sessions(gap_seconds: int, lateness_seconds: int):
+    """Sessionize one author's posts: posts at most ``gap_seconds`` apart share a session.
+
+    Open sessions live in state as intervals. New posts (late ones included)
+    are swept together with them; a session that absorbs others keeps the
+    smallest id and the absorbed ids are emitted with zero posts. Sessions
+    the watermark has passed by more than the gap are final and leave state.
+    """
+    gap_us = gap_seconds * 1_000_000
+
+    def fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = _gather(chunks)
+        if state.exists:
+            next_sid, sids, starts, ends, counts = state.get
+            items = [(s, e, c, [i]) for i, s, e, c in zip(sids, starts, ends, counts)]
+        else:
+            next_sid, items = 0, []
+        posts = pd.to_datetime(pdf["post_time"]).astype("int64") // 1000
+        items += [(int(t), int(t), 1, []) for t in posts.tolist()]
+        items.sort(key=lambda x: (x[0], x[1]))
+        merged = []
+        for s, e, c, ids in items:
+            if merged and s - merged[-1][1] <= gap_us:
+                m = merged[-1]
+                merged[-1] = (m[0], max(m[1], e), m[2] + c, m[3] + ids)
+            else:
+                merged.append((s, e, c, list(ids)))
+        rows, keep = [], []
+        for s, e, c, ids in merged:
+            if ids:
+                sid = min(ids)
+                rows += [(key[0], other, None, None, 0) for other in ids if other != sid]
+            else:
+                sid, next_sid = next_sid, next_sid + 1
+            rows.append((key[0], sid, s, e, c))
+            keep.append((sid, s, e, c))
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        keep = [k for k in keep if k[2] + gap_us >= watermark_us]
+        if keep:
+            state.update((next_sid, [k[0] for k in keep], [k[1] for k in keep], [k[2] for k in keep], [k[3] for k in keep]))
+            last_end_ms = max(k[2] for k in keep) // 1000
+            state.setTimeoutTimestamp(max(last_end_ms + (gap_seconds + lateness_seconds) * 1000, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.remove()
+        out = pd.DataFrame(rows, columns=[f.name for f in SESSION.fields])
+        for c in ("session_start", "session_end"):
+            out[c] = pd.to_datetime(out[c], unit="us")
+        out["sid"] = out["sid"].astype("int64")
+        out["posts"] = out["posts"].astype("int64")
+        yield out
+
+    return fn
+
+
