@@ -397,3 +397,34 @@ def compact_lake_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 COMPACT_LAKE_DAY_SQL = f"WITH {_TIMED} SELECT * EXCLUDE (post_time, local_date) FROM td WHERE local_date = DATE '2024-04-01'"
+
+
+def mention_graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts ranked by PageRank in the mention network."""
+    from ..operators import graph
+
+    return graph.pagerank(graph.mention_edges(graph.latest_copy_per_id(_raw(spark, tables_dir))))
+
+
+def mention_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of accounts: connected components of the mention graph."""
+    from ..operators import graph
+
+    return graph.connected_components(graph.mention_edges(graph.latest_copy_per_id(_raw(spark, tables_dir))))
+
+
+def reply_thread_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reply threads by root post, with their size and depth."""
+    from ..operators import graph
+
+    latest = graph.latest_copy_per_id(_raw(spark, tables_dir))
+    return graph.reply_threads(latest.select("id", F.col("in_reply_to_status_id").alias("reply_to")))
+
+
+def language_fill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indonesian-versus-English labels for posts whose source language is missing."""
+    from ..operators import graph, models
+
+    latest = graph.latest_copy_per_id(_raw(spark, tables_dir)).select("seq", "id", "full_text", "lang")
+    model = models.fit_language_model(models.labelled_posts(latest))
+    return models.predict_language(model, models.unlabelled_posts(latest))

@@ -379,3 +379,18 @@ def stratified_sample_per_keyword(spark: SparkSession, tables_dir: str) -> DataF
     """A reproducible uniform sample of up to 100 posts per keyword."""
     w = _posts(spark, tables_dir)
     return trends.stratified_sample(marts.collapse_repeats(w, "tweet"))
+
+
+def near_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of curated posts whose word 3-shingles have Jaccard index of at least 0.8."""
+    from ..operators import similarity
+
+    w = _posts(spark, tables_dir)
+    return similarity.near_duplicates(marts.collapse_repeats(w, "tweet"))
+
+
+def keyword_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast daily mentions per keyword for the next seven Jakarta days."""
+    from ..operators import models
+
+    return models.forecast_daily(_daily_series(spark, tables_dir))

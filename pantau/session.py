@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,9 +25,14 @@ def work_dir(spark: SparkSession) -> str:
         if jdir.isDefined():
             path = jdir.get()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        # A single-machine session has no shared storage to name: use a fresh local folder.
+        path = tempfile.mkdtemp(prefix="pantau-work-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
