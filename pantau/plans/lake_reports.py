@@ -20,7 +20,6 @@ from ..session import scratch_path, use_utc
 from ..sources import feed, lake, search, tables, warehouse
 from . import warehouse_reports
 
-CURATED_TABLE = "pantau_warehouse.curated_posts"
 
 # The local day used when a report needs one fixed day: the day before the default instant.
 DEFAULT_DAY = lake.previous_local_day(config.DEFAULT_AS_OF)
@@ -308,11 +307,19 @@ UNION ALL SELECT 'sukuk', count(*) FROM c WHERE contains(lower(tweet), 'sukuk')
 """
 
 
+def _run_table(spark: SparkSession, name: str) -> str:
+    """A curated table of its own for one report run, below the shared work folder."""
+    root = scratch_path(spark, name)
+    table = f"pantau_warehouse.{name}_{root.rsplit('-', 1)[-1]}"
+    warehouse.create_curated_table(spark, table, f"{root}/table")
+    return table
+
+
 def curate_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill: curate every local day of the lake and replace their partitions."""
-    rows = _curated(spark, tables_dir)
-    warehouse.load_curated_days(rows, CURATED_TABLE)
-    return spark.table(CURATED_TABLE)
+    table = _run_table(spark, "curated")
+    warehouse.load_curated_days(_curated(spark, tables_dir), table)
+    return spark.table(table)
 
 
 CURATE_ALL_DAYS_SQL = f"""
@@ -325,8 +332,8 @@ def curate_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate one Jakarta day (the default report day) into the warehouse and search feed."""
     from .jobs import curate_day as run
 
-    run(spark, tables.raw_posts(spark, tables_dir), DEFAULT_DAY, CURATED_TABLE, scratch_path(spark, "search"))
-    return spark.table(CURATED_TABLE).where(F.col("local_date") == F.lit(DEFAULT_DAY)).drop("local_date")
+    table = _run_table(spark, "curated_day")
+    return run(spark, tables.raw_posts(spark, tables_dir), DEFAULT_DAY, table, scratch_path(spark, "search"))
 
 
 CURATE_DAY_SQL = f"""
