@@ -63,28 +63,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
         "pagerank-links",
     )
     ranks = _stage(nodes.select("node", "out_w", F.lit(1.0 / n).alias("rank")), "pagerank-ranks")
+    dangling = ranks.where(F.col("out_w").isNull()).agg(F.sum("rank")).collect()[0][0] or 0.0
     for _ in range(max_rounds):
-        dangling = ranks.where(F.col("out_w").isNull()).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
         contrib = (
             links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
         )
-        new = (
-            ranks.join(contrib, "node", "left")
-            .withColumn("_k", F.lit(1))
-            .join(F.broadcast(dangling.withColumn("_k", F.lit(1))), "_k")
-            .select(
-                "node",
-                "out_w",
-                (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("rank"),
-                F.abs(F.col("rank") - F.lit((1 - damping) / n) - F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n))).alias("delta"),
-            )
+        base = (1 - damping) / n + damping * dangling / n
+        new_rank = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
+        new = ranks.join(contrib, "node", "left").select(
+            "node", "out_w", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
         )
         ranks = _stage(new, "pagerank-ranks")
-        if ranks.agg(F.max("delta")).collect()[0][0] < tol:
-            break
+        stats = ranks.agg(
+            F.max("delta").alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("out_w").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).collect()[0]
+        dangling = stats["dangling"]
         ranks = ranks.drop("delta")
+        if stats["delta"] < tol:
+            break
     return ranks.select(F.col("node").alias("screen_name"), "rank")
 
 

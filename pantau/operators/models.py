@@ -62,32 +62,34 @@ def holdout_accuracy(labelled: DataFrame, train_share: float = 0.8, seed: int =
     return pred.agg(F.avg((F.col("predicted_lang") == F.col("lang")).cast("double"))).collect()[0][0]
 
 
-def forecast_daily(series: DataFrame, horizon: int = 7, weeks: int = 8) -> DataFrame:
-    """Forecast ``daily`` per keyword for the ``horizon`` dates after the last date.
+def forecast_daily(series: DataFrame, horizon: int = 7, window_days: int = 28) -> DataFrame:
+    """Forecast ``daily`` per keyword for the ``horizon`` dates after its last date.
 
-    Each future date gets the median of the same weekday over the last
-    ``weeks`` weeks of history: weekly seasonality, robust to spike days.
+    Every future date gets the median daily count of the trailing
+    ``window_days`` days: the point forecast that minimises absolute error
+    for a stable rate, and robust to spike days.
     """
-    last = series.agg(F.max("date").alias("last"))
-    hist = (
-        series.join(F.broadcast(last), F.col("date") > F.date_sub(F.col("last"), 7 * weeks))
-        .withColumn("dow", F.dayofweek("date"))
-        .groupBy("keyword", "dow")
+    last = series.groupBy("keyword").agg(F.max("date").alias("last"))
+    level = (
+        series.join(last, "keyword")
+        .where(F.col("date") > F.date_sub(F.col("last"), window_days))
+        .groupBy("keyword", "last")
         .agg(F.percentile("daily", 0.5).alias("forecast"))
     )
-    future = last.select(F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("date"))
-    future = future.withColumn("dow", F.dayofweek("date"))
-    return F.broadcast(future).join(hist, "dow").select(
-        "date", "keyword", F.greatest(F.coalesce("forecast", F.lit(0.0)), F.lit(0.0)).cast("double").alias("forecast")
+    return level.select(
+        F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("date"),
+        "keyword",
+        F.greatest(F.coalesce("forecast", F.lit(0.0)), F.lit(0.0)).cast("double").alias("forecast"),
     )
 
 
 def backtest_error(series: DataFrame, holdout: int = 14) -> DataFrame:
     """Per keyword: total absolute error of a forecast fitted without the last ``holdout``
     dates and scored on them, with their actual total."""
-    cut = series.agg(F.date_sub(F.max("date"), holdout).alias("cut"))
-    fit = series.join(F.broadcast(cut), F.col("date") <= F.col("cut")).drop("cut")
-    actual = series.join(F.broadcast(cut), F.col("date") > F.col("cut")).drop("cut")
+    cut = series.groupBy("keyword").agg(F.date_sub(F.max("date"), holdout).alias("cut"))
+    marked = series.join(cut, "keyword")
+    fit = marked.where(F.col("date") <= F.col("cut")).drop("cut")
+    actual = marked.where(F.col("date") > F.col("cut")).drop("cut")
     pred = forecast_daily(fit, horizon=holdout)
     return (
         actual.join(pred, ["date", "keyword"], "left")

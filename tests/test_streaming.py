@@ -1,15 +1,15 @@
 """Streaming jobs equal their batch statements, including across a stop and restart."""
 
+import json
 import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from pantau import schemas
-from pantau.functions import keywords
-from pantau.operators import curate, marts
+from pantau.functions import times
+from pantau.operators import marts
 from pantau.plans import feed_reports, lake_reports, stream_reports
 from pantau.sources import feed, warehouse
 from pantau.streaming import jobs, state
@@ -56,7 +56,7 @@ def test_consecutive_repeat_filter_equals_batch(spark, mid_dir):
 def test_curated_feed_and_counts_equal_batch(spark, mid_dir):
     best = _first_copies_expected(_feed_expected(spark, mid_dir))
     batch_copies = spark.createDataFrame(
-        [(v[1], 0, None, k, __import__("json").dumps(v[2])) for k, v in best.items()], state.FIRST_COPY
+        [(v[1], 0, None, k, json.dumps(v[2])) for k, v in best.items()], state.FIRST_COPY
     )
     want = jobs.curate_copies(batch_copies)
     got = stream_reports.stream_curate_feed(spark, mid_dir)
@@ -66,8 +66,6 @@ def test_curated_feed_and_counts_equal_batch(spark, mid_dir):
     daily = sorted(tuple(r) for r in stream_reports.stream_daily_keyword_counts(spark, mid_dir).collect())
     assert daily == sorted(tuple(r) for r in marts.total_tweet_daily_per_keyword(want, excluded_dates=[]).collect())
     hourly = stream_reports.stream_hourly_keyword_counts(spark, mid_dir)
-    from pantau.functions import times
-
     batch_hourly = (
         marts.explode_keywords(want.where(F.col("created_at").isNotNull()))
         .groupBy(times.hour_start("created_at").alias("window_start"), "keyword")
