@@ -27,31 +27,44 @@ def jaccard(a, b) -> F.Column:
 def near_duplicates(df: DataFrame, threshold: float = 0.8, bands: int = 12, rows: int = 5, seed: int = 7) -> DataFrame:
     """Pairs ``id_a < id_b`` whose shingle sets have Jaccard index >= ``threshold``.
 
-    Each row gets ``bands * rows`` MinHash values; rows agreeing on all values
-    of some band become candidates (probability ``1 - (1 - J^rows)^bands``,
-    about 0.99 at J = 0.8 and 0.03 at J = 0.3). Candidates are deduplicated
-    across bands and kept only if their exact Jaccard index passes.
+    Rows with identical shingle sets (copy-paste campaigns) are first grouped,
+    so banding runs once per distinct set. Each distinct set gets
+    ``bands * rows`` MinHash values; sets agreeing on all values of some band
+    become candidates (probability ``1 - (1 - J^rows)^bands``, about 0.99 at
+    J = 0.8 and 0.03 at J = 0.3). Candidates are deduplicated across bands and
+    kept only if their exact Jaccard index passes; then every pair of member
+    ids is output, including the pairs inside one group (similarity 1).
     """
-    sh = shingles(df)
+    sh = shingles(df).withColumn("set_key", F.xxhash64(F.array_sort("sh")))
+    members = sh.select("set_key", "id")
+    sets = sh.groupBy("set_key").agg(F.first("sh").alias("sh"))
     hashes = [F.array_min(F.transform("sh", lambda s, i=i: F.xxhash64(F.lit(seed), F.lit(i), s))) for i in range(bands * rows)]
-    sig = sh.select("id", "sh", F.array(*hashes).alias("mh"))
-    keyed = sig.select(
-        "id",
+    signed = sets.select("set_key", F.array(*hashes).alias("mh"))
+    keyed = signed.select(
+        "set_key",
         F.posexplode(
             F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("mh", b * rows + 1, rows)))
         ).alias("band", "key"),
     )
-    a = keyed.alias("a")
-    b = keyed.alias("b")
+    a, b = keyed.alias("a"), keyed.alias("b")
     cand = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.id") < F.col("b.id")))
-        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.set_key") < F.col("b.set_key")))
+        .select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb"))
         .distinct()
     )
-    sets = sig.select("id", "sh")
-    pairs = cand.join(sets.select(F.col("id").alias("id_a"), F.col("sh").alias("sa")), "id_a").join(
-        sets.select(F.col("id").alias("id_b"), F.col("sh").alias("sb")), "id_b"
+    scored = (
+        cand.join(sets.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa")), "ka")
+        .join(sets.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb")), "kb")
+        .select("ka", "kb", jaccard("sa", "sb").cast("double").alias("similarity"))
+        .where(F.col("similarity") >= threshold)
     )
-    return pairs.select("id_a", "id_b", jaccard("sa", "sb").cast("double").alias("similarity")).where(
-        F.col("similarity") >= threshold
+    across = (
+        scored.join(members.select(F.col("set_key").alias("ka"), F.col("id").alias("ia")), "ka")
+        .join(members.select(F.col("set_key").alias("kb"), F.col("id").alias("ib")), "kb")
+        .select(F.least("ia", "ib").alias("id_a"), F.greatest("ia", "ib").alias("id_b"), "similarity")
     )
+    m1, m2 = members.alias("m1"), members.alias("m2")
+    within = m1.join(m2, (F.col("m1.set_key") == F.col("m2.set_key")) & (F.col("m1.id") < F.col("m2.id"))).select(
+        F.col("m1.id").alias("id_a"), F.col("m2.id").alias("id_b"), F.lit(1.0).alias("similarity")
+    )
+    return across.unionByName(within)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
@@ -79,6 +80,8 @@ def first_copy(retention_days: int = 7):
     The id is remembered until the watermark passes its first arrival plus
     ``retention_days``; later copies within that time are dropped.
     """
+    columns = [f.name for f in FIRST_COPY.fields]
+    retention_ms = retention_days * DAY_MS
 
     def fn(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -87,11 +90,14 @@ def first_copy(retention_days: int = 7):
         pdf = _gather(chunks)
         if state.exists:
             return
-        first = pdf.sort_values(["arrival_ts", "msg_offset"], kind="mergesort").iloc[:1]
-        arrival_ms = int(pd.Timestamp(first["arrival_ts"].iloc[0]).value // 1_000_000)
+        if len(pdf) > 1:
+            arrival = pdf["arrival_ts"].to_numpy(dtype="datetime64[us]").astype("int64")
+            pick = int(np.lexsort((pdf["msg_offset"].to_numpy(), arrival))[0])
+            pdf = pdf.iloc[pick : pick + 1]
+        arrival_ms = int(pdf["arrival_ts"].to_numpy(dtype="datetime64[ms]").astype("int64")[0])
         state.update((arrival_ms,))
-        state.setTimeoutTimestamp(max(arrival_ms + retention_days * DAY_MS, state.getCurrentWatermarkMs() + 1))
-        yield first[[f.name for f in FIRST_COPY.fields]]
+        state.setTimeoutTimestamp(max(arrival_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
+        yield pdf[columns]
 
     return fn
 
