@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,50 +42,50 @@ def mention_edges(posts: DataFrame) -> DataFrame:
     return m.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 1000, block: int = 10) -> DataFrame:
     """PageRank over weighted edges ``src, dst, w`` to its fixed point; ranks sum to 1.
 
-    Rank mass of nodes without out-edges is spread evenly over all nodes.
-    Each round is staged, so the plan stays one round deep; iteration stops
-    when no rank changes by more than ``tol``.
+    Rank mass of nodes without out-edges is spread evenly over all nodes, as is
+    the teleport mass. Both are uniform, so the ranks are the solution ``x`` of
+    ``x = 1/N + d * M^T x`` scaled to sum 1: each round is one join and one
+    aggregate with no global scalar, ``block`` rounds are planned together and
+    staged, and iteration stops when a block changes no value by more than
+    ``tol`` (relative to the total).
     """
     spark = edges.sparkSession
     edges = _stage(edges, "pagerank-edges")
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("out_w"))
-    nodes = _stage(nodes.join(out_w, "node", "left"), "pagerank-nodes")
+    nodes = _stage(nodes, "pagerank-nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "screen_name string, rank double")
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = _stage(
-        edges.join(out_w.withColumnRenamed("node", "src"), "src").select(
-            "src", "dst", (F.col("w") / F.col("out_w")).alias("share")
-        ),
+        edges.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("share")),
         "pagerank-links",
     )
-    ranks = _stage(nodes.select("node", "out_w", F.lit(1.0 / n).alias("rank")), "pagerank-ranks")
-    dangling = ranks.where(F.col("out_w").isNull()).agg(F.sum("rank")).collect()[0][0] or 0.0
-    for _ in range(max_rounds):
-        contrib = (
-            links.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
-        )
-        base = (1 - damping) / n + damping * dangling / n
-        new_rank = F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))
-        new = ranks.join(contrib, "node", "left").select(
-            "node", "out_w", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("delta")
-        )
-        ranks = _stage(new, "pagerank-ranks")
-        stats = ranks.agg(
-            F.max("delta").alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("out_w").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+    # Kept hash-partitioned by source in memory, so rounds shuffle only contributions;
+    # a lost block is re-read from the staged copy.
+    links = links.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    x = _stage(nodes.select("node", F.lit(1.0 / n).alias("x")), "pagerank-x")
+    for _ in range(0, max_rounds, block):
+        prev = x
+        for _ in range(block):
+            contrib = (
+                links.join(x.select(F.col("node").alias("src"), "x"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("x") * F.col("share")).alias("c"))
+            )
+            x = nodes.join(contrib, "node", "left").select("node", (F.lit(1.0 / n) + F.coalesce("c", F.lit(0.0))).alias("x"))
+        x = _stage(x, "pagerank-x")
+        stats = x.join(prev.select("node", F.col("x").alias("_p")), "node").agg(
+            F.max(F.abs(F.col("x") - F.col("_p"))).alias("delta"), F.sum("x").alias("total")
         ).collect()[0]
-        dangling = stats["dangling"]
-        ranks = ranks.drop("delta")
-        if stats["delta"] < tol:
+        if stats["delta"] < tol * stats["total"]:
             break
-    return ranks.select(F.col("node").alias("screen_name"), "rank")
+    total = x.agg(F.sum("x")).collect()[0][0]
+    links.unpersist()
+    return x.select(F.col("node").alias("screen_name"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:

@@ -49,9 +49,14 @@ def replace_mart(df: DataFrame, table: str, location: str | None = None) -> Data
     base = location or table_location(spark, table)
     path = f"{base}/v-{uuid.uuid4().hex[:12]}"
     df.write.mode("overwrite").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-    spark.sql(f"CREATE TABLE `{db}`.`{name}` USING parquet LOCATION '{path}'")
-    return spark.table(f"`{db}`.`{name}`")
+    qualified = f"`{db}`.`{name}`"
+    if spark.catalog.tableExists(f"{db}.{name}") and spark.table(qualified).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(qualified)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    return spark.table(qualified)
 
 
 def create_curated_table(spark: SparkSession, table: str, location: str | None = None) -> None:
