@@ -246,3 +246,28 @@ def stratified_sample(df: DataFrame, keywords=config.KEYWORDS, k: int = 100, see
     d = df.select("id", "tweet", F.explode(kw.keyword_hits("tweet", keywords)).alias("keyword"))
     w = Window.partitionBy("keyword").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
     return d.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).select("keyword", "id", "tweet")
+
+
+def weekly_retention(df: DataFrame, offset_hours: int = config.OFFSET_HOURS) -> DataFrame:
+    """Per local week (starting Monday): active authors, those who post again the next
+    week, and their share. The last week of the data has no next week and is left out.
+
+    Author-weeks are joined to the author-weeks shifted back by seven days, an
+    equi-join on (author, week), so even the busiest author is one row per week.
+    """
+    d = times.offset_date("created_at", offset_hours)
+    weeks = (
+        df.where(F.col("created_at").isNotNull() & F.col("user_name").isNotNull())
+        .select("user_name", F.date_sub(d, F.weekday(d)).alias("week"))
+        .distinct()
+    )
+    again = weeks.select("user_name", F.date_sub("week", 7).alias("week"))
+    flagged = weeks.join(again.withColumn("_again", F.lit(True)), ["user_name", "week"], "left")
+    per_week = flagged.groupBy("week").agg(
+        F.count(F.lit(1)).alias("authors"), F.count_if(F.col("_again").isNotNull()).alias("retained")
+    )
+    # One row per calendar week, so the window over all weeks stays small.
+    last = F.max("week").over(Window.partitionBy())
+    return per_week.withColumn("_last", last).where(F.col("week") < F.col("_last")).select(
+        "week", "authors", "retained", (F.col("retained") / F.col("authors")).cast("double").alias("retention")
+    )

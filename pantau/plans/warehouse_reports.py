@@ -394,3 +394,22 @@ def keyword_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..operators import models
 
     return models.forecast_daily(_daily_series(spark, tables_dir))
+
+
+def author_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Jakarta week: active authors and the share who post again the next week."""
+    w = _posts(spark, tables_dir)
+    return trends.weekly_retention(marts.collapse_repeats(w, "created_at", "user_name"))
+
+
+AUTHOR_RETENTION_WEEKLY_SQL = f"""
+WITH {_DISTINCT},
+aw AS (SELECT DISTINCT user_name, date_trunc('week', {_LOCAL}) AS week FROM w
+       WHERE created_at IS NOT NULL AND user_name IS NOT NULL),
+g AS (SELECT a.week, count(*) AS authors,
+             count(*) FILTER (WHERE EXISTS (SELECT 1 FROM aw b WHERE b.user_name = a.user_name
+                                            AND b.week = a.week + INTERVAL 7 DAY)) AS retained
+      FROM aw a GROUP BY a.week)
+SELECT CAST(week AS DATE) AS week, authors, retained, retained / authors AS retention
+FROM g WHERE week < (SELECT max(week) FROM aw)
+"""

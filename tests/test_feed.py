@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pantau.plans import feed_reports
 from pantau.operators import curate
 
-from . import reference as ref
+from . import statements as ref
 
 
 def _messages(spark, d):

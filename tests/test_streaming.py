@@ -14,7 +14,7 @@ from pantau.plans import feed_reports, lake_reports, stream_reports
 from pantau.sources import feed, warehouse
 from pantau.streaming import jobs, state
 
-from . import reference as ref
+from . import statements as ref
 
 
 def _split_source(path: str, parts: int, order: str):
