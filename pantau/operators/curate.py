@@ -170,3 +170,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             text_col.alias("payload"),
         )
     )
+
+
+def decode_posts(messages: DataFrame) -> DataFrame:
+    """Parse topic messages into post fields, keeping the payload text beside them."""
+    return decode_messages(messages)
+
+
+def dedup_posts(df: DataFrame, order_col: str = "seq") -> DataFrame:
+    """Keep one copy per (local date, id): the last written by ``order_col``."""
+    return dedup_last_write(df, ("id", "local_date"), order_col)

@@ -83,3 +83,12 @@ def compact_day(spark: SparkSession, table: str, day: _dt.date | None, root: str
     spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(day)}) SET LOCATION '{target}'")
     spark.catalog.refreshTable(table)
     return spark.table(table).where(cond)
+
+
+def scan_raw_posts(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    """Read landed posts from ``path`` in ``fmt`` (``parquet`` or ``json``); with
+    ``schema`` no inference pass is made and only the needed fields are read."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)

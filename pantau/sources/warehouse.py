@@ -134,3 +134,8 @@ def replace_table_rows(spark: SparkSession, df: DataFrame, table: str) -> DataFr
     at it, so the old files are never overwritten while being read.
     """
     return replace_mart(df, table)
+
+
+def load_warehouse(df: DataFrame, table: str, day: _dt.date, mode: str = "overwrite") -> None:
+    """Create the curated table if absent, then load one local day (see ``load_curated_day``)."""
+    load_curated_day(df, table, day, mode)

@@ -66,3 +66,19 @@ def consecutive_unique(messages):
             out.append((off, pid))
         last[part] = pid
     return sorted(out)
+
+
+# Python's whitespace as its regular expressions see it.
+_NS = "[^\t\n\x0b\x0c\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+
+def clean(z: str) -> str:
+    """The nine cleaning steps written with Python's own regular expressions."""
+    z = re.sub("http" + _NS + "+", "", z)
+    z = re.sub("bit.ly/" + _NS + "+", "", z)
+    z = z.strip("[link]")
+    z = z.encode("ascii", "ignore").decode("ascii")
+    z = re.sub("\n+", "", z)
+    z = re.sub(r"""[!"#$%&'()*+,\-./:;<=>?@\[\]^_`{|}~]+""", " ", z)
+    z = re.sub(" +", " ", z)
+    return z.strip(" ")

@@ -110,3 +110,30 @@ def test_keyword_hits(spark):
     df = spark.createDataFrame([("Bersaham SUKUK sukuk",), (None,), ("reksa dana suku",)], "t string")
     got = [r[0] for r in df.select(keywords.keyword_hits("t")).collect()]
     assert got == [["saham", "sukuk"], [], []]
+
+
+def test_clean_text_matches_python_on_generated_texts(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from .statements import clean
+
+    # Made-up texts mixing links, markers, whitespace of every kind, emoji and punctuation.
+    pieces = st.sampled_from([
+        "http", "https://t.co/x", "bit.ly/", "bitxly/a", "[link]", "link", "saham", "Sukuk", " ", "  ", "\n", "\r", "\t",
+        "\xa0", "\x1c", "\u2028", "\u3000", "\u200b", "\u1680", "\u2005", "\x85", "\U0001F600", "\xe9", "\uff33",
+        "!", "@", "#", "\\", "&amp;", ".", ",", "-", "]", "[",
+    ])
+    texts = st.lists(st.one_of(pieces, st.text(max_size=3)), max_size=12).map("".join)
+    batch = []
+
+    @settings(max_examples=400, suppress_health_check=list(HealthCheck), deadline=None)
+    @given(texts)
+    def collect(t):
+        batch.append(t)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in batch], "t string")
+    got = [r[0] for r in df.select(text.clean_text("t")).collect()]
+    for t, g in zip(batch, got):
+        assert g == clean(t), repr(t)
