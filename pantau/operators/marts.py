@@ -45,9 +45,30 @@ def exclude_local_dates(df: DataFrame, dates=config.EXCLUDED_DATES, date_col: st
     return df.where(cond)
 
 
+def hits_of(df: DataFrame, keywords=config.KEYWORDS, text_col: str = "tweet"):
+    """The keywords each row mentions: the precomputed ``hits`` column when present
+    (see ``with_hits``), else matched on ``text_col``."""
+    if "hits" in df.columns:
+        return F.col("hits")
+    return kw.keyword_hits(text_col, keywords)
+
+
+def with_hits(keywords=config.KEYWORDS, text_col: str = "tweet"):
+    """A ``hits`` column to derive before collapsing repeats, so that only the matched
+    keywords, not the text, travel through the shuffle."""
+    return kw.keyword_hits(text_col, keywords).alias("hits")
+
+
+def mentions_of(df: DataFrame, keyword: str, text_col: str = "tweet"):
+    """Whether each row mentions ``keyword`` (from ``hits`` when present)."""
+    if "hits" in df.columns:
+        return F.array_contains("hits", keyword.lower())
+    return kw.mentions(text_col, keyword)
+
+
 def explode_keywords(df: DataFrame, keywords=config.KEYWORDS, text_col: str = "tweet") -> DataFrame:
     """One row per row and keyword it mentions (``keyword`` column); rows without any vanish."""
-    return df.withColumn("keyword", F.explode(kw.keyword_hits(text_col, keywords)))
+    return df.withColumn("keyword", F.explode(hits_of(df, keywords, text_col)))
 
 
 def total_tweet(df: DataFrame) -> DataFrame:
@@ -61,9 +82,7 @@ def total_tweet_per_keyword(df: DataFrame, keywords=config.KEYWORDS, text_col: s
     One scan: a ``count_if`` per keyword in a single aggregate, then unpivoted.
     """
     kws = config.normalize_keywords(keywords)
-    wide = df.agg(
-        *[F.count_if(kw.mentions(text_col, k)).alias(f"k{i}") for i, k in enumerate(kws)]
-    )
+    wide = df.agg(*[F.count_if(mentions_of(df, k, text_col)).alias(f"k{i}") for i, k in enumerate(kws)])
     stack = ", ".join(f"'{k}', k{i}" for i, k in enumerate(kws))
     return wide.selectExpr(f"stack({len(kws)}, {stack}) as (keyword, total)").select(
         "keyword", F.col("total").cast("long")
@@ -77,7 +96,7 @@ def total_tweet_daily_per_keyword(
     offset_hours: int = config.OFFSET_HOURS,
 ) -> DataFrame:
     """A3: mentioning rows per local date and keyword, excluded dates left out."""
-    d = df.select(times.offset_date("created_at", offset_hours).alias("date"), "tweet")
+    d = df.select(times.offset_date("created_at", offset_hours).alias("date"), hits_of(df, keywords).alias("hits"))
     d = explode_keywords(exclude_local_dates(d, excluded_dates), keywords)
     return d.groupBy("date", "keyword").agg(F.count(F.lit(1)).alias("total"))
 
@@ -92,7 +111,7 @@ def total_tweet_hourly_per_keyword(
     d = df.select(
         times.offset_date("created_at", offset_hours).alias("date"),
         times.offset_hour("created_at", offset_hours).alias("hour"),
-        "tweet",
+        hits_of(df, keywords).alias("hits"),
     )
     d = explode_keywords(exclude_local_dates(d, excluded_dates), keywords)
     return d.groupBy("hour", "keyword").agg(F.count(F.lit(1)).alias("total"))

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions import keywords as kw
 from ..functions import times
+from . import marts
 
 
 def _kws(keywords):
@@ -53,10 +53,10 @@ def daily_keyword_series(df: DataFrame, keywords=config.KEYWORDS, offset_hours:
     date with any row, zeros included (``daily``)."""
     kws = _kws(keywords)
     d = df.where(F.col("created_at").isNotNull()).select(
-        times.offset_date("created_at", offset_hours).alias("date"), "tweet"
+        times.offset_date("created_at", offset_hours).alias("date"), marts.hits_of(df, kws).alias("hits")
     )
     counts = (
-        d.withColumn("keyword", F.explode(kw.keyword_hits("tweet", kws)))
+        d.withColumn("keyword", F.explode("hits"))
         .groupBy("date", "keyword")
         .agg(F.count(F.lit(1)).alias("daily"))
     )
@@ -98,7 +98,7 @@ def keyword_cooccurrence(df: DataFrame, keywords=config.KEYWORDS) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(kws) for b in kws[i + 1 :]]
     wide = df.agg(
         *[
-            F.count_if(kw.mentions("tweet", a) & kw.mentions("tweet", b)).alias(f"p{i}")
+            F.count_if(marts.mentions_of(df, a) & marts.mentions_of(df, b)).alias(f"p{i}")
             for i, (a, b) in enumerate(pairs)
         ]
     )
@@ -116,7 +116,7 @@ def keyword_daily_share(df: DataFrame, keywords=config.KEYWORDS, offset_hours: i
         .groupBy(times.offset_date("created_at", offset_hours).alias("date"))
         .agg(
             F.count(F.lit(1)).alias("posts"),
-            *[F.count_if(kw.mentions("tweet", k)).alias(f"m{i}") for i, k in enumerate(kws)],
+            *[F.count_if(marts.mentions_of(df, k)).alias(f"m{i}") for i, k in enumerate(kws)],
         )
     )
     stack = ", ".join(f"'{k}', m{i}" for i, k in enumerate(kws))
@@ -134,7 +134,7 @@ def weekday_hour_matrix(df: DataFrame, keywords=config.KEYWORDS, offset_hours: i
     d = df.where(F.col("created_at").isNotNull()).select(
         times.iso_weekday("created_at", offset_hours).alias("weekday"),
         times.offset_hour("created_at", offset_hours).cast("int").alias("hour"),
-        F.explode(kw.keyword_hits("tweet", keywords)).alias("keyword"),
+        F.explode(marts.hits_of(df, keywords)).alias("keyword"),
     )
     return d.groupBy("weekday", "hour", "keyword").agg(F.count(F.lit(1)).alias("total"))
 
@@ -144,10 +144,10 @@ def hourly_volume_series(df: DataFrame, keywords=config.KEYWORDS) -> DataFrame:
     last hour present, zero hours included."""
     kws = _kws(keywords)
     d = df.where(F.col("created_at").isNotNull()).select(
-        times.hour_start("created_at").alias("hour_start"), "tweet"
+        times.hour_start("created_at").alias("hour_start"), marts.hits_of(df, kws).alias("hits")
     )
     counts = (
-        d.withColumn("keyword", F.explode(kw.keyword_hits("tweet", kws)))
+        d.withColumn("keyword", F.explode("hits"))
         .groupBy("hour_start", "keyword")
         .agg(F.count(F.lit(1)).alias("total"))
     )
@@ -173,7 +173,7 @@ def author_keyword_affinity(df: DataFrame, keywords=config.KEYWORDS) -> DataFram
         .groupBy("user_name")
         .agg(
             F.count(F.lit(1)).alias("posts"),
-            *[F.count_if(kw.mentions("tweet", k)).alias(f"m{i}") for i, k in enumerate(kws)],
+            *[F.count_if(marts.mentions_of(df, k)).alias(f"m{i}") for i, k in enumerate(kws)],
         )
     )
     stack = ", ".join(f"'{k}', m{i}" for i, k in enumerate(kws))
@@ -190,11 +190,15 @@ def author_keyword_affinity(df: DataFrame, keywords=config.KEYWORDS) -> DataFram
     )
 
 
+def _length(df: DataFrame):
+    """Text length: the precomputed ``len`` column when present, else of ``tweet``."""
+    return F.col("len") if "len" in df.columns else F.char_length("tweet")
+
+
 def length_profile(df: DataFrame, offset_hours: int = config.OFFSET_HOURS) -> DataFrame:
     """Per local date: posts and min, max, mean and lower median of text length."""
-    d = df.where(F.col("created_at").isNotNull() & F.col("tweet").isNotNull()).select(
-        times.offset_date("created_at", offset_hours).alias("date"),
-        F.char_length("tweet").alias("len"),
+    d = df.where(F.col("created_at").isNotNull() & _length(df).isNotNull()).select(
+        times.offset_date("created_at", offset_hours).alias("date"), _length(df).alias("len")
     )
     return d.groupBy("date").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -208,9 +212,8 @@ def length_profile(df: DataFrame, offset_hours: int = config.OFFSET_HOURS) -> Da
 def approx_length_quantiles(df: DataFrame, accuracy: int = 10000, offset_hours: int = config.OFFSET_HOURS) -> DataFrame:
     """Per local date: posts and approximate 50th, 90th and 99th length percentiles
     (rank error at most 1/``accuracy`` of the day's posts)."""
-    d = df.where(F.col("created_at").isNotNull() & F.col("tweet").isNotNull()).select(
-        times.offset_date("created_at", offset_hours).alias("date"),
-        F.char_length("tweet").alias("len"),
+    d = df.where(F.col("created_at").isNotNull() & _length(df).isNotNull()).select(
+        times.offset_date("created_at", offset_hours).alias("date"), _length(df).alias("len")
     )
     q = d.groupBy("date").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -243,7 +246,7 @@ def stratified_sample(df: DataFrame, keywords=config.KEYWORDS, k: int = 100, see
     """Up to ``k`` rows per keyword, drawn uniformly without replacement from the rows
     mentioning it. The draw orders rows by a seeded hash of their id, so the same seed
     and input give the same sample; the per-keyword limit runs before the shuffle."""
-    d = df.select("id", "tweet", F.explode(kw.keyword_hits("tweet", keywords)).alias("keyword"))
+    d = df.select("id", "tweet", F.explode(marts.hits_of(df, keywords)).alias("keyword"))
     w = Window.partitionBy("keyword").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
     return d.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).select("keyword", "id", "tweet")
 

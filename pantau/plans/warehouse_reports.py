@@ -43,7 +43,7 @@ TOTAL_TWEET_SQL = f"WITH {_DISTINCT} SELECT count(*) AS total_tweet FROM w"
 def total_tweet_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart: posts mentioning each keyword over all history, one row per keyword."""
     w = _posts(spark, tables_dir)
-    d = marts.collapse_repeats(w, "tweet")
+    d = marts.collapse_repeats(w, marts.with_hits())
     return replace_mart(marts.total_tweet_per_keyword(d), f"{MART_DATABASE}.total_tweet_per_keyword")
 
 
@@ -60,7 +60,7 @@ SELECT 'sukuk', count(*) FROM w WHERE contains(lower(tweet), 'sukuk')
 def total_tweet_daily_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart: posts per Jakarta date and keyword, the partial first day left out."""
     w = _posts(spark, tables_dir)
-    d = marts.collapse_repeats(w, "created_at", "tweet")
+    d = marts.collapse_repeats(w, "created_at", marts.with_hits())
     return replace_mart(marts.total_tweet_daily_per_keyword(d), f"{MART_DATABASE}.total_tweet_daily_per_keyword")
 
 
@@ -76,7 +76,7 @@ GROUP BY 1, 2
 def total_tweet_hourly_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mart: posts per Jakarta hour of day and keyword, pooled over the kept days."""
     w = _posts(spark, tables_dir)
-    d = marts.collapse_repeats(w, "created_at", "tweet")
+    d = marts.collapse_repeats(w, "created_at", marts.with_hits())
     return replace_mart(marts.total_tweet_hourly_per_keyword(d), f"{MART_DATABASE}.total_tweet_hourly_per_keyword")
 
 
@@ -120,7 +120,7 @@ SELECT user_name, total_tweet, CAST(rank() OVER (ORDER BY total_tweet DESC) AS B
 def keyword_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact table: one row per post and keyword it mentions, with Jakarta date and hour."""
     w = _posts(spark, tables_dir)
-    return marts.keyword_mentions(marts.collapse_repeats(w, "created_at", "tweet"))
+    return marts.keyword_mentions(marts.collapse_repeats(w, "created_at", marts.with_hits()))
 
 
 KEYWORD_MENTIONS_SQL = f"""
@@ -203,7 +203,7 @@ SELECT date, new_authors, CAST(sum(new_authors) OVER (ORDER BY date) AS BIGINT)
 
 def _daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = _posts(spark, tables_dir)
-    return trends.daily_keyword_series(marts.collapse_repeats(w, "created_at", "tweet"))
+    return trends.daily_keyword_series(marts.collapse_repeats(w, "created_at", marts.with_hits()))
 
 
 def keyword_rolling_7day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ SELECT date, keyword, daily, CAST(baseline AS DOUBLE) AS baseline FROM b WHERE d
 def keyword_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts mentioning both instruments of each pair."""
     w = _posts(spark, tables_dir)
-    return trends.keyword_cooccurrence(marts.collapse_repeats(w, "tweet"))
+    return trends.keyword_cooccurrence(marts.collapse_repeats(w, marts.with_hits()))
 
 
 KEYWORD_COOCCURRENCE_SQL = f"""
@@ -264,7 +264,7 @@ FROM kw a JOIN kw b ON a.keyword < b.keyword
 def keyword_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each day's posts that mention each keyword (zeros kept)."""
     w = _posts(spark, tables_dir)
-    return trends.keyword_daily_share(marts.collapse_repeats(w, "created_at", "tweet"))
+    return trends.keyword_daily_share(marts.collapse_repeats(w, "created_at", marts.with_hits()))
 
 
 KEYWORD_DAILY_SHARE_SQL = f"""
@@ -281,7 +281,7 @@ FROM p CROSS JOIN kw LEFT JOIN m ON m.date = p.date AND m.keyword = kw.keyword
 def keyword_weekday_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions per Jakarta ISO weekday, hour of day and keyword."""
     w = _posts(spark, tables_dir)
-    return trends.weekday_hour_matrix(marts.collapse_repeats(w, "created_at", "tweet"))
+    return trends.weekday_hour_matrix(marts.collapse_repeats(w, "created_at", marts.with_hits()))
 
 
 KEYWORD_WEEKDAY_HOUR_MATRIX_SQL = f"""
@@ -296,7 +296,7 @@ WHERE created_at IS NOT NULL GROUP BY 1, 2, 3
 def hourly_volume_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly mentions per keyword over a gap-free hour calendar."""
     w = _posts(spark, tables_dir)
-    return trends.hourly_volume_series(marts.collapse_repeats(w, "created_at", "tweet"))
+    return trends.hourly_volume_series(marts.collapse_repeats(w, "created_at", marts.with_hits()))
 
 
 HOURLY_VOLUME_SERIES_SQL = f"""
@@ -312,7 +312,7 @@ FROM cal CROSS JOIN kw LEFT JOIN c ON c.hour_start = cal.hour_start AND c.keywor
 def author_keyword_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per author and instrument: posts, mentions and the share about it."""
     w = _posts(spark, tables_dir)
-    return trends.author_keyword_affinity(marts.collapse_repeats(w, "user_name", "tweet"))
+    return trends.author_keyword_affinity(marts.collapse_repeats(w, "user_name", marts.with_hits()))
 
 
 AUTHOR_KEYWORD_AFFINITY_SQL = f"""
@@ -328,7 +328,7 @@ FROM m JOIN a USING (user_name)
 def post_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distribution of curated text lengths (min, max, mean, lower median)."""
     w = _posts(spark, tables_dir)
-    return trends.length_profile(marts.collapse_repeats(w, "created_at", "tweet"))
+    return trends.length_profile(marts.collapse_repeats(w, "created_at", F.char_length("tweet").alias("len")))
 
 
 POST_LENGTH_PROFILE_SQL = f"""
@@ -347,7 +347,7 @@ FROM r GROUP BY date
 def approx_text_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily 50th, 90th and 99th percentiles of curated text length."""
     w = _posts(spark, tables_dir)
-    return trends.approx_length_quantiles(marts.collapse_repeats(w, "created_at", "tweet"))
+    return trends.approx_length_quantiles(marts.collapse_repeats(w, "created_at", F.char_length("tweet").alias("len")))
 
 
 def top_terms_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
