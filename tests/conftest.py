@@ -38,3 +38,11 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def feed_dir(request):
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path

@@ -21,9 +21,9 @@ def _expected(spark, d):
     return out
 
 
-def test_decode_matches_python(spark, mid_dir):
-    got = {r.msg_offset: r for r in feed_reports.decode_feed_messages(spark, mid_dir).collect()}
-    exp = _expected(spark, mid_dir)
+def test_decode_matches_python(spark, feed_dir):
+    got = {r.msg_offset: r for r in feed_reports.decode_feed_messages(spark, feed_dir).collect()}
+    exp = _expected(spark, feed_dir)
     assert len(got) == len(exp)
     for r, reason, obj in exp:
         g = got[r.msg_offset]
@@ -39,11 +39,11 @@ def test_decode_matches_python(spark, mid_dir):
             assert g.lang == ref.string_field(obj, "lang")
 
 
-def test_drop_consecutive_repeats_matches_python(spark, mid_dir):
+def test_drop_consecutive_repeats_matches_python(spark, feed_dir):
     exp = ref.consecutive_unique(
-        [(r.topic_partition, r.msg_offset, ref.post_id(obj) if obj is not None else None) for r, _, obj in _expected(spark, mid_dir)]
+        [(r.topic_partition, r.msg_offset, ref.post_id(obj) if obj is not None else None) for r, _, obj in _expected(spark, feed_dir)]
     )
-    got = sorted(tuple(r) for r in feed_reports.drop_consecutive_repeats(spark, mid_dir).collect())
+    got = sorted(tuple(r) for r in feed_reports.drop_consecutive_repeats(spark, feed_dir).collect())
     assert got == exp
 
 
@@ -56,20 +56,20 @@ def test_previous_value_across_buckets(spark):
         assert got == [(0, 0), (0, 5), (0, 9), (1, 3), (1, 31)], width
 
 
-def test_payload_field_inventory_matches_python(spark, mid_dir):
+def test_payload_field_inventory_matches_python(spark, feed_dir):
     counts = {}
-    for _, reason, obj in _expected(spark, mid_dir):
+    for _, reason, obj in _expected(spark, feed_dir):
         if obj is None:
             continue
         for k, v in obj.items():
             m, n = counts.get(k, (0, 0))
             counts[k] = (m + 1, n + (v is None))
-    got = {r.field: (r.messages, r.null_values) for r in feed_reports.payload_field_inventory(spark, mid_dir).collect()}
+    got = {r.field: (r.messages, r.null_values) for r in feed_reports.payload_field_inventory(spark, feed_dir).collect()}
     assert got == counts
 
 
-def test_quarantine_reasons_present(spark, mid_dir):
-    d = feed_reports.decode_feed_messages(spark, mid_dir)
+def test_quarantine_reasons_present(spark, feed_dir):
+    d = feed_reports.decode_feed_messages(spark, feed_dir)
     reasons = {r[0] for r in d.where(~F.col("ok")).select("reason").distinct().collect()}
     assert reasons <= {"empty", "not_utf8", "not_json", "not_object"}
     assert reasons

@@ -41,31 +41,31 @@ def _first_copies_expected(exp):
     return best
 
 
-def test_first_copy_dedup_equals_batch(spark, mid_dir):
-    best = _first_copies_expected(_feed_expected(spark, mid_dir))
-    got = sorted(tuple(r) for r in stream_reports.stream_first_copy_dedup(spark, mid_dir).collect())
+def test_first_copy_dedup_equals_batch(spark, feed_dir):
+    best = _first_copies_expected(_feed_expected(spark, feed_dir))
+    got = sorted(tuple(r) for r in stream_reports.stream_first_copy_dedup(spark, feed_dir).collect())
     assert got == sorted((v[1], k) for k, v in best.items())
 
 
-def test_consecutive_repeat_filter_equals_batch(spark, mid_dir):
-    got = sorted(tuple(r) for r in stream_reports.stream_consecutive_repeat_filter(spark, mid_dir).collect())
-    want = sorted(tuple(r) for r in feed_reports.drop_consecutive_repeats(spark, mid_dir).collect())
+def test_consecutive_repeat_filter_equals_batch(spark, feed_dir):
+    got = sorted(tuple(r) for r in stream_reports.stream_consecutive_repeat_filter(spark, feed_dir).collect())
+    want = sorted(tuple(r) for r in feed_reports.drop_consecutive_repeats(spark, feed_dir).collect())
     assert got == want
 
 
-def test_curated_feed_and_counts_equal_batch(spark, mid_dir):
-    best = _first_copies_expected(_feed_expected(spark, mid_dir))
+def test_curated_feed_and_counts_equal_batch(spark, feed_dir):
+    best = _first_copies_expected(_feed_expected(spark, feed_dir))
     batch_copies = spark.createDataFrame(
         [(v[1], 0, None, k, json.dumps(v[2])) for k, v in best.items()], state.FIRST_COPY
     )
     want = jobs.curate_copies(batch_copies)
-    got = stream_reports.stream_curate_feed(spark, mid_dir)
+    got = stream_reports.stream_curate_feed(spark, feed_dir)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
-    totals = sorted(tuple(r) for r in stream_reports.stream_keyword_totals(spark, mid_dir).collect())
+    totals = sorted(tuple(r) for r in stream_reports.stream_keyword_totals(spark, feed_dir).collect())
     assert totals == sorted(tuple(r) for r in marts.total_tweet_per_keyword(want).collect())
-    daily = sorted(tuple(r) for r in stream_reports.stream_daily_keyword_counts(spark, mid_dir).collect())
+    daily = sorted(tuple(r) for r in stream_reports.stream_daily_keyword_counts(spark, feed_dir).collect())
     assert daily == sorted(tuple(r) for r in marts.total_tweet_daily_per_keyword(want, excluded_dates=[]).collect())
-    hourly = stream_reports.stream_hourly_keyword_counts(spark, mid_dir)
+    hourly = stream_reports.stream_hourly_keyword_counts(spark, feed_dir)
     batch_hourly = (
         marts.explode_keywords(want.where(F.col("created_at").isNotNull()))
         .groupBy(times.hour_start("created_at").alias("window_start"), "keyword")
@@ -96,14 +96,14 @@ def _sessions_expected(best, gap=1800):
     return sorted(out)
 
 
-def test_author_sessions_equal_batch(spark, mid_dir):
-    best = _first_copies_expected(_feed_expected(spark, mid_dir))
-    got = sorted(tuple(r) for r in stream_reports.stream_author_sessions(spark, mid_dir).collect())
+def test_author_sessions_equal_batch(spark, feed_dir):
+    best = _first_copies_expected(_feed_expected(spark, feed_dir))
+    got = sorted(tuple(r) for r in stream_reports.stream_author_sessions(spark, feed_dir).collect())
     assert got == _sessions_expected(best)
 
 
-def test_feed_health_equals_batch(spark, mid_dir):
-    exp = _feed_expected(spark, mid_dir)
+def test_feed_health_equals_batch(spark, feed_dir):
+    exp = _feed_expected(spark, feed_dir)
     repeats = set()
     last = {}
     for r, reason, obj in sorted(exp, key=lambda x: (x[0].topic_partition, x[0].msg_offset)):
@@ -119,7 +119,7 @@ def test_feed_health_equals_batch(spark, mid_dir):
         m, b, nt, rp = want.get(h, (0, 0, 0, 0))
         no_time = obj is not None and ref.parse_time(obj.get("created_at")) is None
         want[h] = (m + 1, b + (obj is None), nt + no_time, rp + (r.msg_offset in repeats))
-    got = {r.window_start: (r.messages, r.bad, r.no_time, r.repeats) for r in stream_reports.stream_feed_health(spark, mid_dir).collect()}
+    got = {r.window_start: (r.messages, r.bad, r.no_time, r.repeats) for r in stream_reports.stream_feed_health(spark, feed_dir).collect()}
     assert got == want
 
 
