@@ -78,3 +78,14 @@ def test_rank_ties_share_and_gap(spark):
     counts = spark.createDataFrame([("a", 5), ("b", 3), ("c", 3), ("d", 2), (None, 3)], "user_name string, total_tweet long")
     ranked = {r.user_name: r.rank for r in marts.competition_rank(counts).collect()}
     assert ranked == {"a": 1, "b": 2, "c": 2, None: 2, "d": 5}
+
+
+def test_daily_and_hourly_totals_agree(spark, mid_dir):
+    import os
+
+    w = spark.read.parquet(os.path.join(mid_dir, "warehouse_posts.parquet")).distinct()
+    daily = marts.total_tweet_daily_per_keyword(w).groupBy("keyword").agg(F.sum("total").alias("t"))
+    hourly = marts.total_tweet_hourly_per_keyword(w).groupBy("keyword").agg(F.sum("total").alias("t"))
+    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, hourly.collect()))
+    mentions = marts.keyword_mentions(w).groupBy("keyword").count()
+    assert sorted(map(tuple, mentions.collect())) == sorted(map(tuple, marts.total_tweet_per_keyword(w).collect()))
