@@ -13,13 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
-
-
-def _stage(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from ..session import stage
 
 
 def latest_copy_per_id(raw: DataFrame) -> DataFrame:
@@ -53,21 +47,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     ``tol`` (relative to the total).
     """
     spark = edges.sparkSession
-    edges = _stage(edges, "pagerank-edges")
+    edges = stage(edges, "pagerank-edges")
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = _stage(nodes, "pagerank-nodes")
+    nodes = stage(nodes, "pagerank-nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "screen_name string, rank double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = _stage(
+    links = stage(
         edges.join(out_w, "src").select("src", "dst", (F.lit(damping) * F.col("w") / F.col("out_w")).alias("share")),
         "pagerank-links",
     )
     # Kept hash-partitioned by source in memory, so rounds shuffle only contributions;
     # a lost block is re-read from the staged copy.
     links = links.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    x = _stage(nodes.select("node", F.lit(1.0 / n).alias("x")), "pagerank-x")
+    x = stage(nodes.select("node", F.lit(1.0 / n).alias("x")), "pagerank-x")
     for _ in range(0, max_rounds, block):
         prev = x
         for _ in range(block):
@@ -77,7 +71,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
                 .agg(F.sum(F.col("x") * F.col("share")).alias("c"))
             )
             x = nodes.join(contrib, "node", "left").select("node", (F.lit(1.0 / n) + F.coalesce("c", F.lit(0.0))).alias("x"))
-        x = _stage(x, "pagerank-x")
+        x = stage(x, "pagerank-x")
         stats = x.join(prev.select("node", F.col("x").alias("_p")), "node").agg(
             F.max(F.abs(F.col("x") - F.col("_p"))).alias("delta"), F.sum("x").alias("total")
         ).collect()[0]
@@ -97,9 +91,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     alphabetically smallest member.
     """
     und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = _stage(und, "components-edges")
+    und = stage(und, "components-edges")
     labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = _stage(labels, "components-labels")
+    labels = stage(labels, "components-labels")
     for _ in range(max_rounds):
         offered = (
             und.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l")), "src")
@@ -109,7 +103,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         new = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offered", "label")).alias("label")
         )
-        new = _stage(new, "components-labels")
+        new = stage(new, "components-labels")
         changed = new.join(labels.select("node", F.col("label").alias("_old")), "node").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()
@@ -139,7 +133,7 @@ def reply_threads(posts: DataFrame) -> DataFrame:
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth"),
         F.col("parent").isNull().alias("done"),
     )
-    state = _stage(state, "threads")
+    state = stage(state, "threads")
     n = state.count()
     max_rounds = int(math.ceil(math.log2(max(n, 2)))) + 2
     for _ in range(max_rounds):
@@ -153,7 +147,7 @@ def reply_threads(posts: DataFrame) -> DataFrame:
             F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("b_depth")).alias("depth"),
             F.when(F.col("done"), F.lit(True)).otherwise(F.col("b_done")).alias("done"),
         )
-        state = _stage(jumped, "threads")
+        state = stage(jumped, "threads")
     resolved = state.where("done")
     return (
         resolved.groupBy(F.col("anc").alias("root_id"))

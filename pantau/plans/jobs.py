@@ -7,9 +7,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import config, schemas
+from .. import schemas
 from ..operators import curate, marts
-from ..session import scratch_path, use_utc, work_dir
+from ..session import scratch_path, stage, use_utc
 from ..sources import lake, search, tables, warehouse
 
 MART_TABLES = (
@@ -21,14 +21,6 @@ MART_TABLES = (
 )
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate result below the shared work folder and read it back,
-    cutting its lineage so that lost executors do not recompute the whole chain."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def curate_day(
     spark: SparkSession,
     raw: DataFrame,

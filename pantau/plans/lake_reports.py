@@ -7,13 +7,11 @@ Each report takes a session and the folder holding the input tables. The
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions import keywords as kw
 from ..functions import text, times
 from ..operators import audit, curate, marts, terms
 from ..session import scratch_path, use_utc

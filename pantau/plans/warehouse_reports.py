@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import config
-from ..functions import keywords as kw
 from ..functions import times
 from ..operators import marts, terms, trends
 from ..session import use_utc

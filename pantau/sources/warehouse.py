@@ -10,7 +10,6 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import work_dir
