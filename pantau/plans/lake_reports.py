@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import config
+from .. import config, schemas
 from ..functions import text, times
 from ..operators import audit, curate, marts, terms
 from ..session import scratch_path, use_utc
@@ -218,8 +218,10 @@ SELECT * FROM r WHERE rank <= 10
 
 
 def validate_raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lake rows breaking a rule curation needs, with the rules broken."""
-    return audit.validate_posts(_raw(spark, tables_dir))
+    """Lake rows breaking a rule curation needs, with the rules broken; the failing
+    rows are written to a quarantine table."""
+    failing = audit.validate_posts(_raw(spark, tables_dir))
+    return warehouse.replace_mart(failing, f"pantau_quarantine.invalid_posts_{_run_id(spark)}")
 
 
 VALIDATE_RAW_POSTS_SQL = f"""
@@ -235,8 +237,10 @@ SELECT * FROM p WHERE len(problems) > 0
 
 
 def author_profile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each author account's profile as last seen in the lake."""
-    return audit.author_profiles(_raw(spark, tables_dir))
+    """Each author account's profile as last seen in the lake, upserted by account id
+    into an author dimension table."""
+    profiles = audit.author_profiles(_raw(spark, tables_dir))
+    return warehouse.merge_into_table(spark, f"pantau_warehouse.authors_{_run_id(spark)}", profiles, "user_id")
 
 
 AUTHOR_PROFILE_LATEST_SQL = """
@@ -305,6 +309,10 @@ UNION ALL SELECT 'sukuk', count(*) FROM c WHERE contains(lower(tweet), 'sukuk')
 """
 
 
+def _run_id(spark: SparkSession) -> str:
+    return scratch_path(spark, "run").rsplit("-", 1)[-1]
+
+
 def _run_table(spark: SparkSession, name: str) -> str:
     """A curated table of its own for one report run, below the shared work folder."""
     root = scratch_path(spark, name)
@@ -351,10 +359,18 @@ def export_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs
 
 
+def _history_table(spark: SparkSession, tables_dir: str) -> str:
+    """A catalog copy of the curated history, repaired, for one report run."""
+    table = f"pantau_warehouse.history_{_run_id(spark)}"
+    warehouse.replace_mart(marts.collapse_repeats(tables.warehouse_posts(spark, tables_dir)), table)
+    return table
+
+
 def merge_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the lake's curated posts into the repaired curated history by id."""
-    target = marts.collapse_repeats(tables.warehouse_posts(spark, tables_dir))
-    return warehouse.merge_by_id(target, _latest_source(spark, tables_dir))
+    """Upsert the lake's curated posts into the repaired curated history table by id."""
+    table = _history_table(spark, tables_dir)
+    source = _latest_source(spark, tables_dir).select(*schemas.CURATED_COLUMNS)
+    return warehouse.merge_into_table(spark, table, source, "id")
 
 
 _LATEST = "s AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC NULLS LAST, local_date DESC NULLS LAST, tweet) = 1)"
@@ -369,8 +385,13 @@ SELECT * FROM m
 
 
 def full_history_daily_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily keyword mart after the lake's curated days are merged into the history."""
-    merged = merge_into_warehouse(spark, tables_dir)
+    """The full chain: curate every lake day into the curated table, merge those rows
+    into the history by id, then replace the daily keyword mart from the history."""
+    curated = _run_table(spark, "curated")
+    warehouse.load_curated_days(_curated(spark, tables_dir), curated)
+    history = _history_table(spark, tables_dir)
+    source = curate.latest_per_id(spark.table(curated))
+    merged = warehouse.merge_into_table(spark, history, source.select(*schemas.CURATED_COLUMNS), "id")
     mart = marts.total_tweet_daily_per_keyword(merged)
     return warehouse.replace_mart(mart, f"{warehouse_reports.MART_DATABASE}.full_history_daily_keyword_counts")
 
@@ -430,6 +451,7 @@ def language_fill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Indonesian-versus-English labels for posts whose source language is missing."""
     from ..operators import graph, models
 
-    latest = graph.latest_copy_per_id(_raw(spark, tables_dir)).select("seq", "id", "full_text", "lang")
+    with_text = _raw(spark, tables_dir).where(F.col("full_text").isNotNull())
+    latest = graph.latest_copy_per_id(with_text).select("seq", "id", "full_text", "lang")
     model = models.fit_language_model(models.labelled_posts(latest))
     return models.predict_language(model, models.unlabelled_posts(latest))

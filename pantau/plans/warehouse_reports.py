@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ..functions import times
 from ..operators import marts, terms, trends
-from ..session import use_utc
+from ..session import scratch_path, use_utc
 from ..sources import tables
-from ..sources.warehouse import replace_mart
+from ..sources.warehouse import replace_mart, replace_table_rows
 
 MART_DATABASE = "pantau_marts"
 
@@ -143,9 +143,12 @@ SELECT * FROM w WHERE created_at IS NOT NULL AND {_LOCAL} NOT IN (DATE '2023-09-
 
 
 def repair_warehouse_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated history with rows loaded twice collapsed to one."""
+    """The curated history with rows loaded twice collapsed to one, replacing a catalog
+    copy of the history in place."""
     w = _posts(spark, tables_dir)
-    return marts.collapse_repeats(w)
+    table = f"pantau_warehouse.repair_{scratch_path(spark, 'run').rsplit('-', 1)[-1]}"
+    replace_mart(w, table)
+    return replace_table_rows(spark, marts.collapse_repeats(spark.table(table)), table)
 
 
 REPAIR_WAREHOUSE_DUPLICATES_SQL = f"WITH {_DISTINCT} SELECT * FROM w"

@@ -115,17 +115,31 @@ def scan_warehouse(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
-def merge_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Upsert: source rows replace target rows with the same id; the rest stay.
+def merge_by_key(target: DataFrame, source: DataFrame, key: str, cols=None) -> DataFrame:
+    """Upsert: source rows replace target rows with the same key; the rest stay.
 
-    ``source`` must hold one row per id. The anti join shuffles both sides on
-    id once; nothing is broadcast unless the runtime finds a side small.
+    ``source`` must hold one row per key. The anti join shuffles both sides on
+    the key once; nothing is broadcast unless the runtime finds a side small.
     """
-    cols = schemas.CURATED_COLUMNS
-    kept = target.select(*cols).join(source.select("id"), "id", "left_anti")
+    cols = list(cols or source.columns)
+    kept = target.select(*cols).join(source.select(key), key, "left_anti")
     return kept.unionByName(source.select(*cols))
 
 
+def merge_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Upsert curated posts by id (see ``merge_by_key``)."""
+    return merge_by_key(target, source, "id", schemas.CURATED_COLUMNS)
+
+
+def merge_into_table(spark: SparkSession, table: str, source: DataFrame, key: str) -> DataFrame:
+    """Upsert ``source`` into a catalog table by ``key``; the merged rows become the
+    table's new version in one location switch, so a rerun with the same source
+    changes nothing and readers never see a partial merge."""
+    if not spark.catalog.tableExists(table):
+        return replace_mart(source, table)
+    return replace_mart(merge_by_key(spark.table(table), source, key), table)
+
+
 def replace_table_rows(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Replace a table's rows with ``df`` (which may read the table itself).
 

@@ -143,3 +143,13 @@ def test_marts_scan_once_each(spark, small_dir):
     scans = [ln for ln in plan.splitlines() if re.match(r"^\(\d+\) Scan parquet", ln)]
     assert len(scans) == 1
     assert "ReadSchema: struct<tweet:string>" in plan
+
+
+def test_merge_into_table_twice_changes_nothing(spark, small_dir):
+    table = _table()
+    target = spark.read.parquet(os.path.join(small_dir, "warehouse_posts.parquet")).distinct()
+    warehouse.replace_mart(target, table)
+    source = curate.latest_per_id(curate.curate_posts(_raw(spark, small_dir))).select(*target.columns)
+    once = _rows(warehouse.merge_into_table(spark, table, source, "id"))
+    twice = _rows(warehouse.merge_into_table(spark, table, source, "id"))
+    assert once == twice
