@@ -12,17 +12,23 @@ from .curate import dedup_last_write, is_retweet_or_empty, with_post_time
 
 def curation_funnel(raw: DataFrame, language: str = config.LANGUAGE) -> DataFrame:
     """Per local date (null as its own row): rows landed, unique posts after last-write
-    dedup, those that are not retweets or null, and those in the kept language."""
+    dedup, those that are not retweets or null, and those in the kept language.
+
+    Landed rows are counted map-side per day; the dedup keeps one row per
+    (id, local date) with a group limit before the shuffle, so even a post
+    landed millions of times reaches one task as a handful of rows.
+    """
     timed = with_post_time(raw).select("seq", "id", "local_date", "full_text", "lang")
-    w = Window.partitionBy("id", "local_date").orderBy(F.col("seq").desc())
-    ranked = timed.withColumn("_last", F.row_number().over(w) == 1)
-    kept = F.col("_last") & ~is_retweet_or_empty("full_text")
-    return ranked.groupBy("local_date").agg(
-        F.count(F.lit(1)).alias("landed"),
-        F.count_if("_last").alias("unique_posts"),
+    landed = timed.groupBy("local_date").agg(F.count(F.lit(1)).alias("landed"))
+    kept = ~is_retweet_or_empty("full_text")
+    stages = dedup_last_write(timed).groupBy(F.col("local_date").alias("_d")).agg(
+        F.count(F.lit(1)).alias("unique_posts"),
         F.count_if(kept).alias("non_retweets"),
         F.count_if(kept & (F.col("lang") == language)).alias("indonesian"),
     )
+    return landed.join(stages, landed["local_date"].eqNullSafe(stages["_d"])).select(
+        "local_date", "landed", "unique_posts", "non_retweets", "indonesian"
+    )
 
 
 def unique_lake_posts(raw: DataFrame, *cols) -> DataFrame:

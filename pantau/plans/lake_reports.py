@@ -455,3 +455,26 @@ def language_fill_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = graph.latest_copy_per_id(with_text).select("seq", "id", "full_text", "lang")
     model = models.fit_language_model(models.labelled_posts(latest))
     return models.predict_language(model, models.unlabelled_posts(latest))
+
+
+def hashtag_keyword_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Jakarta day, hashtag and instrument: curated posts using the hashtag that
+    mention the instrument, to see which campaign tags drive mentions."""
+    c = _curated(spark, tables_dir, ["entities"]).where(F.col("local_date").isNotNull())
+    tags = F.array_distinct(
+        F.filter(F.transform("entities.hashtags", lambda h: F.lower(h)), lambda h: h.isNotNull() & (h != ""))
+    )
+    d = marts.explode_keywords(c).select("local_date", "keyword", F.explode(tags).alias("hashtag"))
+    return d.groupBy("local_date", "hashtag", "keyword").agg(F.count(F.lit(1)).alias("posts"))
+
+
+HASHTAG_KEYWORD_TREND_SQL = f"""
+WITH {_TIMED}, {_UNIQUE},
+c AS (SELECT id, {_sql_clean('full_text')} AS tweet, local_date, entities FROM u
+      WHERE full_text IS NOT NULL AND NOT contains(lower(full_text), 'rt @') AND lang = 'in' AND local_date IS NOT NULL),
+{_KEYWORDS},
+h AS (SELECT DISTINCT id, local_date, keyword, lower(tag) AS hashtag
+      FROM c JOIN kw ON contains(lower(c.tweet), kw.keyword), unnest(c.entities.hashtags) AS x(tag)
+      WHERE tag IS NOT NULL AND tag <> '')
+SELECT local_date, hashtag, keyword, count(*) AS posts FROM h GROUP BY 1, 2, 3
+"""
