@@ -46,9 +46,8 @@ def stream_first_copy_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _curated_feed(spark: SparkSession, tables_dir: str, root: str) -> str:
-    copies = _first_copies(spark, tables_dir, root)
     path = f"{root}/curated"
-    curated = jobs.curate_copies(jobs.read_files(spark, copies, state.FIRST_COPY))
+    curated = jobs.curate_copies(jobs.first_copies(_topic(spark, tables_dir)))
     jobs.write_files(curated, path, f"{root}/checkpoints/curated")
     return path
 
