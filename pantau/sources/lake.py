@@ -7,6 +7,7 @@ the null-date folder). Every payload column is kept, nested ones included.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,12 @@ def with_lake_date(raw: DataFrame, offset_hours: int = config.OFFSET_HOURS) -> D
 def land_posts(raw: DataFrame, path: str, mode: str = "append") -> None:
     """Write posts into the lake, one folder per local date of event time.
 
-    Rows are clustered by date before writing so each day gets few files
-    instead of one per task and day.
+    Rows are range-partitioned by (date, id) before writing: each task holds a
+    contiguous slice of days, so a day gets few files, and a day with a large
+    share of all rows is still split over several tasks.
     """
     df = raw if "local_date" in raw.columns else with_lake_date(raw)
-    df.repartition("local_date").write.mode(mode).partitionBy("local_date").parquet(path)
+    df.repartitionByRange("local_date", "id").write.mode(mode).partitionBy("local_date").parquet(path)
 
 
 def scan_lake(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -68,8 +70,12 @@ def _partition_spec(day: _dt.date | None) -> str:
     return f"local_date = '{value}'"
 
 
-def compact_day(spark: SparkSession, table: str, day: _dt.date | None, root: str, files: int = 1) -> DataFrame:
-    """Rewrite one local day of a lake table into ``files`` files, row for row.
+def compact_day(spark: SparkSession, table: str, day: _dt.date | None, root: str, files: int | None = None,
+                rows_per_file: int = 2_000_000) -> DataFrame:
+    """Rewrite one local day of a lake table into few large files, row for row.
+
+    The number of files is ``files``, or enough files of about
+    ``rows_per_file`` rows each.
 
     The day is written to a fresh folder and the partition is then pointed at
     it in one catalog operation, so readers see either the old or the new
@@ -77,6 +83,8 @@ def compact_day(spark: SparkSession, table: str, day: _dt.date | None, root: str
     """
     cond = F.col("local_date").isNull() if day is None else F.col("local_date") == F.lit(day)
     day_rows = spark.table(table).where(cond).drop("local_date")
+    if files is None:
+        files = max(1, math.ceil(day_rows.count() / rows_per_file))
     target = f"{root.rstrip('/')}/compacted-{uuid.uuid4().hex[:12]}"
     day_rows.repartition(files).write.parquet(target)
     spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(day)}) SET LOCATION '{target}'")

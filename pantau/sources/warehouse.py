@@ -96,14 +96,15 @@ def load_curated_days(df: DataFrame, table: str) -> None:
     create_curated_table(spark, table)
     db, name = _split(table)
     view = f"_curated_days_{uuid.uuid4().hex[:8]}"
-    df.select(*schemas.CURATED_COLUMNS, "local_date").createOrReplaceTempView(view)
+    # Range partitions by (date, id): few files per day, and no day held by one task.
+    df.select(*schemas.CURATED_COLUMNS, "local_date").repartitionByRange("local_date", "id").createOrReplaceTempView(view)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
         spark.sql(
             f"INSERT OVERWRITE `{db}`.`{name}` PARTITION (local_date) "
-            f"SELECT {', '.join(schemas.CURATED_COLUMNS)}, local_date FROM {view} DISTRIBUTE BY local_date"
+            f"SELECT {', '.join(schemas.CURATED_COLUMNS)}, local_date FROM {view}"
         )
     finally:
         spark.conf.set(key, before)
