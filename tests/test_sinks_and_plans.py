@@ -153,3 +153,36 @@ def test_merge_into_table_twice_changes_nothing(spark, small_dir):
     once = _rows(warehouse.merge_into_table(spark, table, source, "id"))
     twice = _rows(warehouse.merge_into_table(spark, table, source, "id"))
     assert once == twice
+
+
+def test_last_write_dedup_limits_groups_before_the_shuffle(spark, small_dir):
+    timed = curate.with_post_time(_raw(spark, small_dir))
+    plan = _plan(curate.dedup_last_write(timed))
+    tree = plan.split("\n\n")[0].splitlines()
+    exchange = [i for i, ln in enumerate(tree) if "Exchange" in ln]
+    limits = [i for i, ln in enumerate(tree) if "WindowGroupLimit" in ln]
+    assert exchange and any(i > exchange[0] for i in limits)
+
+
+def test_mart_refresh_plans_have_no_python(spark, small_dir):
+    w = spark.read.parquet(os.path.join(small_dir, "warehouse_posts.parquet"))
+    for df in (marts.total_tweet_daily_per_keyword(w), marts.most_active_user(w), marts.repeat_posters_ranked(w)):
+        plan = _plan(df)
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_hot_day_is_written_by_several_tasks(spark):
+    # Made-up posts: nine tenths land on one local day.
+    rows = [(i, "Fri Mar 01 10:00:00 +0000 2024" if i % 10 else "Sat Mar 02 10:00:00 +0000 2024") for i in range(4000)]
+    df = spark.createDataFrame(rows, "id long, created_at string")
+    root = tempfile.mkdtemp(dir="/tmp", prefix="lake-")
+    # Tiny input would be coalesced into one task; keep the range partitions as at scale.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    try:
+        lake.land_posts(df, f"{root}/posts")
+    finally:
+        spark.conf.set(key, "true")
+    hot = [f for f in os.listdir(f"{root}/posts/local_date=2024-03-01") if f.endswith(".parquet")]
+    assert len(hot) > 1
+    assert spark.read.parquet(f"{root}/posts").count() == 4000
