@@ -38,14 +38,21 @@ def unlabelled_posts(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("full_text").isNotNull() & (F.col("lang").isNull() | F.col("lang").isin(*UNDETERMINED)))
 
 
-def fit_language_model(labelled: DataFrame) -> PipelineModel:
+def fit_language_model(labelled: DataFrame) -> PipelineModel | float:
+    """The fitted pipeline; when the labelled posts lack one of the two languages,
+    the share of ``in`` among them (0.5 with none) stands in as a constant model."""
+    classes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(classes) < 2:
+        return 1.0 if 1.0 in classes else (0.0 if classes else 0.5)
     return language_pipeline().fit(labelled)
 
 
-def predict_language(model: PipelineModel, posts: DataFrame) -> DataFrame:
+def predict_language(model: PipelineModel | float, posts: DataFrame) -> DataFrame:
     """``seq``, ``predicted_lang`` (``in`` or ``en``) and ``p_in``."""
-    scored = model.transform(posts)
-    p_in = vector_to_array("probability")[1]
+    if isinstance(model, float):
+        scored, p_in = posts, F.lit(model)
+    else:
+        scored, p_in = model.transform(posts), vector_to_array("probability")[1]
     return scored.select(
         "seq",
         F.when(p_in >= 0.5, F.lit("in")).otherwise(F.lit("en")).alias("predicted_lang"),

@@ -415,10 +415,11 @@ def publish_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_lake_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the posts in a date-partitioned lake, then compact the default day in place."""
     root = scratch_path(spark, "lake")
-    lake.land_posts(_raw(spark, tables_dir), f"{root}/posts")
+    raw = _raw(spark, tables_dir)
+    lake.land_posts(raw, f"{root}/posts")
     table = f"pantau_lake.posts_{root.rsplit('-', 1)[-1]}"
     warehouse.ensure_database(spark, "pantau_lake")
-    lake.register_lake(spark, table, f"{root}/posts")
+    lake.register_lake(spark, table, f"{root}/posts", raw.schema)
     return lake.compact_day(spark, table, DEFAULT_DAY, root).drop("local_date")
 
 

@@ -8,7 +8,10 @@ folder resumes it instead.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..session import scratch_path, use_utc
@@ -21,6 +24,26 @@ def _dataset_glob(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
+LAKE_ROWS = T.StructType(
+    [
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("local_date", T.DateType()),
+    ]
+)
+
+
+def _written(spark: SparkSession, path: str) -> bool:
+    """Whether a stream has written any micro-batch output to ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return feed.read_post_stream(spark, "parquet", _dataset_glob(tables_dir, "feed_messages"))
@@ -30,7 +53,8 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """E1: topic messages moved into the date-partitioned raw lake."""
     root = scratch_path(spark, "ingest")
     jobs.ingest_stream(_topic(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/checkpoints")
-    return spark.read.parquet(f"{root}/lake").select("msg_offset", "topic_partition", "local_date", "id", "payload")
+    lake = jobs.read_output(spark, f"{root}/lake", LAKE_ROWS)
+    return lake.select("msg_offset", "topic_partition", "local_date", "id", "payload")
 
 
 def _first_copies(spark: SparkSession, tables_dir: str, root: str) -> str:
@@ -42,7 +66,7 @@ def _first_copies(spark: SparkSession, tables_dir: str, root: str) -> str:
 def stream_first_copy_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first copy of each post id on the topic."""
     root = scratch_path(spark, "dedup")
-    return spark.read.parquet(_first_copies(spark, tables_dir, root)).select("msg_offset", "id")
+    return jobs.read_output(spark, _first_copies(spark, tables_dir, root), state.FIRST_COPY).select("msg_offset", "id")
 
 
 def _curated_feed(spark: SparkSession, tables_dir: str, root: str) -> str:
@@ -55,7 +79,7 @@ def _curated_feed(spark: SparkSession, tables_dir: str, root: str) -> str:
 def stream_curate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic messages curated continuously into warehouse-shaped rows."""
     root = scratch_path(spark, "curate")
-    return spark.read.parquet(_curated_feed(spark, tables_dir, root))
+    return jobs.read_output(spark, _curated_feed(spark, tables_dir, root), schemas.CURATED)
 
 
 def stream_keyword_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,16 +87,19 @@ def stream_keyword_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "totals")
     curated = jobs.read_files(spark, _curated_feed(spark, tables_dir, root), schemas.CURATED)
     jobs.upsert_log(jobs.keyword_totals(curated), f"{root}/totals", f"{root}/checkpoints/totals", mode="complete")
-    latest = spark.read.parquet(f"{root}/totals")
-    top = latest.agg({"batch": "max"}).collect()[0][0]
-    return jobs.unpivot_totals(latest.where(latest.batch == top).drop("batch"))
+    log = jobs.read_output(spark, f"{root}/totals", None) if _written(spark, f"{root}/totals") else None
+    if log is None:
+        zeros = spark.createDataFrame([tuple(0 for _ in jobs.totals_schema().fields)], jobs.totals_schema())
+        return jobs.unpivot_totals(zeros)
+    top = log.agg(F.max("batch")).collect()[0][0]
+    return jobs.unpivot_totals(log.where(F.col("batch") == top).drop("batch"))
 
 
 def _windowed(spark: SparkSession, tables_dir: str, name: str, duration: str, start: str | None) -> DataFrame:
     root = scratch_path(spark, name)
     curated = jobs.read_files(spark, _curated_feed(spark, tables_dir, root), schemas.CURATED)
     jobs.upsert_log(jobs.windowed_keyword_counts(curated, duration, start), f"{root}/counts", f"{root}/checkpoints/counts")
-    return jobs.latest_versions(spark, f"{root}/counts", ["window_start", "keyword"])
+    return jobs.latest_versions(spark, f"{root}/counts", ["window_start", "keyword"], jobs.WINDOW_COUNTS)
 
 
 def stream_hourly_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +132,7 @@ def _flags(spark: SparkSession, tables_dir: str, root: str) -> str:
 def stream_consecutive_repeat_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The poller's skip-the-same-post rule run continuously per partition."""
     root = scratch_path(spark, "repeats")
-    flags = spark.read.parquet(_flags(spark, tables_dir, root))
+    flags = jobs.read_output(spark, _flags(spark, tables_dir, root), state.REPEAT_FLAGS)
     return flags.where("decodable AND NOT is_repeat").select("msg_offset", "id")
 
 
@@ -114,7 +141,7 @@ def stream_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "health")
     flags = jobs.read_files(spark, _flags(spark, tables_dir, root), state.REPEAT_FLAGS)
     jobs.upsert_log(jobs.feed_health(flags), f"{root}/health", f"{root}/checkpoints/health")
-    return jobs.latest_versions(spark, f"{root}/health", ["window_start"])
+    return jobs.latest_versions(spark, f"{root}/health", ["window_start"], jobs.FEED_HEALTH)
 
 
 def stream_lake_to_curated_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,15 +59,26 @@ def scan_previous_day(
     return df.where(F.col("local_date") == F.lit(previous_local_day(as_of, offset_hours)))
 
 
-def register_lake(spark: SparkSession, table: str, path: str) -> None:
-    """Register a lake folder as a partitioned catalog table and discover its days."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+def register_lake(spark: SparkSession, table: str, path: str, schema=None) -> None:
+    """Register a lake folder as a catalog table partitioned by ``local_date`` and
+    discover its days. ``schema`` (the landed columns) lets an empty lake register."""
+    if schema is None:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    else:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "local_date")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({cols}, local_date date) USING parquet "
+            f"PARTITIONED BY (local_date) LOCATION '{path}'"
+        )
     spark.sql(f"MSCK REPAIR TABLE {table}")
 
 
+def _partition_value(day: _dt.date | None) -> str:
+    return "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+
+
 def _partition_spec(day: _dt.date | None) -> str:
-    value = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
-    return f"local_date = '{value}'"
+    return f"local_date = '{_partition_value(day)}'"
 
 
 def compact_day(spark: SparkSession, table: str, day: _dt.date | None, root: str, files: int | None = None,
@@ -83,6 +94,9 @@ def compact_day(spark: SparkSession, table: str, day: _dt.date | None, root: str
     """
     cond = F.col("local_date").isNull() if day is None else F.col("local_date") == F.lit(day)
     day_rows = spark.table(table).where(cond).drop("local_date")
+    partitions = spark.sql(f"SHOW PARTITIONS {table}")
+    if not partitions.where(F.col("partition") == f"local_date={_partition_value(day)}").take(1):
+        return spark.table(table).where(cond)
     if files is None:
         files = max(1, math.ceil(day_rows.count() / rows_per_file))
     target = f"{root.rstrip('/')}/compacted-{uuid.uuid4().hex[:12]}"
