@@ -72,12 +72,12 @@ def explode_keywords(df: DataFrame, keywords=config.KEYWORDS, text_col: str = "t
 
 
 def total_tweet(df: DataFrame) -> DataFrame:
-    """A1: the number of rows, whatever their content; 0 on empty input."""
+    """The number of rows, whatever their content; 0 on empty input."""
     return df.agg(F.count(F.lit(1)).alias("total_tweet"))
 
 
 def total_tweet_per_keyword(df: DataFrame, keywords=config.KEYWORDS, text_col: str = "tweet") -> DataFrame:
-    """A2: rows mentioning each keyword, one row per keyword even at zero.
+    """Rows mentioning each keyword, one row per keyword even at zero.
 
     One scan: a ``count_if`` per keyword in a single aggregate, then unpivoted.
     """
@@ -95,7 +95,7 @@ def total_tweet_daily_per_keyword(
     excluded_dates=config.EXCLUDED_DATES,
     offset_hours: int = config.OFFSET_HOURS,
 ) -> DataFrame:
-    """A3: mentioning rows per local date and keyword, excluded dates left out."""
+    """Mentioning rows per local date and keyword, excluded dates left out."""
     d = df.select(times.offset_date("created_at", offset_hours).alias("date"), hits_of(df, keywords).alias("hits"))
     d = explode_keywords(exclude_local_dates(d, excluded_dates), keywords)
     return d.groupBy("date", "keyword").agg(F.count(F.lit(1)).alias("total"))
@@ -107,7 +107,7 @@ def total_tweet_hourly_per_keyword(
     excluded_dates=config.EXCLUDED_DATES,
     offset_hours: int = config.OFFSET_HOURS,
 ) -> DataFrame:
-    """A4: mentioning rows per local hour of day and keyword, pooled over the kept days."""
+    """Mentioning rows per local hour of day and keyword, pooled over the kept days."""
     d = df.select(
         times.offset_date("created_at", offset_hours).alias("date"),
         times.offset_hour("created_at", offset_hours).alias("hour"),
@@ -118,7 +118,7 @@ def total_tweet_hourly_per_keyword(
 
 
 def repeat_posters(df: DataFrame, min_posts: int = config.MIN_POSTS) -> DataFrame:
-    """A5: posts per author (null name is a group), authors with at least ``min_posts``."""
+    """Posts per author (null name is a group), authors with at least ``min_posts``."""
     return (
         df.groupBy("user_name")
         .agg(F.count(F.lit(1)).alias("total_tweet"))
@@ -127,7 +127,7 @@ def repeat_posters(df: DataFrame, min_posts: int = config.MIN_POSTS) -> DataFram
 
 
 def competition_rank(counts: DataFrame, count_col: str = "total_tweet", rank_col: str = "rank") -> DataFrame:
-    """W1: rank = 1 + the number of rows with a strictly larger count (ties share, gaps follow).
+    """Competition rank: 1 + the number of rows with a strictly larger count (ties share, gaps follow).
 
     Computed from the histogram of counts, whose size is the number of
     distinct count values, so no single task sees every author.
@@ -141,13 +141,13 @@ def competition_rank(counts: DataFrame, count_col: str = "total_tweet", rank_col
 
 
 def rank_users(counts: DataFrame, count_col: str = "total_tweet") -> DataFrame:
-    """W1 over a bounded input: ``rank()`` ordered by count descending, as a long."""
+    """Competition rank over a bounded input: ``rank()`` ordered by count descending, as a long."""
     w = Window.orderBy(F.col(count_col).desc())
     return counts.withColumn("rank", F.rank().over(w).cast("long"))
 
 
 def most_active_user(df: DataFrame, k: int = config.TOP_K, min_posts: int = config.MIN_POSTS) -> DataFrame:
-    """K1: the ``k`` busiest repeat authors with competition ranks.
+    """The ``k`` busiest repeat authors with competition ranks.
 
     Ties at the cut are broken by name (nulls last); ranks are taken over the
     kept ``k`` rows, which hold every author with a larger count.
@@ -164,12 +164,12 @@ def repeat_posters_ranked(df: DataFrame, min_posts: int = config.MIN_POSTS) -> D
 
 
 def union_keyword_branches(branches) -> DataFrame:
-    """U1: stack per-keyword results, keeping duplicates."""
+    """Stack per-keyword results, keeping duplicates."""
     return reduce(DataFrame.unionByName, branches)
 
 
 def per_keyword_branches(df: DataFrame, keywords=config.KEYWORDS, text_col: str = "tweet") -> DataFrame:
-    """A2 written as one filtered count per keyword, stacked with U1 (one scan per keyword)."""
+    """Per-keyword totals written as one filtered count per keyword, stacked (one scan per keyword)."""
     return union_keyword_branches(
         [
             df.where(kw.mentions(text_col, k)).agg(F.count(F.lit(1)).alias("total")).select(

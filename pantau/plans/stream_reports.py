@@ -50,7 +50,7 @@ def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """E1: topic messages moved into the date-partitioned raw lake."""
+    """Topic messages moved into the date-partitioned raw lake."""
     root = scratch_path(spark, "ingest")
     jobs.ingest_stream(_topic(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/checkpoints")
     lake = jobs.read_output(spark, f"{root}/lake", LAKE_ROWS)
