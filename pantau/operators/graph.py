@@ -36,7 +36,7 @@ def mention_edges(posts: DataFrame) -> DataFrame:
     return m.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 1000, block: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000, block: int = 10) -> DataFrame:
     """PageRank over weighted edges ``src, dst, w`` to its fixed point; ranks sum to 1.
 
     Rank mass of nodes without out-edges is spread evenly over all nodes, as is
@@ -61,16 +61,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_ro
     # Kept hash-partitioned by source in memory, so rounds shuffle only contributions;
     # a lost block is re-read from the staged copy.
     links = links.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    base = nodes.select("node", F.lit(1.0 / n).alias("v"))
     x = stage(nodes.select("node", F.lit(1.0 / n).alias("x")), "pagerank-x")
     for _ in range(0, max_rounds, block):
         prev = x
         for _ in range(block):
-            contrib = (
-                links.join(x.select(F.col("node").alias("src"), "x"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.sum(F.col("x") * F.col("share")).alias("c"))
+            # Teleport share and link contributions summed in one aggregate per round.
+            contrib = links.join(x.select(F.col("node").alias("src"), "x"), "src").select(
+                F.col("dst").alias("node"), (F.col("x") * F.col("share")).alias("v")
             )
-            x = nodes.join(contrib, "node", "left").select("node", (F.lit(1.0 / n) + F.coalesce("c", F.lit(0.0))).alias("x"))
+            x = base.unionByName(contrib).groupBy("node").agg(F.sum("v").alias("x"))
         x = stage(x, "pagerank-x")
         stats = x.join(prev.select("node", F.col("x").alias("_p")), "node").agg(
             F.max(F.abs(F.col("x") - F.col("_p"))).alias("delta"), F.sum("x").alias("total")
