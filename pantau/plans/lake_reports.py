@@ -28,7 +28,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.raw_posts(spark, tables_dir)
 
 
-def _sql_clean(x: str) -> str:
+def clean_sql(x: str) -> str:
     """The nine cleaning steps as a SQL expression over ``x``."""
     ns, punct = text.NON_SPACE, text.PUNCTUATION
     s = f"regexp_replace({x}, 'http{ns}+', '', 'g')"
@@ -42,14 +42,14 @@ def _sql_clean(x: str) -> str:
 
 
 _SHAPE = times.CREATED_AT_SHAPE.strip("^$")
-_POST_TIME = (
+POST_TIME_EXPR = (
     f"CASE WHEN regexp_full_match(created_at, '{_SHAPE}') "
     "THEN try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y') END"
 )
-_TIMED = f"""t AS (SELECT *, {_POST_TIME} AS post_time FROM raw_posts),
+_TIMED = f"""t AS (SELECT *, {POST_TIME_EXPR} AS post_time FROM raw_posts),
 td AS (SELECT *, CAST(post_time + INTERVAL 7 HOUR AS DATE) AS local_date FROM t)"""
 _UNIQUE = "u AS (SELECT * FROM td QUALIFY row_number() OVER (PARTITION BY id, local_date ORDER BY seq DESC) = 1)"
-_CURATED = f"""c AS (SELECT id, post_time AS created_at, "user".screen_name AS user_name, {_sql_clean('full_text')} AS tweet,
+_CURATED = f"""c AS (SELECT id, post_time AS created_at, "user".screen_name AS user_name, {clean_sql('full_text')} AS tweet,
        lang AS language, local_date, source, retweet_count, favorite_count FROM u
        WHERE full_text IS NOT NULL AND NOT contains(lower(full_text), 'rt @') AND lang = 'in')"""
 _KEYWORDS = "kw(keyword) AS (VALUES ('saham'), ('reksadana'), ('sukuk'))"
@@ -61,7 +61,7 @@ def clean_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.where(F.col("full_text").isNotNull()).select("seq", text.clean_text("full_text").alias("tweet"))
 
 
-CLEAN_POST_TEXT_SQL = f"SELECT seq, {_sql_clean('full_text')} AS tweet FROM raw_posts WHERE full_text IS NOT NULL"
+CLEAN_POST_TEXT_SQL = f"SELECT seq, {clean_sql('full_text')} AS tweet FROM raw_posts WHERE full_text IS NOT NULL"
 
 
 def parse_post_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,7 +471,7 @@ def hashtag_keyword_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 HASHTAG_KEYWORD_TREND_SQL = f"""
 WITH {_TIMED}, {_UNIQUE},
-c AS (SELECT id, {_sql_clean('full_text')} AS tweet, local_date, entities FROM u
+c AS (SELECT id, {clean_sql('full_text')} AS tweet, local_date, entities FROM u
       WHERE full_text IS NOT NULL AND NOT contains(lower(full_text), 'rt @') AND lang = 'in' AND local_date IS NOT NULL),
 {_KEYWORDS},
 h AS (SELECT DISTINCT id, local_date, keyword, lower(tag) AS hashtag

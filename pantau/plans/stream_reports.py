@@ -17,6 +17,7 @@ from .. import schemas
 from ..session import scratch_path, use_utc
 from ..sources import feed, warehouse
 from ..streaming import jobs, state
+from . import feed_reports, lake_reports
 
 
 def _dataset_glob(tables_dir: str, name: str) -> str:
@@ -153,3 +154,81 @@ def stream_lake_to_curated_daily(spark: SparkSession, tables_dir: str) -> DataFr
     warehouse.create_curated_table(spark, table, f"{root}/curated")
     jobs.lake_to_curated(raw, f"{root}/lake", table, f"{root}/checkpoints/lake")
     return spark.table(table)
+
+
+# Plain-SQL statements of the streams' final results over a view named ``feed_messages``
+# (and ``raw_posts`` for the incremental lake curation).
+_POST_FIELDS = f"""{feed_reports.DECODED_MESSAGES_CTE},
+f AS (SELECT msg_offset, topic_partition, arrival_ts, id, txt,
+             {feed_reports.json_string_sql('$.created_at')} AS created_at,
+             {feed_reports.json_string_sql('$.user.screen_name')} AS screen_name,
+             {feed_reports.json_string_sql('$.full_text')} AS full_text,
+             {feed_reports.json_string_sql('$.lang')} AS lang
+      FROM p JOIN (SELECT msg_offset AS o, arrival_ts FROM feed_messages) a ON a.o = p.msg_offset
+      WHERE reason IS NULL),
+t AS (SELECT *, {lake_reports.POST_TIME_EXPR} AS post_time FROM f),
+first AS (SELECT * FROM t WHERE id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_ts, msg_offset) = 1),
+cur AS (SELECT id, post_time AS created_at, screen_name AS user_name, {lake_reports.clean_sql('full_text')} AS tweet,
+               lang AS language FROM first
+        WHERE full_text IS NOT NULL AND NOT contains(lower(full_text), 'rt @') AND lang = 'in'),
+kw(keyword) AS (VALUES ('saham'), ('reksadana'), ('sukuk'))"""
+
+INGEST_STREAM_SQL = f"""
+WITH {_POST_FIELDS}
+SELECT msg_offset, topic_partition, CAST(post_time + INTERVAL 7 HOUR AS DATE) AS local_date,
+       CASE WHEN json_type(txt, '$.id_str') = 'VARCHAR' AND regexp_full_match(json_extract_string(txt, '$.id_str'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string(txt, '$.id_str') AS BIGINT) END AS id,
+       txt AS payload
+FROM t
+"""
+
+STREAM_FIRST_COPY_DEDUP_SQL = f"WITH {_POST_FIELDS} SELECT msg_offset, id FROM first"
+
+STREAM_CURATE_FEED_SQL = f"WITH {_POST_FIELDS} SELECT * FROM cur"
+
+STREAM_KEYWORD_TOTALS_SQL = f"""
+WITH {_POST_FIELDS}
+SELECT kw.keyword, (SELECT count(*) FROM cur WHERE contains(lower(cur.tweet), kw.keyword)) AS total FROM kw
+"""
+
+STREAM_HOURLY_KEYWORD_COUNTS_SQL = f"""
+WITH {_POST_FIELDS}
+SELECT date_trunc('hour', created_at) AS window_start, keyword, count(*) AS total
+FROM cur JOIN kw ON contains(lower(cur.tweet), kw.keyword) WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_DAILY_KEYWORD_COUNTS_SQL = f"""
+WITH {_POST_FIELDS}
+SELECT CAST(created_at + INTERVAL 7 HOUR AS DATE) AS date, keyword, count(*) AS total
+FROM cur JOIN kw ON contains(lower(cur.tweet), kw.keyword) WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_AUTHOR_SESSIONS_SQL = f"""
+WITH {_POST_FIELDS},
+s AS (SELECT screen_name, post_time,
+             CASE WHEN post_time - lag(post_time) OVER (PARTITION BY screen_name ORDER BY post_time) <= INTERVAL 30 MINUTE
+                  THEN 0 ELSE 1 END AS starts
+      FROM first WHERE screen_name IS NOT NULL AND post_time IS NOT NULL),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY screen_name ORDER BY post_time ROWS UNBOUNDED PRECEDING) AS session FROM s)
+SELECT screen_name, min(post_time) AS session_start, max(post_time) AS session_end, count(*) AS posts
+FROM g GROUP BY screen_name, session
+"""
+
+STREAM_CONSECUTIVE_REPEAT_FILTER_SQL = feed_reports.DROP_CONSECUTIVE_REPEATS_SQL
+
+STREAM_FEED_HEALTH_SQL = f"""
+WITH {feed_reports.DECODED_MESSAGES_CTE},
+k AS (SELECT msg_offset, id, lag(id) OVER (PARTITION BY topic_partition ORDER BY msg_offset) AS prev
+      FROM p WHERE reason IS NULL AND id IS NOT NULL),
+h AS (SELECT date_trunc('hour', fm.arrival_ts) AS window_start, p.reason,
+             CASE WHEN p.reason IS NULL THEN {lake_reports.POST_TIME_EXPR.replace('created_at', feed_reports.json_string_sql('$.created_at'))} END AS post_time,
+             k.prev IS NOT NULL AND k.prev = k.id AS repeat
+      FROM p JOIN feed_messages fm USING (msg_offset) LEFT JOIN k USING (msg_offset))
+SELECT window_start, count(*) AS messages, count(*) FILTER (WHERE reason IS NOT NULL) AS bad,
+       count(*) FILTER (WHERE reason IS NULL AND post_time IS NULL) AS no_time,
+       count(*) FILTER (WHERE repeat) AS repeats
+FROM h GROUP BY window_start
+"""
+
+STREAM_LAKE_TO_CURATED_DAILY_SQL = lake_reports.CURATE_ALL_DAYS_SQL
