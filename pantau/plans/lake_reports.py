@@ -479,3 +479,26 @@ h AS (SELECT DISTINCT id, local_date, keyword, lower(tag) AS hashtag
       WHERE tag IS NOT NULL AND tag <> '')
 SELECT local_date, hashtag, keyword, count(*) AS posts FROM h GROUP BY 1, 2, 3
 """
+
+
+REPLY_THREAD_SIZES_SQL = """
+WITH RECURSIVE posts AS (SELECT id, arg_max_null(in_reply_to_status_id, seq) AS reply FROM raw_posts GROUP BY id),
+linked AS (SELECT p.id, CASE WHEN q.id IS NOT NULL THEN p.reply END AS parent
+           FROM posts p LEFT JOIN posts q ON q.id = p.reply),
+walk(id, root, depth) AS (
+    SELECT id, id, 0 FROM linked WHERE parent IS NULL
+    UNION ALL
+    SELECT l.id, w.root, w.depth + 1 FROM linked l JOIN walk w ON l.parent = w.id)
+SELECT root AS root_id, count(*) AS posts, CAST(max(depth) AS INTEGER) AS max_depth
+FROM walk GROUP BY root HAVING count(*) > 1
+"""
+
+MENTION_GRAPH_COMPONENTS_SQL = """
+WITH RECURSIVE latest AS (SELECT * FROM raw_posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+e AS (SELECT DISTINCT lower("user".screen_name) AS src, lower(m) AS dst
+      FROM latest, unnest(entities.user_mentions) AS x(m)
+      WHERE "user".screen_name IS NOT NULL AND m IS NOT NULL AND m <> '' AND lower(m) <> lower("user".screen_name)),
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+reach(node, other) AS (SELECT a, a FROM u UNION SELECT r.node, u.b FROM reach r JOIN u ON u.a = r.other)
+SELECT node AS screen_name, min(other) AS component, count(*) AS size FROM reach GROUP BY node
+"""
