@@ -502,3 +502,20 @@ u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
 reach(node, other) AS (SELECT a, a FROM u UNION SELECT r.node, u.b FROM reach r JOIN u ON u.a = r.other)
 SELECT node AS screen_name, min(other) AS component, count(*) AS size FROM reach GROUP BY node
 """
+
+
+EXPORT_SEARCH_DOCUMENTS_SQL = f"""
+WITH {_TIMED}, {_UNIQUE}, {_CURATED}, {_LATEST}
+SELECT id AS doc_id,
+       CAST(json_object('id', id, 'created_at', strftime(created_at, '%Y-%m-%dT%H:%M:%SZ'), 'user_name', user_name,
+                        'tweet', tweet, 'language', language) AS VARCHAR) AS doc
+FROM s
+"""
+
+PUBLISH_POSTS_SQL = """
+SELECT seq, CAST(json_object('id', id, 'id_str', id_str, 'created_at', created_at, 'user', "user", 'full_text', full_text,
+                             'lang', lang, 'retweet_count', retweet_count, 'favorite_count', favorite_count,
+                             'in_reply_to_status_id', in_reply_to_status_id, 'is_quote_status', is_quote_status,
+                             'source', source, 'entities', entities) AS VARCHAR) AS value
+FROM raw_posts
+"""

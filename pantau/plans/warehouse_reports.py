@@ -414,3 +414,15 @@ g AS (SELECT a.week, count(*) AS authors,
 SELECT CAST(week AS DATE) AS week, authors, retained, retained / authors AS retention
 FROM g WHERE week < (SELECT max(week) FROM aw)
 """
+
+
+KEYWORD_VOLUME_FORECAST_SQL = (
+    _SERIES
+    + """,
+l AS (SELECT keyword, max(date) AS last FROM s GROUP BY keyword),
+m AS (SELECT s.keyword, l.last, quantile_cont(s.daily, 0.5) AS level
+      FROM s JOIN l USING (keyword) WHERE s.date > l.last - INTERVAL 28 DAY GROUP BY s.keyword, l.last)
+SELECT CAST(m.last + INTERVAL (h) DAY AS DATE) AS date, m.keyword, CAST(greatest(m.level, 0) AS DOUBLE) AS forecast
+FROM m, range(1, 8) AS r(h)
+"""
+)
