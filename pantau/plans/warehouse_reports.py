@@ -426,3 +426,11 @@ SELECT CAST(m.last + INTERVAL (h) DAY AS DATE) AS date, m.keyword, CAST(greatest
 FROM m, range(1, 8) AS r(h)
 """
 )
+
+
+APPROX_TOP_TERMS_SQL = f"""
+WITH {_DISTINCT},
+t AS (SELECT DISTINCT id, tok AS term FROM w, unnest(regexp_split_to_array(lower(w.tweet), '[^a-z0-9]+')) AS u(tok)
+      WHERE tok <> '')
+SELECT term, count(*) AS posts_est FROM t GROUP BY term ORDER BY posts_est DESC, term LIMIT 50
+"""
