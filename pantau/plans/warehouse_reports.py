@@ -434,3 +434,17 @@ t AS (SELECT DISTINCT id, tok AS term FROM w, unnest(regexp_split_to_array(lower
       WHERE tok <> '')
 SELECT term, count(*) AS posts_est FROM t GROUP BY term ORDER BY posts_est DESC, term LIMIT 50
 """
+
+
+NEAR_DUPLICATE_POSTS_SQL = f"""
+WITH {_DISTINCT},
+tk AS (SELECT id, list_filter(regexp_split_to_array(lower(tweet), '[^a-z0-9]+'), lambda t: t <> '') AS toks FROM w),
+sh AS (SELECT DISTINCT id, array_to_string(toks[i:i + 2], ' ') AS shingle
+       FROM tk, range(1, len(toks) - 1) AS r(i) WHERE len(toks) >= 3),
+n AS (SELECT id, count(*) AS size FROM sh GROUP BY id),
+p AS (SELECT a.id AS id_a, b.id AS id_b, count(*) AS inter FROM sh a JOIN sh b ON a.shingle = b.shingle AND a.id < b.id
+      GROUP BY 1, 2)
+SELECT id_a, id_b, inter / (na.size + nb.size - inter) AS similarity
+FROM p JOIN n na ON na.id = p.id_a JOIN n nb ON nb.id = p.id_b
+WHERE inter / (na.size + nb.size - inter) >= 0.8
+"""
