@@ -32,13 +32,16 @@ def curate_day(
 ) -> DataFrame:
     """Curate one local day of raw posts into the warehouse table and the search feed.
 
-    ``raw`` is the lake (date-partitioned, so the day filter prunes folders)
-    or any frame of raw posts. ``day`` defaults to yesterday in Jakarta.
+    ``raw`` is the lake (date-partitioned, so the day filter prunes folders):
+    the ingested payload envelope or landed post columns, or any frame of raw
+    posts. ``day`` defaults to yesterday in Jakarta.
     The day's partition is replaced, so a rerun changes nothing; the search
     documents are written from the loaded partition, keyed by id.
     """
     use_utc(spark)
     day = day or lake.previous_local_day(_dt.datetime.now(_dt.timezone.utc))
+    if "payload" in raw.columns:
+        raw = lake.posts_from_envelope(raw)
     dated = raw if "local_date" in raw.columns else lake.with_lake_date(raw)
     day_rows = dated.where(F.col("local_date") == F.lit(day))
     curated = curate.curate_posts(day_rows.drop("local_date"))
@@ -52,6 +55,8 @@ def curate_day(
 def curate_lake_days(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     """Curate every local day of the lake at once and replace each day's partition."""
     use_utc(spark)
+    if "payload" in raw.columns:
+        raw = lake.posts_from_envelope(raw).drop("local_date")
     warehouse.load_curated_days(curate.curate_posts(raw), table)
     return spark.table(table)
 

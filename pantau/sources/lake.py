@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import config
+from .. import config, schemas
 from ..operators.curate import with_post_time
 
 
@@ -113,3 +113,15 @@ def scan_raw_posts(spark: SparkSession, path: str, schema=None, fmt: str = "parq
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def posts_from_envelope(lake_rows: DataFrame) -> DataFrame:
+    """Posts from the ingested lake's envelope (``msg_offset, topic_partition, id,
+    payload, local_date``): the payload parsed into post columns, ``seq`` taken from
+    the message offset so the last written copy wins."""
+    from ..functions import payload
+
+    parsed = lake_rows.withColumn("_p", payload.parse_post("payload"))
+    cols = [F.col(f"_p.{f.name}").alias(f.name) for f in schemas.POST.fields]
+    extra = ["local_date"] if "local_date" in lake_rows.columns else []
+    return parsed.select(F.col("msg_offset").alias("seq"), *cols, *extra)

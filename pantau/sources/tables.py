@@ -4,22 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schemas
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``<tables_dir>/<name>.parquet`` as a DataFrame (schema from the Parquet footer)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
+    """``<tables_dir>/<name>.parquet`` as a DataFrame, read with ``schema`` when given
+    (otherwise the Parquet footer's)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed raw posts, one row per landed object."""
-    return read_table(spark, tables_dir, "raw_posts")
+    """The landed raw posts, one row per landed object, with the declared post schema."""
+    return read_table(spark, tables_dir, "raw_posts", schemas.RAW_POST)
 
 
 def warehouse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated post history as earlier daily loads left it."""
-    return read_table(spark, tables_dir, "warehouse_posts")
+    return read_table(spark, tables_dir, "warehouse_posts", schemas.CURATED)
 
 
 def feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured messages of the post topic."""
-    return read_table(spark, tables_dir, "feed_messages")
+    return read_table(spark, tables_dir, "feed_messages", schemas.FEED_MESSAGE)

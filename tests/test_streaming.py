@@ -184,3 +184,21 @@ def test_lake_to_curated_equals_backfill(spark, mid_dir):
     got = sorted((tuple(r) for r in spark.table(table).collect()), key=str)
     want = sorted((tuple(r) for r in lake_reports.curate_all_days(spark, mid_dir).collect()), key=str)
     assert got == want
+
+
+def test_daily_curation_reads_the_ingested_lake(spark, mid_dir):
+    from pantau.operators import curate
+    from pantau.plans import jobs as batch_jobs
+
+    out = tempfile.mkdtemp(dir="/tmp", prefix="ingest-curate-")
+    stream = feed.read_post_stream(spark, "parquet", os.path.join(mid_dir, "[f]eed_messages.parquet"))
+    jobs.ingest_stream(stream, f"{out}/lake", f"{out}/quarantine", f"{out}/ck")
+    lake_rows = spark.read.parquet(f"{out}/lake")
+    day = sorted(r[0] for r in lake_rows.select("local_date").distinct().collect() if r[0] is not None)[3]
+    table = f"pantau_test.curated_{os.path.basename(out).replace('-', '_')}"
+    got = batch_jobs.curate_day(spark, lake_rows, day, table, f"{out}/search")
+    posts = curate.decode_messages(spark.read.parquet(os.path.join(mid_dir, "feed_messages.parquet"))).where("ok")
+    raw = posts.select(F.col("msg_offset").alias("seq"), "post.*")
+    want = curate.curate_posts(raw).where(F.col("local_date") == F.lit(day)).drop("local_date")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert got.count() > 0
