@@ -186,3 +186,23 @@ def test_hot_day_is_written_by_several_tasks(spark):
     hot = [f for f in os.listdir(f"{root}/posts/local_date=2024-03-01") if f.endswith(".parquet")]
     assert len(hot) > 1
     assert spark.read.parquet(f"{root}/posts").count() == 4000
+
+
+def test_top_k_reports_limit_groups_before_the_shuffle(spark, small_dir):
+    from pantau.operators import terms, trends
+
+    w = spark.read.parquet(os.path.join(small_dir, "warehouse_posts.parquet"))
+    for df in (terms.top_terms_per_keyword(w), trends.stratified_sample(w)):
+        tree = _plan(df).split("\n\n")[0].splitlines()
+        exchange = [i for i, ln in enumerate(tree) if "Exchange" in ln]
+        limits = [i for i, ln in enumerate(tree) if "WindowGroupLimit" in ln]
+        assert limits and any(i > min(exchange) for i in limits)
+
+
+def test_command_line_report(spark, small_dir, capsys):
+    from pantau.__main__ import main
+
+    out = tempfile.mkdtemp(dir="/tmp", prefix="cli-")
+    main(["report", "total_tweet_per_keyword", "--tables", small_dir, "--out", f"{out}/r"])
+    rows = {r.keyword: r.total for r in spark.read.parquet(f"{out}/r").collect()}
+    assert set(rows) == {"saham", "reksadana", "sukuk"}
