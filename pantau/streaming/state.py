@@ -97,7 +97,7 @@ def first_copy(retention_days: int = 7):
         arrival_ms = int(pdf["arrival_ts"].to_numpy(dtype="datetime64[ms]").astype("int64")[0])
         state.update((arrival_ms,))
         state.setTimeoutTimestamp(max(arrival_ms + retention_ms, state.getCurrentWatermarkMs() + 1))
-        yield pdf[columns]
+        yield pdf if list(pdf.columns) == columns else pdf[columns]
 
     return fn
 
