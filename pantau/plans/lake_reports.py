@@ -359,18 +359,18 @@ def export_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs
 
 
-def _history_table(spark: SparkSession, tables_dir: str) -> str:
-    """A catalog copy of the curated history, repaired, for one report run."""
+def _merged_history(spark: SparkSession, tables_dir: str, source: DataFrame) -> DataFrame:
+    """The repaired curated history upserted with ``source`` by id, written as the first
+    version of a history table of this run (later merges use ``merge_into_table``)."""
     table = f"pantau_warehouse.history_{_run_id(spark)}"
-    warehouse.replace_mart(marts.collapse_repeats(tables.warehouse_posts(spark, tables_dir)), table)
-    return table
+    target = marts.collapse_repeats(tables.warehouse_posts(spark, tables_dir))
+    return warehouse.replace_mart(warehouse.merge_by_id(target, source), table)
 
 
 def merge_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the lake's curated posts into the repaired curated history table by id."""
-    table = _history_table(spark, tables_dir)
     source = _latest_source(spark, tables_dir).select(*schemas.CURATED_COLUMNS)
-    return warehouse.merge_into_table(spark, table, source, "id")
+    return _merged_history(spark, tables_dir, source)
 
 
 _LATEST = "s AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC NULLS LAST, local_date DESC NULLS LAST, tweet) = 1)"
@@ -389,9 +389,8 @@ def full_history_daily_keyword_counts(spark: SparkSession, tables_dir: str) -> D
     into the history by id, then replace the daily keyword mart from the history."""
     curated = _run_table(spark, "curated")
     warehouse.load_curated_days(_curated(spark, tables_dir), curated)
-    history = _history_table(spark, tables_dir)
-    source = curate.latest_per_id(spark.table(curated))
-    merged = warehouse.merge_into_table(spark, history, source.select(*schemas.CURATED_COLUMNS), "id")
+    source = curate.latest_per_id(spark.table(curated)).select(*schemas.CURATED_COLUMNS)
+    merged = _merged_history(spark, tables_dir, source)
     mart = marts.total_tweet_daily_per_keyword(merged)
     return warehouse.replace_mart(mart, f"{warehouse_reports.MART_DATABASE}.full_history_daily_keyword_counts")
 
