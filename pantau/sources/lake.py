@@ -25,12 +25,12 @@ def with_lake_date(raw: DataFrame, offset_hours: int = config.OFFSET_HOURS) -> D
 def land_posts(raw: DataFrame, path: str, mode: str = "append") -> None:
     """Write posts into the lake, one folder per local date of event time.
 
-    Rows are range-partitioned by (date, id) before writing: each task holds a
-    contiguous slice of days, so a day gets few files, and a day with a large
-    share of all rows is still split over several tasks.
+    Rows are rebalanced by date before writing: each day goes to few tasks, so
+    it gets few files, and adaptive execution splits a day holding a large
+    share of all rows over several tasks (no sampling pass over the input).
     """
     df = raw if "local_date" in raw.columns else with_lake_date(raw)
-    df.repartitionByRange("local_date", "id").write.mode(mode).partitionBy("local_date").parquet(path)
+    df.hint("rebalance", "local_date").write.mode(mode).partitionBy("local_date").parquet(path)
 
 
 def scan_lake(spark: SparkSession, path: str, schema=None) -> DataFrame:

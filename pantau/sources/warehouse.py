@@ -96,8 +96,8 @@ def load_curated_days(df: DataFrame, table: str) -> None:
     create_curated_table(spark, table)
     db, name = _split(table)
     view = f"_curated_days_{uuid.uuid4().hex[:8]}"
-    # Range partitions by (date, id): few files per day, and no day held by one task.
-    df.select(*schemas.CURATED_COLUMNS, "local_date").repartitionByRange("local_date", "id").createOrReplaceTempView(view)
+    # Rebalanced by date: few files per day; adaptive execution splits an oversized day.
+    df.select(*schemas.CURATED_COLUMNS, "local_date").hint("rebalance", "local_date").createOrReplaceTempView(view)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")

@@ -176,13 +176,15 @@ def test_hot_day_is_written_by_several_tasks(spark):
     rows = [(i, "Fri Mar 01 10:00:00 +0000 2024" if i % 10 else "Sat Mar 02 10:00:00 +0000 2024") for i in range(4000)]
     df = spark.createDataFrame(rows, "id long, created_at string")
     root = tempfile.mkdtemp(dir="/tmp", prefix="lake-")
-    # Tiny input would be coalesced into one task; keep the range partitions as at scale.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(key, "false")
+    # A tiny advisory partition size makes this small day count as oversized, as a
+    # day holding a third of a large table would.
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2k")
     try:
         lake.land_posts(df, f"{root}/posts")
     finally:
-        spark.conf.set(key, "true")
+        spark.conf.set(key, before)
     hot = [f for f in os.listdir(f"{root}/posts/local_date=2024-03-01") if f.endswith(".parquet")]
     assert len(hot) > 1
     assert spark.read.parquet(f"{root}/posts").count() == 4000
