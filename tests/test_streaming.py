@@ -202,3 +202,17 @@ def test_daily_curation_reads_the_ingested_lake(spark, mid_dir):
     want = curate.curate_posts(raw).where(F.col("local_date") == F.lit(day)).drop("local_date")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.count() > 0
+
+
+def test_backfill_reads_the_ingested_lake(spark, mid_dir):
+    from pantau.operators import curate
+    from pantau.plans import jobs as batch_jobs
+
+    out = tempfile.mkdtemp(dir="/tmp", prefix="ingest-backfill-")
+    stream = feed.read_post_stream(spark, "parquet", os.path.join(mid_dir, "[f]eed_messages.parquet"))
+    jobs.ingest_stream(stream, f"{out}/lake", f"{out}/quarantine", f"{out}/ck")
+    table = f"pantau_test.backfill_{os.path.basename(out).replace('-', '_')}"
+    got = batch_jobs.curate_lake_days(spark, spark.read.parquet(f"{out}/lake"), table)
+    posts = curate.decode_messages(spark.read.parquet(os.path.join(mid_dir, "feed_messages.parquet"))).where("ok")
+    want = curate.curate_posts(posts.select(F.col("msg_offset").alias("seq"), "post.*"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
