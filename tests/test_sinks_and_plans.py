@@ -208,3 +208,12 @@ def test_command_line_report(spark, small_dir, capsys):
     main(["report", "total_tweet_per_keyword", "--tables", small_dir, "--out", f"{out}/r"])
     rows = {r.keyword: r.total for r in spark.read.parquet(f"{out}/r").collect()}
     assert set(rows) == {"saham", "reksadana", "sukuk"}
+
+
+def test_cleaning_chain_is_evaluated_once(spark, small_dir):
+    curated = curate.curate_posts(_raw(spark, small_dir))
+    plan = _plan(marts.total_tweet_per_keyword(curated))
+    tree_and_details = plan.split("\n\n", 1)[1]
+    projects = [blk for blk in tree_and_details.split("\n\n") if "regexp_replace" in blk]
+    assert len(projects) == 1
+    assert projects[0].count("regexp_replace(") == 6
