@@ -77,41 +77,59 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
         ).collect()[0]
         if stats["delta"] < tol * stats["total"]:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']:.3g} after {max_rounds} rounds")
     total = x.agg(F.sum("x")).collect()[0][0]
     links.unpersist()
     return x.select(F.col("node").alias("screen_name"), (F.col("x") / F.lit(total)).alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of an undirected graph given as ``src, dst`` pairs.
+def _star_round(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over ``child > parent`` edges."""
+    both = edges.unionByName(edges.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
+    lowest = both.groupBy("child").agg(F.min("parent").alias("low"))
+    large = (
+        both.where(F.col("parent") > F.col("child"))
+        .join(lowest, "child")
+        .select(F.col("parent").alias("child"), F.least("child", "low").alias("parent"))
+        .distinct()
+    )
+    lowest = large.groupBy("child").agg(F.min("parent").alias("low"))
+    joined = large.join(lowest, "child").select("child", "parent", "low")
+    moved = joined.where(F.col("parent") != F.col("low")).select(F.col("parent").alias("child"), F.col("low").alias("parent"))
+    kept = joined.select("child", F.col("low").alias("parent"))
+    return moved.unionByName(kept).distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected edges ``src, dst``: ``node, component``.
 
-    Every node starts with its own name as label and repeatedly takes the
-    smallest label among itself and its neighbours, until no label changes.
-    Returns ``screen_name, component, size``, the component named by its
-    alphabetically smallest member.
+    Node names may be of any ordered type; a component is named by its smallest
+    member. Large-star and small-star steps alternate until the edges stop
+    changing, which takes about log(n) rounds whatever the longest path. Self
+    loops and edges with a null end are ignored; an empty input gives no rows.
     """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    und = stage(und, "components-edges")
-    labels = und.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    labels = stage(labels, "components-labels")
-    for _ in range(max_rounds):
-        offered = (
-            und.join(labels.select(F.col("node").alias("src"), F.col("label").alias("l")), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("l").alias("offered"))
-        )
-        new = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offered", "label")).alias("label")
-        )
-        new = stage(new, "components-labels")
-        changed = new.join(labels.select("node", F.col("label").alias("_old")), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node").alias("screen_name"), F.col("label").alias("component"), "size")
+    found = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("child"), F.least("src", "dst").alias("parent")
+    )
+    found = stage(found.distinct(), "components")
+    mark = [F.count(F.lit(1)), F.sum(F.xxhash64("child", "parent").cast("decimal(38,0)"))]
+    before, now = None, found.agg(*mark).collect()[0]
+    while now != before:
+        found = stage(_star_round(found), "components")
+        before, now = now, found.agg(*mark).collect()[0]
+    roots = found.select(F.col("parent").alias("node")).distinct()
+    return found.select(F.col("child").alias("node"), F.col("parent").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component"))
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Communities of accounts linked by ``src, dst`` edges: ``screen_name, component, size``,
+    the component named by its alphabetically smallest member."""
+    labels = components(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("screen_name"), "component", "size")
 
 
 def reply_threads(posts: DataFrame) -> DataFrame:

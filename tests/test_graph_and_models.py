@@ -214,3 +214,11 @@ def test_stratified_sample_is_reproducible(spark, mid_dir):
         assert r.keyword in (r.tweet or "").lower()
     assert a.groupBy("keyword", "id").count().where("count > 1").count() == 0
     assert {k: n for k, n in a.groupBy("keyword").count().collect()} == {"saham": 100, "reksadana": 100, "sukuk": 100}
+
+
+def test_components_of_a_long_chain_and_small_graphs(spark):
+    names = [f"n{i:03d}" for i in range(500)]
+    pairs = list(zip(names[1:], names[:-1])) + [("z1", "z2"), ("z2", "z3"), ("z3", "z1"), ("loop", "loop")]
+    got = {r.node: r.component for r in graph.components(spark.createDataFrame(pairs, "src string, dst string")).collect()}
+    assert got == {**{n: "n000" for n in names}, "z1": "z1", "z2": "z1", "z3": "z1"}
+    assert graph.components(spark.createDataFrame([], "src long, dst long")).count() == 0
