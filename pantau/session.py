@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.functions import broadcast
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -41,3 +42,12 @@ def stage(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def broadcast_if_small(df, name: str, rows: int = 1_000_000):
+    """A staged copy of ``df``, marked for broadcast when it has at most ``rows`` rows.
+
+    Meant for narrow rows such as keys: a larger table is joined by a shuffle.
+    """
+    staged = stage(df, name)
+    return broadcast(staged) if staged.count() <= rows else staged
