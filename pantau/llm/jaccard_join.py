@@ -215,12 +215,13 @@ def hashed_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """One row for each row of ``docs``: ``doc_id, text_key, class_id, n_links, class_size``.
+    """One row for each row of ``docs``: ``doc_id, text_key, class_key, class_id, n_links, class_size``.
 
     Documents are linked when the Jaccard index of their shingle sets is at least
     ``threshold``; classes are what links connect, named by their smallest
     ``doc_id``. ``n_links`` counts all other documents linked to this one, copies
-    included. ``recall`` is the chance to find a pair right at the threshold; closer
+    included. Where ids repeat, two classes can have one name; ``class_key`` tells them
+    apart, as ``text_key``, a hash of the text, does for documents. ``recall`` is the chance to find a pair right at the threshold; closer
     pairs are found more surely, and what is reported is always checked exactly.
     Null texts and those without words are linked to nothing and form a class each.
     """
@@ -239,9 +240,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
         classes.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     named = known.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.sum("copies").alias("class_size"))
     info = known.join(named, "component").select(
-        "key", "class_id", "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        "key", F.xxhash64("component").alias("class_key"), "class_id", "class_size", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return read.select("doc_id", "text_key", "key").join(stage(info, "classes"), "key", "left").select(
-        "doc_id", "text_key", F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        "doc_id", "text_key", F.coalesce("class_key", "text_key").alias("class_key"), F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size"),
     )
 
@@ -249,11 +250,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
 def first_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate class; all its columns stay as they are."""
     found = near_duplicates(docs).where("class_size > 1")
-    rows = found.groupBy("class_id", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n"))
-    # Ids order the rows of a class; a class of texts without any id is told apart by its texts.
-    kept = found.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("_kept"))
-    kept = kept.select(F.col("class_id").alias("_class"), "_kept.doc_id", F.col("_kept.text_key").alias("_text")).withColumnRenamed("doc_id", "_doc")
-    marked = rows.join(kept, F.col("class_id").eqNullSafe(F.col("_class")) & F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_text")), "left")
+    rows = found.groupBy("class_key", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n"))
+    kept = found.groupBy("class_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("_kept"))
+    kept = kept.select(F.col("class_key").alias("_class"), "_kept.doc_id", F.col("_kept.text_key").alias("_text")).withColumnRenamed("doc_id", "_doc")
+    marked = rows.join(kept, (F.col("class_key") == F.col("_class")) & F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_text")), "left")
     marked = marked.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("_text").isNotNull().alias("_stays"), (F.col("n") > 1).alias("_again"))
     here = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     joined = docs.join(broadcast_if_small(marked.where("not _stays or _again"), "copies"), here, "left")
@@ -263,4 +263,4 @@ def first_of_each_class(docs: DataFrame) -> DataFrame:
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
-    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key")
+    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("text_key", "class_key")

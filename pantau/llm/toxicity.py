@@ -54,22 +54,21 @@ class Grammar:
     insults: dict[str, float]
     intercept: float = -3.0
     slope: float = 6.0
-    pattern: re.Pattern = field(init=False, repr=False)
+    heads: frozenset[str] = field(init=False, repr=False)
 
     def __post_init__(self):
-        hot = sorted({*self.insults, *(w + END for w in FUNCTION_WORDS[THREAT].split())})
-        known = "|".join(re.escape(w.removesuffix(END)) + r"\b" * w.endswith(END) for w in hot)
-        object.__setattr__(self, "pattern", re.compile(rf"\b(?:{known})"))
+        entries = {*self.insults, *(w + END for w in FUNCTION_WORDS[THREAT].split())}
+        object.__setattr__(self, "heads", frozenset(e[: STEMS[0]] for e in entries))
 
     def insult(self, word: str) -> float:
         """The weight of a word: that of its strongest entry, 0 if it has none."""
         return max(self.insults.get(word + END, 0.0), *(self.insults.get(word[:n], 0.0) for n in STEMS))
 
-    def clause_weight(self, clause: str) -> float:
-        """The weight of one lower-case clause: insults and aimed threats under its modifiers."""
+    def clause_weight(self, words: list[str]) -> float:
+        """The weight of one clause of lower-case words: insults and aimed threats under its modifiers."""
         seen: set[int] = set()
         found: list[tuple[int, float]] = []
-        for word in WORD.findall(clause):
+        for word in words:
             if weight := self.insult(word):
                 found.append((INSULT, weight * math.prod(FACTORS[s] for s in seen)))
             elif (symbol := WORDS.get(word)) == THREAT:
@@ -80,14 +79,12 @@ class Grammar:
 
     def total(self, text: str) -> float:
         """The summed weight of all matched clauses of a text; 0 for an empty one."""
-        text, total, at = text.lower(), 0.0, 0
-        while hit := self.pattern.search(text, at):
-            start = max(text.rfind(mark, at, hit.start()) for mark in ".!?;\n") + 1
-            end = CLAUSE_END.search(text, hit.end())
-            end = end.start() if end else len(text)
-            total += self.clause_weight(text[max(start, at) : end])
-            at = end
-        return total
+        text, heads = text.lower(), self.heads
+        # Few texts hold a word that begins like an entry, and only their clauses are read.
+        hot = {w for w in set(WORD.findall(text)) if (w + END)[: STEMS[0]] in heads and (self.insult(w) or WORDS.get(w) == THREAT)}
+        if not hot:
+            return 0.0
+        return sum(self.clause_weight(words) for c in CLAUSE_END.split(text) if not hot.isdisjoint(words := WORD.findall(c)))
 
     def probability(self, totals: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * np.log1p(totals), -30, 30)))

@@ -37,7 +37,7 @@ def test_classes_and_links_match_all_pairs(spark, monkeypatch):
             docs.append(" ".join(text))
     docs += [docs[0]] * 20 + [docs[0].upper() + "!"] + ["", "short text", "Short, text", "a b c d e", "..."]
     docs = list(enumerate(docs))
-    got = jj.near_duplicates(spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, key string"), recall=0.999999).drop("text_key")
+    got = jj.near_duplicates(spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, key string"), recall=0.999999).drop("text_key", "class_key")
     assert sorted(tuple(r) for r in got.collect()) == by_hand(docs)
 
 
@@ -45,7 +45,7 @@ def test_repeated_and_missing_ids_and_empty_tables(spark):
     text = " ".join(f"t{i}" for i in range(50))
     rows = [(1, text), (1, "some other words that are quite different here"), (None, None), (None, text + " more"), (2, None), (2, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = sorted((tuple(r) for r in jj.near_duplicates(docs).drop("text_key").collect()), key=str)
+    got = sorted((tuple(r) for r in jj.near_duplicates(docs).drop("text_key", "class_key").collect()), key=str)
     assert got == sorted([(1, 1, 1, 2), (1, 1, 0, 1), (None, None, 0, 1), (None, 1, 1, 2), (2, 2, 0, 1), (2, 2, 0, 1)], key=str)
     kept = jj.first_of_each_class(docs.union(docs.where("doc_id = 1")))
     assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted([*rows[:3], *rows[4:]], key=str)
