@@ -27,10 +27,6 @@ EXCLUDED_DATES: tuple[_dt.date, ...] = (_dt.date(2023, 9, 1),)
 # Default instant for selecting "yesterday" in a reproducible report run.
 DEFAULT_AS_OF = _dt.datetime(2024, 4, 2, 3, 0, 0, tzinfo=_dt.timezone.utc)
 
-# How long streaming dedup remembers post ids, and how late a post may arrive.
-DEDUP_RETENTION = "7 days"
-LATENESS = "6 days"
-
 # Gap closing an author's activity session.
 SESSION_GAP = "30 minutes"
 

@@ -30,13 +30,10 @@ def is_utf8(value) -> Column:
 
 def is_json_value(text) -> Column:
     """Whether a text holds exactly one valid JSON value (object, array, scalar or null)."""
-    wrapped = F.concat(F.lit('{"v":'), _col(text), F.lit("}"))
-    return F.json_object_keys(wrapped).isNotNull()
-
-
-def is_json_object(text) -> Column:
-    """Whether a text holds a JSON object."""
-    return F.json_object_keys(_col(text)).isNotNull() & is_json_value(text)
+    text = _col(text)
+    # Inside an object nothing may follow the value; inside an array it must be the only one.
+    alone = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return alone & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
 
 
 def decode_failure(value) -> Column:
@@ -60,7 +57,7 @@ def parse_post(text) -> Column:
 def digits_to_long(c) -> Column:
     """An all-digit text as a 64-bit integer, else null."""
     c = _col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast(T.LongType()))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast(T.LongType()))
 
 
 def post_id(parsed) -> Column:

@@ -96,7 +96,7 @@ def validate_posts(raw: DataFrame) -> DataFrame:
         ("no_text", F.col("full_text").isNull()),
         ("bad_time", times.parse_created_at("created_at").isNull()),
         ("no_author", F.col("user").isNull() | F.col("user.screen_name").isNull()),
-        ("bad_lang", F.col("lang").isNull() | ~F.col("lang").rlike("^[a-z]{2,3}$")),
+        ("bad_lang", F.col("lang").isNull() | ~F.col("lang").rlike(r"^[a-z]{2,3}\z")),
     ]
     problems = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
     return raw.select("seq", problems.alias("problems")).where(F.size("problems") > 0)

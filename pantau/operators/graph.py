@@ -7,8 +7,6 @@ back, which bounds the plan and lets lost executors resume from there.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -136,39 +134,29 @@ def reply_threads(posts: DataFrame) -> DataFrame:
     """Reply threads: ``root_id, posts, max_depth`` for each root with a descendant.
 
     ``posts`` holds ``id, reply_to``. A post's parent is ``reply_to`` when that
-    post exists. Ancestors are found by pointer jumping: each round every
-    unresolved post jumps to its ancestor's ancestor, so depth doubles per
-    round. Posts still unresolved after enough rounds to cover every chain
-    lie on (or lead into) a parent cycle and are left out.
+    post exists. Ancestors are found by pointer jumping: each round every reply
+    whose root is not known yet jumps to its ancestor's ancestor, so the distance
+    covered doubles per round. Replies that reach their root are set aside and not
+    written again. What is left after enough rounds to cover every chain lies on
+    (or leads into) a parent cycle and is left out.
     """
-    known = posts.select(F.col("id").alias("reply_to")).distinct()
-    linked = posts.join(known.withColumn("_exists", F.lit(True)), "reply_to", "left").select(
-        "id", F.when(F.col("_exists"), F.col("reply_to")).alias("parent")
-    )
-    state = linked.select(
-        "id",
-        F.coalesce("parent", "id").alias("anc"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth"),
-        F.col("parent").isNull().alias("done"),
+    ids = posts.select(F.col("id").alias("reply_to"))
+    replies = stage(posts.where("reply_to is not null").join(ids, "reply_to", "left_semi"), "replies")
+    above = replies.select(F.col("id").alias("reply_to"), F.lit(False).alias("_root"))
+    open_ = replies.join(above, "reply_to", "left").select(
+        "id", F.col("reply_to").alias("anc"), F.lit(1).cast("long").alias("depth"), F.coalesce("_root", F.lit(True)).alias("done")
     )
-    state = stage(state, "threads")
-    n = state.count()
-    max_rounds = int(math.ceil(math.log2(max(n, 2)))) + 2
-    for _ in range(max_rounds):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+    known = None
+    for _ in range(max(replies.count(), 2).bit_length() + 2):
+        state = stage(open_, "threads")
+        closed, left = state.where("done"), state.where("not done")
+        known = closed if known is None else known.unionByName(closed)
+        if left.isEmpty():
             break
-        a = state.alias("a")
-        b = state.select(F.col("id").alias("b_id"), F.col("anc").alias("b_anc"), F.col("depth").alias("b_depth"), F.col("done").alias("b_done"))
-        jumped = a.join(b, F.col("a.anc") == F.col("b_id"), "left").select(
-            "id",
-            F.when(F.col("done"), F.col("anc")).otherwise(F.col("b_anc")).alias("anc"),
-            F.when(F.col("done"), F.col("depth")).otherwise(F.col("depth") + F.col("b_depth")).alias("depth"),
-            F.when(F.col("done"), F.lit(True)).otherwise(F.col("b_done")).alias("done"),
+        at = known.unionByName(left).toDF("anc", "_anc", "_depth", "_done")
+        open_ = left.drop("done").join(at, "anc").select(
+            "id", F.col("_anc").alias("anc"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_done").alias("done")
         )
-        state = stage(jumped, "threads")
-    resolved = state.where("done")
-    return (
-        resolved.groupBy(F.col("anc").alias("root_id"))
-        .agg(F.count(F.lit(1)).alias("posts"), F.max("depth").cast("int").alias("max_depth"))
-        .where(F.col("posts") > 1)
+    return known.groupBy(F.col("anc").alias("root_id")).agg(
+        (F.count(F.lit(1)) + 1).alias("posts"), F.max("depth").cast("int").alias("max_depth")
     )

@@ -24,6 +24,11 @@ def jaccard(a, b) -> F.Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
+def _least_hash(shingle_set, seed: int, order: int) -> F.Column:
+    """The smallest hash of a set's elements under one of many random orders."""
+    return F.array_min(F.transform(shingle_set, lambda s: F.xxhash64(F.lit(seed), F.lit(order), s)))
+
+
 def near_duplicates(df: DataFrame, threshold: float = 0.8, bands: int = 12, rows: int = 5, seed: int = 7) -> DataFrame:
     """Pairs ``id_a < id_b`` whose shingle sets have Jaccard index >= ``threshold``.
 
@@ -38,7 +43,7 @@ def near_duplicates(df: DataFrame, threshold: float = 0.8, bands: int = 12, rows
     sh = shingles(df).withColumn("set_key", F.xxhash64(F.array_sort("sh")))
     members = sh.select("set_key", "id")
     sets = sh.groupBy("set_key").agg(F.first("sh").alias("sh"))
-    hashes = [F.array_min(F.transform("sh", lambda s, i=i: F.xxhash64(F.lit(seed), F.lit(i), s))) for i in range(bands * rows)]
+    hashes = [_least_hash("sh", seed, i) for i in range(bands * rows)]
     signed = sets.select("set_key", F.array(*hashes).alias("mh"))
     keyed = signed.select(
         "set_key",

@@ -7,7 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import schemas
+from .. import config, schemas
+from ..functions import keywords
 from ..operators import curate, marts
 from ..session import scratch_path, stage, use_utc
 from ..sources import lake, search, tables, warehouse
@@ -68,7 +69,9 @@ def refresh_marts(spark: SparkSession, history: DataFrame, database: str = "pant
     marts read. Returns one row per mart with its row count.
     """
     use_utc(spark)
-    repaired = stage(marts.collapse_repeats(history.select(*schemas.CURATED_COLUMNS)), "history")
+    # A text matters only for the keywords in it, and those are all that is shuffled of it.
+    matched = F.array_join(keywords.keyword_hits("tweet", config.KEYWORDS), "\n").alias("tweet")
+    repaired = stage(marts.collapse_repeats(history.select("id", "created_at", "user_name", matched)), "history")
     results = {
         "total_tweet": marts.total_tweet(repaired),
         "total_tweet_per_keyword": marts.total_tweet_per_keyword(repaired),

@@ -8,15 +8,16 @@ folder resumes it instead.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions import times
+from ..operators import marts
 from ..session import scratch_path, use_utc
 from ..sources import feed, warehouse
-from ..streaming import jobs, state
+from ..streaming import jobs
 from . import feed_reports, lake_reports
 
 
@@ -36,15 +37,6 @@ LAKE_ROWS = T.StructType(
 )
 
 
-def _written(spark: SparkSession, path: str) -> bool:
-    """Whether a stream has written any micro-batch output to ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return feed.read_post_stream(spark, "parquet", _dataset_glob(tables_dir, "feed_messages"))
@@ -58,91 +50,65 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.select("msg_offset", "topic_partition", "local_date", "id", "payload")
 
 
-def _first_copies(spark: SparkSession, tables_dir: str, root: str) -> str:
-    path = f"{root}/first_copies"
-    jobs.write_files(jobs.first_copies(_topic(spark, tables_dir)), path, f"{root}/checkpoints/first_copies")
-    return path
+def _first_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first copy of each post, from the log of a stream over the whole topic."""
+    root = scratch_path(spark, "copies")
+    jobs.log_copies(_topic(spark, tables_dir), f"{root}/log", f"{root}/checkpoints")
+    return jobs.first_copies(jobs.read_output(spark, f"{root}/log", jobs.COPY))
 
 
-def stream_first_copy_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first copy of each post id on the topic."""
-    root = scratch_path(spark, "dedup")
-    return jobs.read_output(spark, _first_copies(spark, tables_dir, root), state.FIRST_COPY).select("msg_offset", "id")
+def _flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message with its repeat flag, from the log of a stream over the whole topic."""
+    root = scratch_path(spark, "messages")
+    jobs.log_messages(_topic(spark, tables_dir), f"{root}/log", f"{root}/checkpoints")
+    return jobs.repeat_flags(jobs.read_output(spark, f"{root}/log", jobs.MESSAGE))
 
 
-def _curated_feed(spark: SparkSession, tables_dir: str, root: str) -> str:
-    path = f"{root}/curated"
-    curated = jobs.curate_copies(jobs.first_copies(_topic(spark, tables_dir)))
-    jobs.write_files(curated, path, f"{root}/checkpoints/curated")
-    return path
+def stream_first_copy_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first copy of each post id on the topic."""
+    return _first_copies(spark, tables_dir).select("msg_offset", "id")
 
 
 def stream_curate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic messages curated continuously into warehouse-shaped rows."""
-    root = scratch_path(spark, "curate")
-    return jobs.read_output(spark, _curated_feed(spark, tables_dir, root), schemas.CURATED)
+    """Topic messages curated into the day partitions of a curated table."""
+    curated = jobs.curate_copies(_first_copies(spark, tables_dir))
+    path = scratch_path(spark, "feed-curation")
+    table = f"pantau_warehouse.feed_{path.rsplit('-', 1)[-1]}"
+    warehouse.create_curated_table(spark, table, path)
+    warehouse.load_curated_days(curated.withColumn("local_date", times.offset_date("created_at")), table)
+    return spark.table(table).select(*schemas.CURATED_COLUMNS)
 
 
 def stream_keyword_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running per-keyword mention totals over the live topic."""
-    root = scratch_path(spark, "totals")
-    curated = jobs.read_files(spark, _curated_feed(spark, tables_dir, root), schemas.CURATED)
-    jobs.upsert_log(jobs.keyword_totals(curated), f"{root}/totals", f"{root}/checkpoints/totals", mode="complete")
-    log = jobs.read_output(spark, f"{root}/totals", None) if _written(spark, f"{root}/totals") else None
-    if log is None:
-        zeros = spark.createDataFrame([tuple(0 for _ in jobs.totals_schema().fields)], jobs.totals_schema())
-        return jobs.unpivot_totals(zeros)
-    top = log.agg(F.max("batch")).collect()[0][0]
-    return jobs.unpivot_totals(log.where(F.col("batch") == top).drop("batch"))
-
-
-def _windowed(spark: SparkSession, tables_dir: str, name: str, duration: str, start: str | None) -> DataFrame:
-    root = scratch_path(spark, name)
-    curated = jobs.read_files(spark, _curated_feed(spark, tables_dir, root), schemas.CURATED)
-    jobs.upsert_log(jobs.windowed_keyword_counts(curated, duration, start), f"{root}/counts", f"{root}/checkpoints/counts")
-    return jobs.latest_versions(spark, f"{root}/counts", ["window_start", "keyword"], jobs.WINDOW_COUNTS)
+    """Per-keyword mention totals over the live topic; every keyword has a row."""
+    return marts.total_tweet_per_keyword(jobs.curate_copies(_first_copies(spark, tables_dir)))
 
 
 def stream_hourly_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-hour tumbling event-time windows of keyword mentions, late rows included."""
-    return _windowed(spark, tables_dir, "hourly", "1 hour", None)
+    return jobs.windowed_keyword_counts(jobs.curate_copies(_first_copies(spark, tables_dir)), "1 hour")
 
 
 def stream_daily_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jakarta-day tumbling windows (starting 17:00 UTC) of keyword mentions."""
-    from ..functions import times
-
-    counts = _windowed(spark, tables_dir, "daily", "1 day", "17 hours")
+    curated = jobs.curate_copies(_first_copies(spark, tables_dir))
+    counts = jobs.windowed_keyword_counts(curated, "1 day", "17 hours")
     return counts.select(times.offset_date("window_start").alias("date"), "keyword", "total")
 
 
 def stream_author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session windows of author activity: posts at most 30 minutes apart."""
-    root = scratch_path(spark, "sessions")
-    copies = jobs.read_files(spark, _first_copies(spark, tables_dir, root), state.FIRST_COPY)
-    jobs.upsert_log(jobs.author_sessions(copies), f"{root}/sessions", f"{root}/checkpoints/sessions")
-    return jobs.current_sessions(spark, f"{root}/sessions")
-
-
-def _flags(spark: SparkSession, tables_dir: str, root: str) -> str:
-    path = f"{root}/flags"
-    jobs.write_files(jobs.repeat_flags(_topic(spark, tables_dir)), path, f"{root}/checkpoints/flags")
-    return path
+    return jobs.author_sessions(_first_copies(spark, tables_dir))
 
 
 def stream_consecutive_repeat_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The poller's skip-the-same-post rule run continuously per partition."""
-    root = scratch_path(spark, "repeats")
-    flags = jobs.read_output(spark, _flags(spark, tables_dir, root), state.REPEAT_FLAGS)
-    return flags.where("decodable AND NOT is_repeat").select("msg_offset", "id")
+    """The poller's skip-the-same-post rule over the live topic, in offset order per partition."""
+    return _flags(spark, tables_dir).where("ok AND id IS NOT NULL AND NOT is_repeat").select("msg_offset", "id")
 
 
 def stream_feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per arrival hour: messages, undecodable ones, ones without time, repeats."""
-    root = scratch_path(spark, "health")
-    flags = jobs.read_files(spark, _flags(spark, tables_dir, root), state.REPEAT_FLAGS)
-    jobs.upsert_log(jobs.feed_health(flags), f"{root}/health", f"{root}/checkpoints/health")
-    return jobs.latest_versions(spark, f"{root}/health", ["window_start"], jobs.FEED_HEALTH)
+    return jobs.feed_health(_flags(spark, tables_dir))
 
 
 def stream_lake_to_curated_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import string
 
 SHAPE = re.compile(
     r"(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
@@ -68,17 +69,29 @@ def consecutive_unique(messages):
     return sorted(out)
 
 
-# Python's whitespace as its regular expressions see it.
-_NS = "[^\t\n\x0b\x0c\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-
-
-def clean(z: str) -> str:
-    """The nine cleaning steps written with Python's own regular expressions."""
-    z = re.sub("http" + _NS + "+", "", z)
-    z = re.sub("bit.ly/" + _NS + "+", "", z)
-    z = z.strip("[link]")
-    z = z.encode("ascii", "ignore").decode("ascii")
-    z = re.sub("\n+", "", z)
-    z = re.sub(r"""[!"#$%&'()*+,\-./:;<=>?@\[\]^_`{|}~]+""", " ", z)
-    z = re.sub(" +", " ", z)
-    return z.strip(" ")
+def clean(text: str) -> str:
+    """A post's text as curation leaves it, found by walking over its characters."""
+    for link in ("http", "bit"):
+        kept, at = [], 0
+        while at < len(text):
+            head = at + 4 if link == "http" else at + 7
+            # Any one character may stand between "bit" and "ly/".
+            begins = text.startswith("http", at) if link == "http" else (
+                text.startswith("bit", at) and text.startswith("ly/", at + 4) and text[at + 3] != "\n")
+            end = head
+            while begins and end < len(text) and not text[end].isspace():
+                end += 1
+            if begins and end > head:
+                at = end
+            else:
+                kept.append(text[at])
+                at += 1
+        text = "".join(kept)
+    while text and text[0] in "[link]":
+        text = text[1:]
+    while text and text[-1] in "[link]":
+        text = text[:-1]
+    plain = (c for c in text if ord(c) < 128 and c != "\n")
+    # A backslash stays; all other ASCII punctuation separates words.
+    spaced = "".join(" " if c in string.punctuation and c != "\\" else c for c in plain)
+    return " ".join(word for word in spaced.split(" ") if word)

@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from pantau.functions import payload, times
 from pantau.plans import feed_reports
 from pantau.operators import curate
 
@@ -73,3 +74,17 @@ def test_quarantine_reasons_present(spark, feed_dir):
     reasons = {r[0] for r in d.where(~F.col("ok")).select("reason").distinct().collect()}
     assert reasons <= {"empty", "not_utf8", "not_json", "not_object"}
     assert reasons
+
+
+def test_trailing_text_is_not_decoded(spark):
+    # Deliberately corrupted payloads, made up for this test.
+    texts = ['{"id":1}', '{"id":1},"x":2', '{"id":1}}', '{"id":1},{"id":2}', '[{"id":1}]', ' {"id":1} ']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string")
+    reasons = rows.select("n", payload.decode_failure(F.col("t").cast("binary")).alias("r")).orderBy("n").collect()
+    assert [r.r for r in reasons] == [None, "not_json", "not_json", "not_json", "not_object", None]
+
+
+def test_a_trailing_line_feed_is_no_post_time(spark):
+    stamp = "Fri Mar 01 16:00:02 +0000 2024"
+    rows = spark.createDataFrame([(stamp,), (stamp + "\n",)], "t string")
+    assert [r[0] is None for r in rows.select(times.parse_created_at("t")).collect()] == [False, True]

@@ -222,3 +222,11 @@ def test_components_of_a_long_chain_and_small_graphs(spark):
     got = {r.node: r.component for r in graph.components(spark.createDataFrame(pairs, "src string, dst string")).collect()}
     assert got == {**{n: "n000" for n in names}, "z1": "z1", "z2": "z1", "z3": "z1"}
     assert graph.components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_near_duplicates_with_words_put_in_front(spark):
+    # Shingles keep their hashes wherever they stand in a text.
+    base = [" ".join(f"w{i}x{n}" for n in range(60)) for i in range(40)]
+    rows = [(2 * i, t) for i, t in enumerate(base)] + [(2 * i + 1, f"new words {t}") for i, t in enumerate(base)]
+    df = spark.createDataFrame(rows, "id long, tweet string")
+    assert similarity.near_duplicates(df).count() >= 38

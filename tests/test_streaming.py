@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pantau import schemas
@@ -12,7 +13,7 @@ from pantau.functions import times
 from pantau.operators import marts
 from pantau.plans import feed_reports, lake_reports, stream_reports
 from pantau.sources import feed, warehouse
-from pantau.streaming import jobs, state
+from pantau.streaming import jobs
 
 from . import statements as ref
 
@@ -56,7 +57,7 @@ def test_consecutive_repeat_filter_equals_batch(spark, feed_dir):
 def test_curated_feed_and_counts_equal_batch(spark, feed_dir):
     best = _first_copies_expected(_feed_expected(spark, feed_dir))
     batch_copies = spark.createDataFrame(
-        [(v[1], 0, None, k, json.dumps(v[2])) for k, v in best.items()], state.FIRST_COPY
+        [(v[1], 0, None, k, json.dumps(v[2])) for k, v in best.items()], jobs.COPY
     )
     want = jobs.curate_copies(batch_copies)
     got = stream_reports.stream_curate_feed(spark, feed_dir)
@@ -148,27 +149,24 @@ def test_ingest_resumes_without_loss_or_doubles(spark, mid_dir):
             assert payloads[r.msg_offset] == bytes(r.value).decode("utf-8")
 
 
-def test_stateful_streams_resume_across_restarts(spark, mid_dir):
+@pytest.mark.parametrize("backwards", [False, True])
+def test_logs_are_exact_in_any_order_and_across_restarts(spark, mid_dir, backwards):
     src = tempfile.mkdtemp(dir="/tmp", prefix="feed-src-")
     out = tempfile.mkdtemp(dir="/tmp", prefix="feed-out-")
     pieces = _split_source(os.path.join(mid_dir, "feed_messages.parquet"), 5, "msg_offset")
-    for i, p in enumerate(pieces):
+    for i, p in enumerate(reversed(pieces) if backwards else pieces):
         pq.write_table(p, f"{src}/part-{i}.parquet")
         stream = feed.read_post_stream(spark, "parquet", src, max_files_per_trigger=1)
-        jobs.write_files(jobs.first_copies(stream), f"{out}/copies", f"{out}/ck/copies")
-        stream = feed.read_post_stream(spark, "parquet", src, max_files_per_trigger=1)
-        jobs.write_files(jobs.repeat_flags(stream), f"{out}/flags", f"{out}/ck/flags")
-        copies = jobs.read_files(spark, f"{out}/copies", state.FIRST_COPY)
-        jobs.upsert_log(jobs.author_sessions(copies), f"{out}/sessions", f"{out}/ck/sessions")
+        jobs.log_copies(stream, f"{out}/copies", f"{out}/ck/copies")
+        jobs.log_messages(stream, f"{out}/messages", f"{out}/ck/messages")
     best = _first_copies_expected(_feed_expected(spark, mid_dir))
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/copies").select("msg_offset", "id").collect())
-    assert got == sorted((v[1], k) for k, v in best.items())
-    flags = spark.read.parquet(f"{out}/flags").where("decodable AND NOT is_repeat").select("msg_offset", "id")
-    assert sorted(tuple(r) for r in flags.collect()) == sorted(
+    copies = jobs.first_copies(spark.read.parquet(f"{out}/copies"))
+    assert sorted(tuple(r) for r in copies.select("msg_offset", "id").collect()) == sorted((v[1], k) for k, v in best.items())
+    flags = jobs.repeat_flags(spark.read.parquet(f"{out}/messages")).where("ok AND id IS NOT NULL AND NOT is_repeat")
+    assert sorted(tuple(r) for r in flags.select("msg_offset", "id").collect()) == sorted(
         tuple(r) for r in feed_reports.drop_consecutive_repeats(spark, mid_dir).collect()
     )
-    sessions = sorted(tuple(r) for r in jobs.current_sessions(spark, f"{out}/sessions").collect())
-    assert sessions == _sessions_expected(best)
+    assert sorted(tuple(r) for r in jobs.author_sessions(copies).collect()) == _sessions_expected(best)
 
 
 def test_lake_to_curated_equals_backfill(spark, mid_dir):
