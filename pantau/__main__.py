@@ -3,8 +3,8 @@
 Commands:
 
 - ``ingest --topic-path P --lake L --quarantine Q --checkpoint C [--kafka-topic T --kafka-servers S]``
-- ``curate-day --lake L --table T [--day YYYY-MM-DD] [--search S] [--append]``
-- ``curate-all --lake L --table T``
+- ``curate-day --lake L --table T [--format parquet|json] [--day YYYY-MM-DD] [--search S] [--append]``
+- ``curate-all --lake L --table T [--format parquet|json]``
 - ``refresh-marts --table T [--database D]``
 - ``report NAME --tables DIR [--out PATH]``: run one report over a tables folder.
 """
@@ -50,6 +50,8 @@ def main(argv=None) -> None:
     ca = sub.add_parser("curate-all")
     ca.add_argument("--lake", required=True)
     ca.add_argument("--table", required=True)
+    for curation in (cd, ca):
+        curation.add_argument("--format", choices=("parquet", "json"), default="parquet")
     rm = sub.add_parser("refresh-marts")
     rm.add_argument("--table", required=True)
     rm.add_argument("--database", default="pantau_marts")
@@ -69,10 +71,10 @@ def main(argv=None) -> None:
         stream_jobs.ingest_stream(stream, args.lake, args.quarantine, args.checkpoint)
     elif args.command == "curate-day":
         day = dt.date.fromisoformat(args.day) if args.day else None
-        jobs.curate_day(spark, lake.scan_lake(spark, args.lake), day, args.table, args.search,
+        jobs.curate_day(spark, lake.scan_lake(spark, args.lake, fmt=args.format), day, args.table, args.search,
                         mode="append" if args.append else "overwrite")
     elif args.command == "curate-all":
-        jobs.curate_lake_days(spark, lake.scan_lake(spark, args.lake), args.table)
+        jobs.curate_lake_days(spark, lake.scan_lake(spark, args.lake, fmt=args.format), args.table)
     elif args.command == "refresh-marts":
         jobs.refresh_marts(spark, spark.table(args.table), args.database).show()
     elif args.command == "report":

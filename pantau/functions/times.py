@@ -69,9 +69,9 @@ def local_date(ts, tz: str = config.TIME_ZONE) -> Column:
     return F.to_date(F.from_utc_timestamp(_col(ts), tz))
 
 
-def local_hour(ts, tz: str = config.TIME_ZONE) -> Column:
-    """Hour of day in a named zone (assumes a UTC session)."""
-    return F.hour(F.from_utc_timestamp(_col(ts), tz)).cast("long")
+def zone_midnight(d, tz: str) -> Column:
+    """Epoch seconds of the start of a calendar date in a named zone (assumes a UTC session)."""
+    return F.unix_seconds(F.to_utc_timestamp(_col(d).cast("timestamp"), tz))
 
 
 def local_midnight_utc(d, offset_hours: int = config.OFFSET_HOURS) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions import times
+from ..functions.keywords import keyword_hits
 from .curate import dedup_last_write, is_retweet_or_empty, with_post_time
 
 
@@ -129,3 +130,22 @@ def posting_client(source) -> F.Column:
     c = F.col(source) if isinstance(source, str) else source
     pattern = r"^[^>]*>([^<]*)<"
     return F.when(c.rlike(pattern), F.trim(F.regexp_extract(c, pattern, 1)))
+
+
+def cleaning_keyword_loss(curated: DataFrame, keywords=config.KEYWORDS) -> DataFrame:
+    """Per local date and keyword: curated rows that mention it before and after the
+    cleaning, and the mentions that the cleaning lost and gained.
+
+    ``curated`` carries the ``full_text`` that each ``tweet`` was cleaned from.
+    """
+    d = curated.select(
+        "local_date", keyword_hits("full_text", keywords).alias("before"), keyword_hits("tweet", keywords).alias("after")
+    )
+    d = d.withColumn("keyword", F.explode(F.array_union("before", "after")))
+    written, counted = (F.array_contains(c, F.col("keyword")) for c in ("before", "after"))
+    return d.groupBy("local_date", "keyword").agg(
+        F.count_if(written).alias("written"),
+        F.count_if(counted).alias("counted"),
+        F.count_if(written & ~counted).alias("lost"),
+        F.count_if(counted & ~written).alias("gained"),
+    )

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import CountVectorizer, HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = ("und", "qme", "zxx")
+TONES = ("negative", "neutral", "positive")
 
 
 def language_pipeline(num_features: int = 1 << 18) -> Pipeline:
@@ -107,3 +108,56 @@ def backtest_error(series: DataFrame, holdout: int = 14) -> DataFrame:
         )
     )
 
+
+
+def tone_pipeline(max_words: int = 1 << 16) -> Pipeline:
+    """Which words occur in a tweet, into a sparse multinomial logistic regression.
+
+    Only words of at least five labelled tweets are features, ``max_words`` of them at most.
+    """
+    return Pipeline(
+        stages=[
+            RegexTokenizer(inputCol="tweet", outputCol="_words", pattern="[^a-z0-9]+", toLowercase=True),
+            CountVectorizer(inputCol="_words", outputCol="_features", minDF=5, binary=True, vocabSize=max_words),
+            LogisticRegression(
+                featuresCol="_features", labelCol="label", rawPredictionCol="_raw", probabilityCol="_probability",
+                predictionCol="_tone", regParam=0.005, elasticNetParam=1.0,
+            ),
+        ]
+    )
+
+
+def labelled_tones(posts: DataFrame, tones: DataFrame) -> DataFrame:
+    """``id``, ``tweet`` and ``label`` (the place in ``TONES``) of labelled posts; other tones are left out."""
+    usable = tones.where(F.col("tone").isin(*TONES)).select(
+        F.col("post_id").alias("id"), (F.array_position(F.lit(list(TONES)), F.col("tone")) - 1).cast("double").alias("label")
+    )
+    labelled = posts.where(F.col("tweet").isNotNull()).select("id", "tweet").join(usable, "id")
+    return labelled.dropDuplicates(["id"])
+
+
+def fit_tone_model(labelled: DataFrame) -> PipelineModel | str:
+    """The fitted pipeline; with too few labels for any word to count, the commonest tone (or neutral)."""
+    counts = {TONES[int(r["label"])]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(counts) < 2 or sum(counts.values()) < 50:
+        return max(counts, key=lambda tone: (counts[tone], tone)) if counts else "neutral"
+    return tone_pipeline().fit(labelled)
+
+
+def with_tone(model: PipelineModel | str, posts: DataFrame) -> DataFrame:
+    """``posts`` with the ``tone`` judged from ``tweet`` alone; a null tweet counts as empty."""
+    if isinstance(model, str):
+        return posts.withColumn("tone", F.lit(model))
+    scored = model.transform(posts.withColumn("tweet", F.coalesce("tweet", F.lit(""))))
+    return scored.select(*posts.columns, F.element_at(F.lit(list(TONES)), F.col("_tone").cast("int") + 1).alias("tone"))
+
+
+def tone_accuracy(labelled: DataFrame, train_share: float = 0.8, seed: int = 17) -> DataFrame:
+    """One row: labels used for training and held out, and the accuracy on those held out."""
+    part = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1000)) / 1000
+    train, test = labelled.where(part < train_share), labelled.where(part >= train_share)
+    right = F.element_at(F.lit(list(TONES)), F.col("label").cast("int") + 1) == F.col("tone")
+    scored = with_tone(fit_tone_model(train), test).agg(
+        F.count(F.lit(1)).alias("held_out"), F.avg(right.cast("double")).alias("accuracy")
+    )
+    return scored.select(F.lit(train.count()).alias("trained"), "held_out", "accuracy")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions import times
-from . import marts
+from ..functions import text, times
+from . import curate, marts
 
 
 def _kws(keywords):
@@ -274,3 +274,67 @@ def weekly_retention(df: DataFrame, offset_hours: int = config.OFFSET_HOURS) ->
     return per_week.withColumn("_last", last).where(F.col("week") < F.col("_last")).select(
         "week", "authors", "retained", (F.col("retained") / F.col("authors")).cast("double").alias("retention")
     )
+
+
+def keyword_counts_in_zone(df: DataFrame, zone: str) -> DataFrame:
+    """Mentioning rows per keyword and calendar date of ``zone`` (an IANA name), with the
+    hours that this date has there. The session must be in UTC."""
+    dated = df.where(F.col("created_at").isNotNull()).withColumn("date", times.local_date("created_at", zone))
+    counts = marts.explode_keywords(dated).groupBy("date", "keyword").agg(F.count(F.lit(1)).alias("total"))
+    hours = (times.zone_midnight(F.date_add("date", 1), zone) - times.zone_midnight("date", zone)) / 3600.0
+    return counts.withColumn("day_hours", hours).withColumn("per_hour", F.col("total") / F.col("day_hours"))
+
+
+def tone_shares(df: DataFrame) -> DataFrame:
+    """Per local date and keyword: mentioning posts and the shares of positive and negative ones."""
+    d = df.withColumn("date", times.offset_date("created_at"))
+    return marts.explode_keywords(d).groupBy("date", "keyword").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg((F.col("tone") == "positive").cast("double")).alias("positive_share"),
+        F.avg((F.col("tone") == "negative").cast("double")).alias("negative_share"),
+    )
+
+
+def keyword_counts_as_known(raw: DataFrame, days: int = 7, keywords=config.KEYWORDS) -> DataFrame:
+    """Keyword counts of each local day as they stood 0 to ``days`` days after it, and as they stand now.
+
+    Each copy of a post becomes known on the day it lands. One aggregation finds
+    the post's last copy known by each day, so that a post landed many times
+    is combined before the shuffle.
+    """
+    kws = config.normalize_keywords(keywords)
+    tweet = F.when(
+        ~curate.is_retweet_or_empty("full_text") & (F.col("lang") == config.LANGUAGE), text.clean_text("full_text")
+    )
+    copies = curate.with_post_time(raw).where(F.col("local_date").isNotNull()).select(
+        "id", "seq", "local_date", tweet.alias("tweet"),
+        F.date_diff(times.offset_date("landed_at"), "local_date").alias("known"),
+    )
+    # The matched keywords as the bits of one number, which an aggregate can hold in place.
+    hits = marts.hits_of(copies, kws)
+    bits = sum((F.array_contains(hits, k).cast("long") * (1 << i) for i, k in enumerate(kws)), F.lit(0))
+    copies = copies.select("id", "seq", "local_date", "known", bits.alias("bits"))
+    stages = [F.col("known") <= n for n in range(days + 1)] + [F.lit(True)]
+    last = copies.groupBy("local_date", "id").agg(
+        *[F.max_by("bits", F.when(seen, F.col("seq"))).alias(f"s{n}") for n, seen in enumerate(stages)]
+    )
+    totals = last.groupBy("local_date").agg(
+        *[
+            F.count_if(F.col(f"s{n}").bitwiseAND(1 << i) != 0).alias(f"t{n}_{i}")
+            for n in range(days + 2)
+            for i in range(len(kws))
+        ]
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(k).alias("keyword"), F.lit(n).alias("days_after"),
+                F.col(f"t{n}_{i}").alias("total"), F.col(f"t{days + 1}_{i}").alias("final"),
+            )
+            for n in range(days + 1)
+            for i, k in enumerate(kws)
+        ]
+    )
+    return totals.select("local_date", F.inline(rows)).withColumn(
+        "complete", F.when(F.col("final") > 0, F.col("total") / F.col("final"))
+    )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config, schemas
-from ..functions import keywords
+from ..functions import keywords, times
 from ..operators import curate, marts
-from ..session import scratch_path, stage, use_utc
+from ..session import broadcast_if_small, scratch_path, stage, use_utc
 from ..sources import lake, search, tables, warehouse
+from ..streaming import jobs as streams
 
 MART_TABLES = (
     "total_tweet",
@@ -90,3 +91,84 @@ def refresh_marts(spark: SparkSession, history: DataFrame, database: str = "pant
 def refresh_marts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild all five marts from the curated history table; one row per mart."""
     return refresh_marts(spark, tables.warehouse_posts(spark, tables_dir))
+
+
+def load_history(posts: DataFrame, table: str) -> None:
+    """Load curated posts into a history table partitioned by local date."""
+    warehouse.load_curated_days(posts.withColumn("local_date", times.offset_date("created_at")), table)
+
+
+def merge_into_history(spark: SparkSession, table: str, curated: DataFrame) -> DataFrame:
+    """Upsert curated rows (with ``local_date``) into a history table by id and return the history.
+
+    The latest row of each id counts. Days that neither lose nor gain rows keep their files.
+    """
+    source = stage(curate.latest_per_id(curated).select(*schemas.CURATED_COLUMNS, "local_date"), "merge")
+    warehouse.replace_posts(spark, table, source.select("id"), source)
+    return spark.table(table).select(*schemas.CURATED_COLUMNS)
+
+
+def erase_account(
+    spark: SparkSession,
+    lake_table: str,
+    history_table: str,
+    screen_name: str,
+    search_path: str,
+    index: str = "posts",
+    database: str = "pantau_marts",
+) -> DataFrame:
+    """Remove all posts of one account from the lake, the history, the search index and the marts.
+
+    A row is the account's when its author has this name in any case, or has the user id
+    of a lake row with this name. Every copy of such a row's post goes, also one without
+    author data; posts of others that mention the account stay. Returns, per store and
+    local date that lost rows, the numbers of rows removed and kept.
+    """
+    use_utc(spark)
+    stored, history = spark.table(lake_table), spark.table(history_table)
+    author = stored.select("id", F.col("user.id").alias("account"), F.lower("user.screen_name").alias("name"))
+    name = F.lower(F.lit(screen_name))
+    accounts = author.where((F.col("name") == name) & F.col("account").isNotNull()).select("account").distinct()
+    by_name = author.where(F.col("name") == name).select("id")
+    by_account = author.join(broadcast_if_small(accounts, "accounts"), "account", "left_semi").select("id")
+    by_user_name = history.where(F.lower("user_name") == name).select("id")
+    ids = stage(by_name.union(by_account).union(by_user_name).distinct(), "erased")
+    removed = [
+        warehouse.replace_posts(spark, table, ids).select(F.lit(store).alias("store"), "local_date", "removed", "kept")
+        for store, table in (("lake", lake_table), ("history", history_table))
+    ]
+    search.delete_search_documents(ids, index, search_path)
+    refresh_marts(spark, spark.table(history_table), database)
+    return removed[0].unionByName(removed[1])
+
+
+def mart_rows(spark: SparkSession, database: str = "pantau_marts") -> DataFrame:
+    """All rows of the five marts in one table: ``mart, date, hour, keyword, user_name, total, rank``."""
+    kinds = {"date": "date", "hour": "long", "keyword": "string", "user_name": "string", "total": "long", "rank": "long"}
+    rows = None
+    for mart in MART_TABLES:
+        df = spark.table(f"{database}.{mart}").withColumnRenamed("total_tweet", "total")
+        cols = [(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]
+        df = df.select(F.lit(mart).alias("mart"), *cols)
+        rows = df if rows is None else rows.unionByName(df)
+    return rows
+
+
+def topic_to_marts(
+    spark: SparkSession, messages: DataFrame, history_table: str, root: str, database: str = "pantau_marts"
+) -> DataFrame:
+    """The whole chain: land the stream ``messages`` in a JSON lake, curate its days, merge
+    them into the history, write the search documents and replace the marts.
+
+    All files and checkpoints are below ``root``; a run with the same ``root`` goes on
+    where the last one stopped, and one without new messages changes nothing.
+    """
+    use_utc(spark)
+    streams.land_json_posts(messages, f"{root}/lake", f"{root}/quarantine", f"{root}/checkpoints")
+    posts = streams.read_output(spark, f"{root}/lake", schemas.RAW_POST, "json")
+    curated = stage(curate.curate_posts(lake.with_post_id(posts)), "curated")
+    history = merge_into_history(spark, history_table, curated)
+    documents = search.search_documents(curate.latest_per_id(curated))
+    search.export_search_documents(documents, "posts", path=f"{root}/search")
+    refresh_marts(spark, history, database)
+    return mart_rows(spark, database)

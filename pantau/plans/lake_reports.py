@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from .. import config, schemas
 from ..functions import text, times
-from ..operators import audit, curate, marts, terms
+from ..operators import audit, curate, marts, terms, trends
 from ..session import scratch_path, use_utc
 from ..sources import feed, lake, search, tables, warehouse
-from . import warehouse_reports
+from . import jobs, warehouse_reports
 
 
 # The local day used when a report needs one fixed day: the day before the default instant.
@@ -336,10 +336,8 @@ SELECT id, created_at, user_name, tweet, language, local_date FROM c
 
 def curate_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate one Jakarta day (the default report day) into the warehouse and search feed."""
-    from .jobs import curate_day as run
-
     table = _run_table(spark, "curated_day")
-    return run(spark, tables.raw_posts(spark, tables_dir), DEFAULT_DAY, table, scratch_path(spark, "search"))
+    return jobs.curate_day(spark, tables.raw_posts(spark, tables_dir), DEFAULT_DAY, table, scratch_path(spark, "search"))
 
 
 CURATE_DAY_SQL = f"""
@@ -360,17 +358,15 @@ def export_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _merged_history(spark: SparkSession, tables_dir: str, source: DataFrame) -> DataFrame:
-    """The repaired curated history upserted with ``source`` by id, written as the first
-    version of a history table of this run (later merges use ``merge_into_table``)."""
-    table = f"pantau_warehouse.history_{_run_id(spark)}"
-    target = marts.collapse_repeats(tables.warehouse_posts(spark, tables_dir))
-    return warehouse.replace_mart(warehouse.merge_by_id(target, source), table)
+    """The repaired curated history, in a table of this run, upserted with ``source`` by id."""
+    table = _run_table(spark, "history")
+    jobs.load_history(marts.collapse_repeats(tables.warehouse_posts(spark, tables_dir)), table)
+    return jobs.merge_into_history(spark, table, source)
 
 
 def merge_into_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the lake's curated posts into the repaired curated history table by id."""
-    source = _latest_source(spark, tables_dir).select(*schemas.CURATED_COLUMNS)
-    return _merged_history(spark, tables_dir, source)
+    return _merged_history(spark, tables_dir, _curated(spark, tables_dir))
 
 
 _LATEST = "s AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY created_at DESC NULLS LAST, local_date DESC NULLS LAST, tweet) = 1)"
@@ -389,8 +385,7 @@ def full_history_daily_keyword_counts(spark: SparkSession, tables_dir: str) -> D
     into the history by id, then replace the daily keyword mart from the history."""
     curated = _run_table(spark, "curated")
     warehouse.load_curated_days(_curated(spark, tables_dir), curated)
-    source = curate.latest_per_id(spark.table(curated)).select(*schemas.CURATED_COLUMNS)
-    merged = _merged_history(spark, tables_dir, source)
+    merged = _merged_history(spark, tables_dir, spark.table(curated))
     mart = marts.total_tweet_daily_per_keyword(merged)
     return warehouse.replace_mart(mart, f"{warehouse_reports.MART_DATABASE}.full_history_daily_keyword_counts")
 
@@ -480,6 +475,70 @@ SELECT local_date, hashtag, keyword, count(*) AS posts FROM h GROUP BY 1, 2, 3
 """
 
 
+def cleaning_keyword_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Jakarta day and keyword, the mentions that text cleaning hides or invents."""
+    return audit.cleaning_keyword_loss(_curated(spark, tables_dir, ["full_text"]))
+
+
+CLEANING_KEYWORD_LOSS_SQL = f"""
+WITH {_TIMED}, {_UNIQUE}, {_KEYWORDS},
+c AS (SELECT local_date, lower(full_text) AS before, lower({clean_sql('full_text')}) AS after FROM u
+      WHERE full_text IS NOT NULL AND NOT contains(lower(full_text), 'rt @') AND lang = 'in'),
+h AS (SELECT local_date, keyword, contains(before, keyword) AS w, contains(after, keyword) AS c FROM c, kw)
+SELECT local_date, keyword, count(*) FILTER (WHERE w) AS written, count(*) FILTER (WHERE c) AS counted,
+       count(*) FILTER (WHERE w AND NOT c) AS lost, count(*) FILTER (WHERE c AND NOT w) AS gained
+FROM h WHERE w OR c GROUP BY 1, 2
+"""
+
+
+def keyword_counts_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyword counts of each Jakarta day as known zero to seven days later, against the final ones."""
+    return trends.keyword_counts_as_known(_raw(spark, tables_dir))
+
+
+KEYWORD_COUNTS_AS_KNOWN_SQL = f"""
+WITH {_TIMED}, {_KEYWORDS},
+n AS (SELECT CAST(n AS INTEGER) AS n FROM range(9) r(n)),
+v AS (SELECT td.*, n FROM td, n WHERE local_date IS NOT NULL
+      AND (n = 8 OR CAST(landed_at + INTERVAL 7 HOUR AS TIMESTAMP) < local_date + n + 1)),
+w AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id, local_date, n ORDER BY seq DESC) = 1),
+m AS (SELECT local_date, n, keyword, count(*) AS total FROM w, kw
+      WHERE full_text IS NOT NULL AND NOT contains(lower(full_text), 'rt @') AND lang = 'in'
+        AND contains(lower({clean_sql('full_text')}), keyword) GROUP BY ALL),
+g AS (SELECT local_date, keyword, n FROM (SELECT DISTINCT local_date FROM td WHERE local_date IS NOT NULL), kw, n WHERE n < 8)
+SELECT g.local_date, g.keyword, g.n AS days_after, coalesce(m.total, 0) AS total, coalesce(f.total, 0) AS final,
+       m2.total / f.total AS complete
+FROM g LEFT JOIN m ON (m.local_date, m.keyword, m.n) = (g.local_date, g.keyword, g.n)
+LEFT JOIN m f ON (f.local_date, f.keyword, f.n) = (g.local_date, g.keyword, 8),
+LATERAL (SELECT coalesce(m.total, 0) AS total) m2
+"""
+
+
+def erase_account(spark: SparkSession, tables_dir: str, screen_name: str = "pantaupasar_zx") -> DataFrame:
+    """All posts of one account removed from a lake and a history loaded with the given tables."""
+    root = scratch_path(spark, "erasure")
+    stored, history = f"pantau_lake.erasure_{root.rsplit('-', 1)[-1]}", _run_table(spark, "history")
+    raw = _raw(spark, tables_dir)
+    lake.land_posts(raw, f"{root}/posts")
+    warehouse.ensure_database(spark, "pantau_lake")
+    lake.register_lake(spark, stored, f"{root}/posts", raw.schema)
+    jobs.load_history(tables.warehouse_posts(spark, tables_dir), history)
+    return jobs.erase_account(spark, stored, history, screen_name, f"{root}/search")
+
+
+ERASE_ACCOUNT_SQL = f"""
+WITH {_TIMED},
+r AS (SELECT 'lake' AS store, id, local_date, lower("user".screen_name) AS name, "user".id AS account FROM td
+      UNION ALL
+      SELECT 'history', id, CAST(created_at + INTERVAL 7 HOUR AS DATE), lower(user_name), NULL FROM warehouse_posts),
+gone AS (SELECT id FROM r WHERE name = 'pantaupasar_zx'
+         OR account IN (SELECT account FROM r WHERE name = 'pantaupasar_zx' AND account IS NOT NULL))
+SELECT store, local_date, count(*) FILTER (WHERE id IN (SELECT id FROM gone)) AS removed,
+       count(*) FILTER (WHERE id NOT IN (SELECT id FROM gone)) AS kept
+FROM r GROUP BY 1, 2 HAVING removed > 0
+"""
+
+
 REPLY_THREAD_SIZES_SQL = """
 WITH RECURSIVE posts AS (SELECT id, arg_max_null(in_reply_to_status_id, seq) AS reply FROM raw_posts GROUP BY id),
 linked AS (SELECT p.id, CASE WHEN q.id IS NOT NULL THEN p.reply END AS parent

@@ -16,9 +16,10 @@ from .. import schemas
 from ..functions import times
 from ..operators import marts
 from ..session import scratch_path, use_utc
-from ..sources import feed, warehouse
+from ..sources import feed, tables, warehouse
 from ..streaming import jobs
 from . import feed_reports, lake_reports
+from . import jobs as batch
 
 
 def _dataset_glob(tables_dir: str, name: str) -> str:
@@ -122,6 +123,15 @@ def stream_lake_to_curated_daily(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.table(table)
 
 
+def topic_to_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain from topic messages over a JSON lake and the history to all five marts."""
+    root = scratch_path(spark, "topic-to-marts")
+    table = f"pantau_warehouse.chain_{root.rsplit('-', 1)[-1]}"
+    warehouse.create_curated_table(spark, table, f"{root}/history")
+    batch.load_history(marts.collapse_repeats(tables.warehouse_posts(spark, tables_dir)), table)
+    return batch.topic_to_marts(spark, _topic(spark, tables_dir), table, root)
+
+
 # Plain-SQL statements of the streams' final results over a view named ``feed_messages``
 # (and ``raw_posts`` for the incremental lake curation).
 _POST_FIELDS = f"""{feed_reports.DECODED_MESSAGES_CTE},
@@ -198,3 +208,25 @@ FROM h GROUP BY window_start
 """
 
 STREAM_LAKE_TO_CURATED_DAILY_SQL = lake_reports.CURATE_ALL_DAYS_SQL
+
+TOPIC_TO_MARTS_SQL = f"""
+WITH {_POST_FIELDS},
+dated AS (SELECT *, CAST(post_time + INTERVAL 7 HOUR AS DATE) AS local_date FROM t WHERE id IS NOT NULL),
+u AS (SELECT * FROM dated QUALIFY row_number() OVER (PARTITION BY id, local_date ORDER BY msg_offset DESC) = 1),
+c AS (SELECT id, post_time AS created_at, screen_name AS user_name, {lake_reports.clean_sql('full_text')} AS tweet, local_date
+      FROM u WHERE full_text IS NOT NULL AND NOT contains(lower(full_text), 'rt @') AND lang = 'in'),
+s AS (SELECT * FROM c QUALIFY row_number() OVER (
+          PARTITION BY id ORDER BY created_at DESC NULLS LAST, local_date DESC NULLS LAST, tweet) = 1),
+merged AS (SELECT id, created_at, user_name, tweet FROM s UNION ALL
+      SELECT id, created_at, user_name, tweet FROM (SELECT DISTINCT * FROM warehouse_posts) WHERE id NOT IN (SELECT id FROM s)),
+k AS (SELECT keyword, CAST(created_at + INTERVAL 7 HOUR AS DATE) AS date,
+             CAST(extract(hour FROM created_at + INTERVAL 7 HOUR) AS BIGINT) AS hour
+      FROM merged JOIN kw ON contains(lower(merged.tweet), kw.keyword)),
+days AS (SELECT * FROM k WHERE date IS NOT NULL AND date <> DATE '2023-09-01'),
+a AS (SELECT user_name, count(*) AS total FROM merged GROUP BY 1 HAVING count(*) > 1 ORDER BY total DESC, user_name NULLS LAST LIMIT 10)
+SELECT 'total_tweet' AS mart, NULL::DATE AS date, NULL::BIGINT AS hour, NULL AS keyword, NULL AS user_name, count(*) AS total, NULL::BIGINT AS rank FROM merged
+UNION ALL SELECT 'total_tweet_per_keyword', NULL, NULL, kw.keyword, NULL, (SELECT count(*) FROM k WHERE k.keyword = kw.keyword), NULL FROM kw
+UNION ALL SELECT 'total_tweet_daily_per_keyword', date, NULL, keyword, NULL, count(*), NULL FROM days GROUP BY date, keyword
+UNION ALL SELECT 'total_tweet_hourly_per_keyword', NULL, hour, keyword, NULL, count(*), NULL FROM days GROUP BY hour, keyword
+UNION ALL SELECT 'most_active_user', NULL, NULL, NULL, user_name, total, rank() OVER (ORDER BY total DESC) FROM a
+"""

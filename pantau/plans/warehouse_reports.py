@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import times
-from ..operators import marts, terms, trends
-from ..session import scratch_path, use_utc
+from ..operators import fulltext, marts, models, terms, trends
+from ..session import scratch_path, stage, use_utc
 from ..sources import tables
 from ..sources.warehouse import replace_mart, replace_table_rows
 
@@ -448,3 +448,63 @@ SELECT id_a, id_b, inter / (na.size + nb.size - inter) AS similarity
 FROM p JOIN n na ON na.id = p.id_a JOIN n nb ON nb.id = p.id_b
 WHERE inter / (na.size + nb.size - inter) >= 0.8
 """
+
+
+def keyword_counts_in_zone(spark: SparkSession, tables_dir: str, zone: str = "Europe/Amsterdam") -> DataFrame:
+    """Daily keyword mentions by the calendar of a named time zone, with the length of each day."""
+    d = marts.collapse_repeats(_posts(spark, tables_dir), "created_at", marts.with_hits())
+    return trends.keyword_counts_in_zone(d, zone)
+
+
+KEYWORD_COUNTS_IN_ZONE_SQL = f"""
+WITH {_DISTINCT}, {_KEYWORDS},
+d AS (SELECT CAST(created_at AT TIME ZONE 'Europe/Amsterdam' AS DATE) AS date, keyword, count(*) AS total
+      FROM w JOIN kw ON contains(lower(w.tweet), kw.keyword) WHERE created_at IS NOT NULL GROUP BY 1, 2),
+h AS (SELECT *, (epoch(CAST(date + 1 AS TIMESTAMP) AT TIME ZONE 'Europe/Amsterdam')
+                 - epoch(CAST(date AS TIMESTAMP) AT TIME ZONE 'Europe/Amsterdam')) / 3600 AS day_hours FROM d)
+SELECT date, keyword, total, day_hours, total / day_hours AS per_hour FROM h
+"""
+
+# What people looking for investment advice typed.
+SEARCH_TEXTS = ("saham dividen", "reksadana pemula aman", "sukuk ritel kupon")
+
+
+def search_curated_posts(
+    spark: SparkSession, tables_dir: str, queries=SEARCH_TEXTS, index: str | None = None
+) -> DataFrame:
+    """The ten best posts of the history for each search text; ``index`` names an index built before."""
+    if index is None:
+        index = scratch_path(spark, "fulltext")
+        fulltext.build_index(_posts(spark, tables_dir), index)
+    return fulltext.search(spark, index, queries)
+
+
+SEARCH_CURATED_POSTS_SQL = f"""
+WITH {_DISTINCT},
+docs AS (SELECT id, list_filter(regexp_split_to_array(lower(tweet), '[^a-z0-9]+'), lambda t: t <> '') AS terms FROM w),
+d AS (SELECT id, terms, len(terms) AS l FROM docs WHERE len(terms) > 0),
+q AS (SELECT DISTINCT query, unnest(string_split(query, ' ')) AS term
+      FROM (VALUES {', '.join(f"('{q}')" for q in SEARCH_TEXTS)}) v(query)),
+p AS (SELECT id, l, term, count(*) AS f FROM (SELECT id, l, unnest(terms) AS term FROM d) GROUP BY ALL),
+n AS (SELECT term, count(*) AS n FROM p GROUP BY term),
+a AS (SELECT count(*) AS total, avg(l) AS mean FROM d),
+s AS (SELECT query, id, round(sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / mean)), 6) AS score
+      FROM q JOIN p USING (term) JOIN n USING (term), a GROUP BY query, id),
+r AS (SELECT query, CAST(row_number() OVER (PARTITION BY query ORDER BY score DESC, id) AS INTEGER) AS rank, id, score,
+             count(*) OVER (PARTITION BY query) AS hits FROM s)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+
+def keyword_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Jakarta day and keyword, the shares of positive and negative posts.
+
+    The tone of a post comes from a model of the labelled sample; its accuracy on
+    labels kept out of training goes to the ``tone_model_accuracy`` table.
+    """
+    posts = _posts(spark, tables_dir)
+    labelled = stage(models.labelled_tones(posts, tables.post_tones(spark, tables_dir)), "tones")
+    replace_mart(models.tone_accuracy(labelled), f"{MART_DATABASE}.tone_model_accuracy")
+    mentioning = posts.withColumn("hits", marts.hits_of(posts)).where("size(hits) > 0 AND created_at IS NOT NULL")
+    judged = models.with_tone(models.fit_tone_model(labelled), mentioning)
+    return trends.tone_shares(marts.collapse_repeats(judged, "created_at", "hits", "tone"))

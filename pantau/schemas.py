@@ -79,4 +79,7 @@ CURATED = T.StructType(
     ]
 )
 
+# Tone labels that people gave to a sample of the curated posts.
+POST_TONE = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("tone", T.StringType())])
+
 CURATED_COLUMNS = [f.name for f in CURATED.fields]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config, schemas
+from ..functions import payload
 from ..operators.curate import with_post_time
 
 
@@ -33,14 +34,25 @@ def land_posts(raw: DataFrame, path: str, mode: str = "append") -> None:
     df.hint("rebalance", "local_date").write.mode(mode).partitionBy("local_date").parquet(path)
 
 
-def scan_lake(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read the lake; with ``schema`` no inference pass is made."""
+def scan_lake(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
+    """Read the lake; with ``schema`` no inference pass is made.
+
+    A JSON lake holds one post per line with its landing order ``seq``. It is read
+    with the declared post schema, and a post without an integer ``id`` takes that of ``id_str``.
+    """
+    if fmt == "json":
+        return with_post_id(spark.read.schema(schema or schemas.RAW_POST).json(path).drop("local_date"))
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
+def with_post_id(posts: DataFrame) -> DataFrame:
+    """Posts with the ``id`` of ``id_str`` where they have no integer ``id``."""
+    return posts.withColumn("id", F.coalesce("id", payload.digits_to_long("id_str")))
+
+
 def previous_local_day(as_of: _dt.datetime, offset_hours: int = config.OFFSET_HOURS) -> _dt.date:
     """The local date before the local date of an instant."""
     if as_of.tzinfo is None:
@@ -106,21 +118,10 @@ def compact_day(spark: SparkSession, table: str, day: _dt.date | None, root: str
     return spark.table(table).where(cond)
 
 
-def scan_raw_posts(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """Read landed posts from ``path`` in ``fmt`` (``parquet`` or ``json``); with
-    ``schema`` no inference pass is made and only the needed fields are read."""
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
 def posts_from_envelope(lake_rows: DataFrame) -> DataFrame:
     """Posts from the ingested lake's envelope (``msg_offset, topic_partition, id,
     payload, local_date``): the payload parsed into post columns, ``seq`` taken from
     the message offset so the last written copy wins."""
-    from ..functions import payload
-
     parsed = lake_rows.withColumn("_p", payload.parse_post("payload"))
     cols = [F.col(f"_p.{f.name}").alias(f.name) for f in schemas.POST.fields]
     extra = ["local_date"] if "local_date" in lake_rows.columns else []

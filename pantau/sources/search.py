@@ -42,3 +42,9 @@ def export_search_documents(docs: DataFrame, index: str, sink: str = "bulk", pat
     action = F.concat(F.lit('{"index":{"_index":"' + index + '","_id":'), F.col("doc_id").cast("string"), F.lit("}}"))
     lines = docs.select(F.concat_ws("\n", action, F.col("doc")).alias("value"))
     lines.write.mode("append").text(f"{path.rstrip('/')}/{index}")
+
+
+def delete_search_documents(ids: DataFrame, index: str, path: str) -> None:
+    """Write a bulk ``delete`` request below ``path/index`` for each ``id``; deleting twice does no harm."""
+    action = F.concat(F.lit('{"delete":{"_index":"' + index + '","_id":'), F.col("id").cast("string"), F.lit("}}"))
+    ids.select(action.alias("value")).write.mode("append").text(f"{path.rstrip('/')}/{index}")

@@ -27,3 +27,8 @@ def warehouse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured messages of the post topic."""
     return read_table(spark, tables_dir, "feed_messages", schemas.FEED_MESSAGE)
+
+
+def post_tones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tone labels of a sample of the curated history."""
+    return read_table(spark, tables_dir, "post_tones", schemas.POST_TONE)

@@ -10,9 +10,11 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
-from ..session import work_dir
+from ..session import stage, work_dir
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -92,28 +94,69 @@ def load_curated_day(df: DataFrame, table: str, day: _dt.date, mode: str = "over
 
 def load_curated_days(df: DataFrame, table: str) -> None:
     """Replace every local-date partition present in ``df`` (null dates included)."""
+    create_curated_table(df.sparkSession, table)
+    load_days(df, table)
+
+
+def load_days(df: DataFrame, table: str) -> None:
+    """Replace the partitions of ``table`` whose local dates occur in ``df``.
+
+    ``df`` may read the table itself: new files are moved in only when all are written.
+    """
     spark = df.sparkSession
-    create_curated_table(spark, table)
     db, name = _split(table)
-    view = f"_curated_days_{uuid.uuid4().hex[:8]}"
+    view = f"_days_{uuid.uuid4().hex[:8]}"
+    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != "local_date")
     # Rebalanced by date: few files per day; adaptive execution splits an oversized day.
-    df.select(*schemas.CURATED_COLUMNS, "local_date").hint("rebalance", "local_date").createOrReplaceTempView(view)
+    df.hint("rebalance", "local_date").createOrReplaceTempView(view)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        spark.sql(
-            f"INSERT OVERWRITE `{db}`.`{name}` PARTITION (local_date) "
-            f"SELECT {', '.join(schemas.CURATED_COLUMNS)}, local_date FROM {view}"
-        )
+        spark.sql(f"INSERT OVERWRITE `{db}`.`{name}` PARTITION (local_date) SELECT {cols}, local_date FROM {view}")
     finally:
         spark.conf.set(key, before)
         spark.catalog.dropTempView(view)
 
 
-def scan_warehouse(spark: SparkSession, table: str) -> DataFrame:
-    """All curated history of a table."""
-    return spark.table(table)
+def replace_posts(spark: SparkSession, table: str, ids: DataFrame, new: DataFrame | None = None) -> DataFrame:
+    """Remove the posts named in ``ids`` (one ``id`` column, distinct) from a table
+    partitioned by ``local_date`` and add the rows of ``new``.
+
+    Only days that lose or gain rows are rewritten. Returns ``local_date``,
+    ``removed`` and ``kept`` (numbers of rows) for each day that lost some.
+    """
+    stored = spark.table(table)
+    marked = stored.select("id", "local_date").join(ids.select("id", F.lit(True).alias("_gone")), "id", "left")
+    lost = stage(
+        marked.groupBy("local_date")
+        .agg(F.count("_gone").alias("removed"), F.count_if(F.col("_gone").isNull()).alias("kept"))
+        .where("removed > 0"),
+        "removed",
+    )
+    # One value for each day of the calendar, whatever the size of the table.
+    emptied = {r["local_date"] for r in lost.where("kept = 0").collect()}
+    touched = {r["local_date"] for r in lost.collect()}
+    gaining = {r["local_date"] for r in new.select("local_date").distinct().collect()} if new is not None else set()
+    if not touched | gaining:
+        return lost
+    known = [d for d in touched | gaining if d is not None]
+    in_days = F.coalesce(F.col("local_date").isin(known), F.lit(None in touched | gaining))
+    rows = stored.where(in_days).join(ids, "id", "left_anti").select(*stored.columns)
+    load_days(rows if new is None else rows.unionByName(new.select(*stored.columns)), table)
+    for day in emptied - gaining:
+        _empty_day(spark, table, day)
+    spark.catalog.refreshTable(table)
+    return lost
+
+
+def _empty_day(spark: SparkSession, table: str, day: _dt.date | None) -> None:
+    view = f"_nothing_{uuid.uuid4().hex[:8]}"
+    schema = T.StructType([f for f in spark.table(table).schema.fields if f.name != "local_date"])
+    spark.createDataFrame([], schema).createOrReplaceTempView(view)
+    value = "NULL" if day is None else f"DATE '{day.isoformat()}'"
+    spark.sql(f"INSERT OVERWRITE {table} PARTITION (local_date = {value}) SELECT * FROM {view}")
+    spark.catalog.dropTempView(view)
 
 
 def merge_by_key(target: DataFrame, source: DataFrame, key: str, cols=None) -> DataFrame:
@@ -148,8 +191,3 @@ def replace_table_rows(spark: SparkSession, df: DataFrame, table: str) -> DataFr
     at it, so the old files are never overwritten while being read.
     """
     return replace_mart(df, table)
-
-
-def load_warehouse(df: DataFrame, table: str, day: _dt.date, mode: str = "overwrite") -> None:
-    """Create the curated table if absent, then load one local day (see ``load_curated_day``)."""
-    load_curated_day(df, table, day, mode)

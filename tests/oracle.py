@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("raw_posts", "warehouse_posts", "feed_messages")
+TABLES = ("raw_posts", "warehouse_posts", "feed_messages", "post_tones")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
