@@ -46,11 +46,6 @@ def strip_edge_chars(c, edge_chars: str = config.EDGE_CHARS) -> Column:
     return F.btrim(_col(c), F.lit(edge_chars))
 
 
-def strip_emoticons(c) -> Column:
-    """Delete the emoticon block U+1F600-U+1F64F."""
-    return F.regexp_replace(_col(c), r"[\x{1F600}-\x{1F64F}]", "")
-
-
 def strip_non_ascii(c) -> Column:
     """Delete every non-ASCII character, without transliterating."""
     return F.regexp_replace(_col(c), r"[^\x00-\x7F]", "")

@@ -37,17 +37,6 @@ def track_keywords(df: DataFrame, terms=config.KEYWORDS, text_col: str = "full_t
     ).where(F.size("terms") > 0)
 
 
-def project_post_fields(df: DataFrame) -> DataFrame:
-    """Pick the kept fields of a raw post, flattening the author and renaming three."""
-    return df.select(
-        F.col("id"),
-        F.col("created_at"),
-        F.col("user.screen_name").alias("user_name"),
-        F.col("full_text").alias("tweet"),
-        F.col("lang").alias("language"),
-    )
-
-
 def is_retweet_or_empty(text_col) -> F.Column:
     """True when a text is null or contains ``rt @`` in any case, anywhere."""
     c = F.col(text_col) if isinstance(text_col, str) else text_col
@@ -76,12 +65,6 @@ def dedup_last_write(
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def keep_first_copy(df: DataFrame, key: str = "id", order=("arrival_ts", "msg_offset")) -> DataFrame:
-    """Keep the earliest copy per key by ``order`` (ascending, first column first)."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def drop_consecutive_repeats(
     df: DataFrame,
     partition_col: str = "topic_partition",
@@ -170,13 +153,3 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             text_col.alias("payload"),
         )
     )
-
-
-def decode_posts(messages: DataFrame) -> DataFrame:
-    """Parse topic messages into post fields, keeping the payload text beside them."""
-    return decode_messages(messages)
-
-
-def dedup_posts(df: DataFrame, order_col: str = "seq") -> DataFrame:
-    """Keep one copy per (local date, id): the last written by ``order_col``."""
-    return dedup_last_write(df, ("id", "local_date"), order_col)

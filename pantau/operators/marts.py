@@ -188,8 +188,3 @@ def keyword_mentions(df: DataFrame, keywords=config.KEYWORDS, offset_hours: int
         times.offset_date("created_at", offset_hours).alias("local_date"),
         times.offset_hour("created_at", offset_hours).alias("local_hour"),
     )
-
-
-def tag_keywords(df: DataFrame, keywords=config.KEYWORDS, text_col: str = "tweet") -> DataFrame:
-    """One row per row and each keyword its lower-cased text contains (a ``keyword`` column)."""
-    return explode_keywords(df, keywords, text_col)
