@@ -173,11 +173,12 @@ def disguised(text: str) -> Iterator[tuple[str, int, int]]:
 def find(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Plain identifiers, and those added by undoing disguises: ``kind, start, end`` in code points.
 
-    An added span never overlaps a plain one of its kind. Null and empty texts have none.
+    A plain pattern may see only a piece of a disguised identifier, so an added span is left
+    out only where a plain one of its kind covers it whole. Null and empty texts have none.
     """
     text = text or ""
     plain = [(kind, *span) for kind, search in KINDS.items() for span in search(text)]
-    added = [x for x in disguised(text) if not any(x[0] == p[0] and x[1] < p[2] and p[1] < x[2] for p in plain)]
+    added = [x for x in disguised(text) if not any(x[0] == p[0] and p[1] <= x[1] and x[2] <= p[2] for p in plain)]
     return plain, added
 
 

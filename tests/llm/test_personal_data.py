@@ -52,6 +52,22 @@ def test_disguised_identifiers_map_to_their_source(text, kind, source):
     assert (kind, source) in [(k, text[a:b]) for k, a, b in added]
 
 
+@pytest.mark.parametrize("source, piece", [
+    ("j\N{CYRILLIC SMALL LETTER O}hn@example.com", "hn@example.com"),
+    ("jo\N{ZERO WIDTH SPACE}hn@example.com", "hn@example.com"),
+    ("john@mail.ex\N{CYRILLIC SMALL LETTER A}mple.com", "john@mail.ex"),
+])
+def test_a_plain_piece_does_not_hide_the_whole_identifier(source, piece):
+    text = f"ask {source} today"
+    plain, added = pd_.find(text)
+    assert [text[a:b] for _, a, b in plain] == [piece]
+    assert [(k, text[a:b]) for k, a, b in added] == [("email", source)]
+
+
+def test_an_identifier_seen_whole_is_not_added_again():
+    assert pd_.find("ask john@example.com today, n\N{CYRILLIC SMALL LETTER O}t me")[1] == []
+
+
 def test_ordinary_prose_and_odd_texts_have_no_identifiers():
     for text in (None, "", "Meet me at home. One two three.", "look at example.com", "a" * 200_000, "1" * 200_000, " " * 200_000, "+" * 100_000):
         assert pd_.find(text) == ([], [])
