@@ -1,23 +1,26 @@
 """A class-based bigram language model, and texts scored with it.
 
 Exchange clustering puts the most frequent words into classes, moving one word at
-a time to the class that makes the training text likeliest. Every other word
-belongs to a class by its ending, which needs no statistics of its own. A token
-then costs a transition from the class before it and an emission from its class.
+a time to the class that makes the training text likeliest. Every other word of the
+training text then moves, by the same likelihood, to the class that suits its
+neighbours best. Only words that training never saw belong to a class by their ending. A token
+costs a transition from the class before it and an emission from its class.
 
-What is learned is bounded except for the word counts, which grow with the text.
-The most frequent words travel to every task; counts of the rest are joined.
+The classes and counts of words grow with the text and stay in a table. The most
+frequent words travel to every task; the rest are joined.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +28,10 @@ from ..session import stage
 from ..sources.tables import read_table
 from .samples import in_fold
 
-CLUSTERED = 1000  # words that exchange clustering assigns
+CLUSTERED = 1000  # words that exchange clustering moves one at a time, before all others
 CLASSES = 64
-ENDINGS = 64  # classes of all other words, by a hash of their last two bytes
-LEXICON = 100_000  # words whose counts are copied to every task, at most
+ENDINGS = 64  # classes that other words start from, by a hash of their last two bytes; unseen words stay there
+LEXICON = 100_000  # words whose classes and counts are copied to every task, at most
 CHUNK = 4_000_000  # characters that a task splits into words at a time
 
 
@@ -136,124 +139,251 @@ def exchange(bigrams: np.ndarray, movable: int, classes: int = CLASSES, sweeps:
     return own
 
 
+def count_neighbours(texts: DataFrame, units: Units, unit_class: np.ndarray) -> DataFrame:
+    """``word, pairs`` of every word that is not clustered yet: how often each class stands beside it.
+
+    With k classes, a pair is ``side + 2 * k * times``; ``side`` is the class before the
+    word, or k more than the class after it. A side may come up in several pairs.
+    """
+    k = int(unit_class.max()) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers: defaultdict[bytes, int] = defaultdict()
+            numbers.default_factory = numbers.__len__
+            for ids, _, _ in _numbered(batch.column("text").to_pandas(), numbers.__getitem__):
+                own = np.fromiter(map(units.__getitem__, numbers), np.int64, len(numbers))
+                classes = unit_class[own][ids]
+                at = np.flatnonzero(((own >= CLUSTERED) & (own != END))[ids])
+                before = np.where(at > 0, classes[at - 1], unit_class[END])
+                sides, times = np.unique(np.concatenate([ids[at] * 2 * k + before, ids[at] * 2 * k + k + classes[at + 1]]), return_counts=True)
+                found, begins = np.unique(sides // (2 * k), return_index=True)
+                names = list(numbers)
+                pairs = pa.ListArray.from_arrays(pa.array(np.append(begins, len(sides)), pa.int32()), pa.array(sides % (2 * k) + 2 * k * times))
+                yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in found], pa.binary()), pairs], ["word", "pairs"])
+                numbers.clear()
+
+    beside = texts.select("text").mapInArrow(count, "word binary, pairs array<long>")
+    return beside.groupBy("word").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
+
+
+def likeliest(beside: np.ndarray, old: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class in which each word, now in class ``old``, makes the text likeliest.
+
+    ``beside`` has a row for each word: how often each class comes before it, then after
+    it. All words move at once, so a class counts by its rates without the newcomers;
+    what a word would add itself would draw all seldom words to the smallest class. The
+    last class of ``table`` is the end mark's, which takes no words.
+    """
+    weight = 5.0
+    common = np.tile(table.sum(0) / max(table.sum(), 1), 2)[:, None]
+    sides, size = np.concatenate([table[:, :-1], table[:-1].T]), table.sum(1)[:-1]
+    rate = lambda seen, common, size: np.log((seen + weight * common + 1e-9) / (size + weight))
+    value = beside @ rate(sides, common, size)
+    value[:, size == 0] = -np.inf
+    # The old class counts the word already, so it is rated without it.
+    word, side = beside.nonzero()
+    times, home = beside[word, side], old[word]
+    left = size[home] - beside[:, len(table):].sum(1)[word]
+    stay = times * rate(sides[side, home] - times, common[side, 0], left)
+    value[np.arange(len(old)), old] = np.bincount(word, stay, len(old))
+    return value.argmax(1)
+
+
+def assign(neighbours: DataFrame, unit_class: np.ndarray, table: np.ndarray) -> DataFrame:
+    """``word, n, class`` of every word of ``neighbours``, in the class that suits them best."""
+    k = len(table)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = Units()
+        for batch in batches:
+            words, pairs = batch.column("word"), batch.column("pairs")
+            old = unit_class[np.array([none[w] for w in words.to_pylist()], dtype="int64")]
+            found = pairs.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(words)), pc.list_value_length(pairs).to_numpy())
+            beside = np.bincount(owner * 2 * k + found % (2 * k), found // (2 * k), len(words) * 2 * k).reshape(-1, 2 * k)
+            n, new = beside[:, k:].sum(1).astype("int64"), likeliest(beside, old, table)
+            yield pa.RecordBatch.from_arrays([words, pa.array(n), pa.array(new, pa.int32())], ["word", "n", "class"])
+
+    return neighbours.mapInArrow(choose, "word binary, n long, class int")
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """Every word's class and count: ``words`` holds all, ``frequent`` those that are copied to every task."""
+
+    words: DataFrame  # word, n, class, weight: the share of its class that the word has
+    frequent: dict[bytes, tuple[int, int, int]]  # word: class, count and weight
+    unit_class: np.ndarray
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model: ``counts`` holds all words, the other parts are bounded."""
+    """A trained model: ``words`` holds all words, the other parts are bounded."""
 
-    counts: DataFrame
+    words: Lexicon
     texts: int
     tokens: int
     types: int
     lexicon: dict[bytes, tuple[int, int]]  # word: unit and count
-    unit_class: np.ndarray
+    unit_class: np.ndarray  # of clustered words, endings and the end mark, then of a unit for each class
     transitions: np.ndarray  # log10 probabilities between classes
     emissions: np.ndarray  # log10 of the total that an emission from each class is divided by
 
 
 def train(texts: DataFrame) -> ClassModel:
     """A model of all ``text`` rows; null texts count as empty. Without rows every word is unknown."""
-    counts = stage(count_words(texts), "word-counts")
-    n_texts = texts.count()
-    total = counts.agg(F.sum("n"), F.count(F.lit(1))).collect()[0]
+    top = count_words(texts).orderBy(F.desc("n"), "word").limit(CLUSTERED).collect()
+    units = Units((bytes(r.word), i) for i, r in enumerate(top))
+    units[b"\n"] = END
+    bigrams = count_bigrams(texts, units)
+    unit_class = exchange(bigrams, CLUSTERED)
+    member = np.eye(unit_class.max() + 1)[unit_class]
+    rest = assign(count_neighbours(texts, units, unit_class), unit_class, member.T @ bigrams @ member)
+    clustered = texts.sparkSession.createDataFrame(
+        [(bytes(r.word), r.n, int(unit_class[i]), r.n) for i, r in enumerate(top)], "word binary, n long, class int, weight long")
+    # Clustered words are always seen, so only other words get one added.
+    words = stage(rest.withColumn("weight", F.col("n") + 1).unionByName(clustered), "word-classes")
     # The lowest count at which the words at or above it still fit the lexicon.
-    steps = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(LEXICON).collect()
+    steps = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(LEXICON).collect()
     held, least = 0, None
     for step in steps:
         held += step.words
         if held > LEXICON:
             break
         least = step.n
-    top = counts.where(F.col("n") >= least).collect() if least is not None else []
-    top = sorted(((r.n, bytes(r.word)) for r in top), key=lambda x: (-x[0], x[1]))
-    units = Units((word, i) for i, (_, word) in enumerate(top[:CLUSTERED]))
-    units[b"\n"] = END
-    bigrams = count_bigrams(texts, units)
-    unit_class = exchange(bigrams, CLUSTERED)
-    member = np.eye(unit_class.max() + 1)[unit_class]
-    table = member.T @ bigrams @ member
-    ending = (F.crc32(F.substring("word", -2, 2)) % ENDINGS).cast("int").alias("ending")
-    size = np.zeros(len(table))
-    for r in counts.groupBy(ending).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
-        size[unit_class[CLUSTERED + r.ending]] += r.n + r.words
-    for i, (n, word) in enumerate(top[:CLUSTERED]):
-        size[unit_class[CLUSTERED + zlib.crc32(word[-2:]) % ENDINGS]] -= n + 1
-        size[unit_class[i]] += n
+    frequent = words.where(F.col("n") >= least).collect() if least is not None else []
+    lexicon = Lexicon(
+        words.where(F.col("n") < least) if least is not None else words,
+        {bytes(r.word): (r["class"], r.n, r.weight) for r in frequent}, unit_class)
+    table = count_transitions(texts, lexicon)
+    size, n_tokens, n_types = np.zeros(len(table)), 0, 0
+    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("words")).collect():
+        size[r["class"]] = r.weight
+        n_tokens += r.n
+        n_types += r.words
     size[unit_class[CLUSTERED:END]] += 1  # room for unknown words
     size[unit_class[END]] = 1
+    n_texts = int(table[unit_class[END]].sum())
     # Transitions lean on how common the next class is; a class without words gets nothing.
     share = np.where(size > 0, table.sum(0) + 1, 0)
     share /= share.sum()
     weight = 5.0
     with np.errstate(divide="ignore"):
         transitions = np.log10((table + weight * share) / (table.sum(1, keepdims=True) + weight))
+    unit_of = lambda word, own: units[word] if word in units else END + 1 + own
     return ClassModel(
-        counts, n_texts, int(total[0] or 0) + n_texts, total[1] + (n_texts > 0), {word: (units[word], n) for n, word in top},
-        unit_class, transitions, np.log10(np.maximum(size, 1)),
+        lexicon, n_texts, n_tokens + n_texts, n_types + (n_texts > 0),
+        {word: (unit_of(word, own), n) for word, (own, n, _) in lexicon.frequent.items()},
+        np.concatenate([unit_class, np.arange(len(table))]), transitions, np.log10(np.maximum(size, 1)),
     )
 
 
-SCORED = "_row long, word binary, times int, n_tokens long, n_known long, base_score double, score double"
+CLASSED = "_row long, word binary, at long, classes binary, n_tokens long, n_known long, base double, given double"
 
 
-def score(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """``doc_id`` of every row with its text's log10 probabilities.
+def classify(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each ``_row`` with the classes of its ``text``, one byte a token, and what its words add up to.
 
-    ``score`` is the model's, ``base_score`` that of single words with one added to
-    each count, ``n_tokens`` counts words and the end of the text, ``n_known`` those
-    seen in training. A null text counts as empty: it has only its end.
+    ``placed`` corrects ``classes`` for words outside the frequent ones: 256 times the
+    place of the token, plus its class. ``base`` and ``given`` sum the log10 of the
+    counts plus one and of the weights.
     """
-    lexicon, unit_class = model.lexicon, model.unit_class
-    transitions, emissions = model.transitions, model.emissions
-    base_size = np.log10(model.tokens + model.types + 1)
-    places = {word: i for i, word in enumerate(lexicon)}
-    known = np.array([n for _, n in lexicon.values()] + [model.texts], dtype="float64")
-    unit_of = np.array([u for u, _ in lexicon.values()] + [END])
-    clustered = unit_of < CLUSTERED
-    # Clustered words and the end mark are always seen, so only other words get one added.
-    emitted = np.where(clustered, np.log10(np.maximum(known, 1)), np.log10(known + 1))
-    emitted[-1] = 0.0
-    places[b"\n"] = len(lexicon)
-    parts = [places, known, unit_of, emitted]
+    unit_class, frequent = lexicon.unit_class, lexicon.frequent
+    places = {word: i for i, word in enumerate([*frequent, b"\n"])}
+    own = np.array([*frequent.values(), (unit_class[END], 0, 1)], dtype="int64")
+    parts = [places, own[:, 0], own[:, 1] > 0, np.log10(own[:, 1] + 1), np.log10(own[:, 2])]
 
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, known, unit_of, emitted = parts
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places, own, known, base, given = parts
         for batch in batches:
             first = 0
             for ids, tokens, begins in _numbered(batch["text"], lambda w: places.get(w, -1)):
                 rare = np.flatnonzero(ids < 0)
-                units = unit_of[ids]
-                units[rare] = [CLUSTERED + zlib.crc32(tokens[i][-2:]) % ENDINGS for i in rare]
-                classes = unit_class[units]
-                before = np.concatenate([[unit_class[END]], classes[:-1]])
-                counted = known[ids]
-                counted[rare] = 0
-                given = emitted[ids]
-                given[rare] = 0
-                per_text = lambda x: np.add.reduceat(x, begins)
+                ids[rare] = len(own) - 1  # adds nothing
+                classes = own[ids].astype("uint8")
+                names = [tokens[i] for i in rare]
+                classes[rare] = unit_class[[CLUSTERED + zlib.crc32(w[-2:]) % ENDINGS for w in names]] if names else 0
+                ends = np.append(begins[1:], len(ids))
                 rows = batch["_row"].to_numpy()[first : first + len(begins)]
                 first += len(begins)
                 # A key of its own for each text, which no word can equal, carries the sums.
                 yield pd.DataFrame({
-                    "_row": rows, "word": [b"\xff%d" % r for r in rows], "times": 0,
-                    "n_tokens": np.diff(np.append(begins, len(ids))), "n_known": per_text((counted > 0).astype("int64")),
-                    "base_score": per_text(np.log10(counted + 1) - base_size),
-                    "score": per_text(transitions[before, classes] + given - emissions[classes]),
+                    "_row": rows, "word": [b"\xff%d" % r for r in rows], "at": -1,
+                    "classes": [classes[a:b].tobytes() for a, b in zip(begins, ends)], "n_tokens": ends - begins,
+                    "n_known": np.add.reduceat(known[ids].astype("int64"), begins),
+                    "base": np.add.reduceat(base[ids], begins), "given": np.add.reduceat(given[ids], begins),
                 })
-                owner = np.searchsorted(begins, rare, "right") - 1
-                times = Counter((rows[o], tokens[i]) for o, i in zip(owner, rare))
-                if times:
-                    row, word = zip(*times)
-                    yield pd.DataFrame({"_row": row, "word": word, "times": list(times.values()), "n_tokens": 0, "n_known": 0, "base_score": 0.0, "score": 0.0})
+                if names:
+                    owner = np.searchsorted(begins, rare, "right") - 1
+                    yield pd.DataFrame({
+                        "_row": rows[owner], "word": names, "at": rare - begins[owner], "classes": None,
+                        "n_tokens": 0, "n_known": 0, "base": 0.0, "given": 0.0})
+
+    rare = lexicon.words.select("word", "n", "class", "weight")
+    return texts.select("_row", "text").mapInPandas(look_up, CLASSED).join(rare, "word", "left").groupBy("_row").agg(
+        F.max("classes").alias("classes"), F.collect_list(F.col("at") * 256 + F.col("class")).alias("placed"),
+        F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"),
+        F.sum(F.col("base") + F.coalesce(F.log10(F.col("n") + 1), F.lit(0.0))).alias("base"),
+        F.sum(F.col("given") + F.coalesce(F.log10("weight"), F.lit(0.0))).alias("given"),
+    )
+
+
+def _joined(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All classes of a batch of classified texts in one row, and where each text begins."""
+    classes = np.frombuffer(b"".join(batch["classes"]), "uint8").astype("int64")
+    begins = np.concatenate([[0], np.cumsum(batch["classes"].map(len))[:-1]]).astype("int64")
+    placed = np.concatenate([np.asarray(p, dtype="int64") for p in batch["placed"]])
+    classes[placed // 256 + np.repeat(begins, batch["placed"].map(len))] = placed % 256
+    return classes, begins
+
+
+def count_transitions(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """How often each class follows each other one, every word in its own class."""
+    end = int(lexicon.unit_class[END])
+    k = end + 1
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(k * k, dtype="int64")
+        for batch in batches:
+            if len(batch):
+                classes, _ = _joined(batch)
+                total += np.bincount(np.concatenate([[end], classes[:-1]]) * k + classes, minlength=k * k)
+        used = total.nonzero()[0]
+        yield pd.DataFrame({"pair": used, "n": total[used]})
+
+    numbered = texts.select("text").withColumn("_row", F.monotonically_increasing_id())
+    counted = classify(numbered, lexicon).select("classes", "placed").mapInPandas(count, "pair long, n long")
+    rows = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(k * k)
+    counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return counts.reshape(k, k)
 
+
+def score(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """``doc_id`` of every row with its text's log10 probabilities.
+
+    ``score`` is the model's, ``base_score`` that of single words with one added to
+    each count, ``n_tokens`` counts words and the end of the text, ``n_known`` those
+    seen in training. A null text counts as empty: it has only its end.
+    """
+    transitions, emissions, end = model.transitions, model.emissions, int(model.unit_class[END])
+    base_size = float(np.log10(model.tokens + model.types + 1))
+    ended = float(np.log10(model.texts + 1))
+
+    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                classes, begins = _joined(batch)
+                before = np.concatenate([[end], classes[:-1]])
+                moves = np.add.reduceat(transitions[before, classes] - emissions[classes], begins)
+                yield pd.DataFrame({
+                    "_row": batch["_row"], "n_tokens": batch["n_tokens"], "n_known": batch["n_known"] + (model_texts > 0),
+                    "base_score": batch["base"] + ended - batch["n_tokens"] * base_size, "score": batch["given"] + moves})
+
+    model_texts = model.texts
     numbered = docs.select("doc_id", "text").withColumn("_row", F.monotonically_increasing_id())
-    rated = numbered.select("_row", "text").mapInPandas(rate, SCORED)
-    rare = model.counts.select("word", F.col("n").alias("_n")).where(F.col("_n") < (min((n for _, n in lexicon.values()), default=1 << 62)))
-    n = F.coalesce("_n", F.lit(0))
-    more = F.col("times") * F.log10(n + 1)
-    sums = rated.join(rare, "word", "left").groupBy("_row").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.when(n > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("base_score") + more).alias("base_score"), F.sum(F.col("score") + more).alias("score"),
-    )
+    sums = classify(numbered, model.words).mapInPandas(rate, "_row long, n_tokens long, n_known long, base_score double, score double")
     return numbered.select("_row", "doc_id").join(sums, "_row").drop("_row")
 
 

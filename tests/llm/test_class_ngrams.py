@@ -17,6 +17,19 @@ def test_exchange_separates_two_languages():
     assert len(set(found[:10])) == len(set(found[10:20])) == 1 and found[0] != found[10]
 
 
+def test_words_outside_the_most_frequent_get_the_class_of_their_neighbours(spark):
+    """Seldom words with one ending stand in two kinds of places; the classes tell them apart."""
+    rng = random.Random(5)
+    names = lambda kind: [f"{kind}{i}" for i in range(lm.CLUSTERED // 2)]
+    first, second = names("x"), names("y")
+    lines = [" ".join(w for _ in range(10) for w in (rng.choice(first), rng.choice(second))) for _ in range(3000)]
+    lines += [f"{rng.choice(first)} late{i}zz {rng.choice(first)} {rng.choice(second)} early{i}zz {rng.choice(second)}" for i in range(50) for _ in range(8)]
+    model = lm.train(spark.createDataFrame([(t,) for t in lines], "text string"))
+    tests = [(0, "x1 late7zz x2 y2"), (1, "x1 early7zz x2 y2"), (2, "x1 y1 early7zz y2"), (3, "x1 y1 late7zz y2")]
+    score = {r.doc_id: r.score for r in lm.score(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()}
+    assert score[0] > score[1] + 1 and score[2] > score[3] + 1
+
+
 def test_scores_of_known_and_unknown_words(spark, monkeypatch):
     monkeypatch.setattr(lm, "LEXICON", 30)  # most words take the joined path
     rng = random.Random(7)
