@@ -2,9 +2,10 @@
 
 Strong candidates (assigned passwords and tokens, cloud access ids, long hex
 strings) are reported wherever they stand. Weak ones (bare key-like strings,
-service endpoints) look like ordinary data on their own. They are reported only
-when an interval join finds complementary parts in the same scope: a stretch of
-text around an access id in which its secret and endpoint usually stand.
+service endpoints, assigned client, account or user ids) look like ordinary data on
+their own. They are reported only when an interval join finds complementary parts in
+the same scope: a stretch of text around an access id in which its secret and
+endpoint usually stand.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ STRONG = ("assign", "access", "hex")
 # Weak on their own: 32 or more key characters with both cases and a digit, and URLs or bucket addresses.
 KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"\b(?:https?|s3|jdbc:\w{1,20})://[^\s\"'<>]+")
+# Ids of any service, as they are assigned: client_id=..., "accountName": "...", user: ...
+IDENTITY = re.compile(
+    r"(?<![a-z])(?:client|account|user|tenant|app|access)(?:[_-]?(?:key[_-]?)?(?:id|name))?[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9][A-Za-z0-9@._-]{2,}",
+    re.IGNORECASE | re.ASCII)
 MIXED = (re.compile("[A-Z]"), re.compile("[a-z]"), re.compile("[0-9]"))
 
 
@@ -54,33 +59,44 @@ def within(anchors: list[Span], parts: list[Span], scope: int) -> Iterator[tuple
             yield i, min(near)[1]
 
 
+def joined(anchors: list[Span], secrets: list[Span], endpoints: list[Span], scope: int) -> list[tuple[Span, Span]]:
+    """Links from anchors to the secrets near them, and from anchors with a secret to the endpoints near those."""
+    links = [(anchors[a], secrets[i]) for i, a in within(anchors, secrets, scope)]
+    complete = sorted({a for a, _ in links}, key=lambda s: s[1])
+    return links + [(complete[a], endpoints[i]) for i, a in within(complete, endpoints, scope)]
+
+
 def find(text: str | None, scope: int = 300) -> tuple[list[Span], list[Span], list[tuple[Span, Span]]]:
     """Strong candidates, the weak ones that have company, and the links between parts.
 
     A bare key counts next to an access id, an endpoint next to a linked secret's
     access id. A link joins an access id to a secret or endpoint within ``scope``
-    characters. Null and empty texts have none.
+    characters. Assigned ids of other services take the parts that are left, and count
+    only next to a bare key or an assigned secret. Null and empty texts have none.
     """
     text = text or ""
     sure = strong(text)
     anchors = [s for s in sure if s[0] == "access"]
-    if not anchors:
+    identities = apart([("identity", *m.span()) for m in IDENTITY.finditer(text)], sure)
+    if not anchors and not identities:
         return sure, [], []
-    taken = lambda s: any(s[1] < t[2] and t[1] < s[2] for t in near(sure, s))
     keys = [("key", *m.span()) for m in KEY.finditer(text) if all(p.search(m.group()) for p in MIXED)]
-    secrets = [s for s in sure if s[0] != "access"] + [k for k in keys if not taken(k)]
-    links = [(anchors[a], secrets[i]) for i, a in within(anchors, secrets, scope)]
-    complete = sorted({a for a, _ in links}, key=lambda s: s[1])
+    secrets = [s for s in sure if s[0] != "access"] + apart(keys, sure)
     endpoints = [("endpoint", *m.span()) for m in ENDPOINT.finditer(text)]
-    links += [(complete[a], endpoints[i]) for i, a in within(complete, endpoints, scope)]
-    weak = sorted({part for _, part in links if part[0] in ("key", "endpoint")}, key=lambda s: s[1])
-    return sure, weak, links
+    links = joined(anchors, secrets, endpoints, scope)
+    held = {part for _, part in links}
+    left = apart([s for s in secrets if s[0] in ("key", "assign") and s not in held], identities)
+    others = joined(identities, left, [e for e in endpoints if e not in held], scope)
+    links += others
+    weak = {part for _, part in links if part[0] in ("key", "endpoint")} | {identity for identity, _ in others}
+    return sure, sorted(weak, key=lambda s: s[1]), links
 
 
-def near(spans: list[Span], span: Span) -> list[Span]:
-    """The spans, sorted by start, that can overlap ``span``."""
-    starts = [s[1] for s in spans]
-    return spans[max(0, bisect_left(starts, span[1]) - 3) : bisect_left(starts, span[2])]
+def apart(parts: list[Span], others: list[Span]) -> list[Span]:
+    """The parts that overlap none of ``others``, which are sorted by start."""
+    starts = [s[1] for s in others]
+    close = lambda p: others[max(0, bisect_left(starts, p[1]) - 3) : bisect_left(starts, p[2])]
+    return [p for p in parts if not any(p[1] < t[2] and t[1] < p[2] for t in close(p))]
 
 
 FOUND = "secrets array<struct<kind: string, start: int, end: int>>, links array<struct<access: int, part: string, start: int>>"
@@ -89,7 +105,7 @@ FOUND = "secrets array<struct<kind: string, start: int, end: int>>, links array<
 def credentials(docs: DataFrame, scope: int = 300) -> DataFrame:
     """``docs`` with ``secrets`` (every reported span by start, then kind) and ``links``.
 
-    A link names the start of an access id, and the kind and start of the part
+    A link names the start of an access or other id, and the kind and start of the part
     that belongs to it. Offsets count code points, the end exclusive. Existing
     columns of these names are replaced.
     """

@@ -33,8 +33,18 @@ def test_weak_parts_are_reported_only_in_company():
     assert credentials.find(far)[1] == []
 
 
+def test_ids_of_other_services_link_a_key_and_its_endpoint():
+    url = "https://api.example.com/v1"
+    for name in ("client_id=demo-app", '"accountName": "demo-app', "AZURE_CLIENT_ID: demo-app", "user = demo-app"):
+        text = f"{name} then {KEY} at {url}"
+        sure, weak, links = credentials.find(text)
+        assert sure == [] and [kind for kind, _, _ in weak] == ["identity", "key", "endpoint"]
+        assert [part[0] for _, part in links] == ["key", "endpoint"]
+        assert credentials.find(f"{name} at {url}") == ([], [], [])
+
+
 def test_odd_texts_and_redaction(spark):
-    for text in (None, "", "a" * 200_000, "AKIA" * 50_000, "token" * 40_000, "token=" + " " * 100_000):
+    for text in (None, "", "a" * 200_000, "AKIA" * 50_000, "token" * 40_000, "token=" + " " * 100_000, "user=bob token=abcdefghijkl " * 10_000):
         credentials.find(text)
     docs = spark.createDataFrame([(1, f"id {ACCESS} key {KEY}.", 7), (2, "plain text", 7), (3, None, 7)], "doc_id long, text string, links int")
     assert [r.text for r in credentials.redact(docs).orderBy("doc_id").collect()] == ["id [secret] key [secret].", "plain text", None]
