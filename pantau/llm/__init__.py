@@ -13,4 +13,7 @@ rows, a ``(spark, tables_dir)`` function that applies it to a whole table:
 - ``jaccard_join``: near-duplicate classes by a chosen-path similarity join.
 - ``credentials``: secrets and the parts of a credential that belong together.
 - ``quality``: ordinal regression on graded ratings.
+- ``ranked_search``: the best documents for each of many query texts.
+- ``token_links``: how the tokens of two tokenizers meet.
+- ``exact_index``: exact duplicates by an extendible-hash index.
 """
