@@ -27,6 +27,7 @@ from ..sources.tables import read_table
 
 BUCKET = 64 << 20  # bytes of text that a bucket should hold at most
 HELD = 32 << 20  # bytes of distinct texts that a reading task merges at a time
+OWNERS = 20_000  # tasks that share the buckets, at most
 DEEPEST = 20  # bits that the directory can grow to
 
 
@@ -101,9 +102,8 @@ def directory(sizes: np.ndarray, bucket: int) -> np.ndarray:
 def build(docs: DataFrame, bucket: int = BUCKET, key_bits: int = 64) -> tuple[DataFrame, DataFrame]:
     """The staged ``entries`` of ``docs`` and the index over them.
 
-    The index has a row for each entry, ``bucket, key, entry, text, first, keep_id,
-    group_size``: ``first`` marks the entry that holds the row to keep, and only there
-    is ``text`` filled, so that every distinct text is stored once.
+    The index has a row for each entry, ``bucket, key, entry, first, keep_id, group_size``.
+    ``first`` marks the entry that holds the row to keep, one for every distinct text.
     """
     found = stage(entries(docs, key_bits), "entries")
     top = F.shiftrightunsigned(F.col("key"), 64 - DEEPEST)
@@ -113,7 +113,7 @@ def build(docs: DataFrame, bucket: int = BUCKET, key_bits: int = 64) -> tuple[Da
     sizes[sums["top"].to_numpy()] = sums["bytes"].to_numpy()
     begins = np.flatnonzero(np.diff(directory(sizes, bucket), prepend=-1))  # of each bucket's range of keys
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["bucket", "key", "entry", "text", "first", "keep_id", "group_size"]
+    names = ["bucket", "key", "entry", "first", "keep_id", "group_size"]
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,14 +146,17 @@ def build(docs: DataFrame, bucket: int = BUCKET, key_bits: int = 64) -> tuple[Da
             yield rows(done + chain, id_type)
 
     def rows(chains: list, id_type: pa.DataType) -> pa.RecordBatch:
-        flat = [(b, k, e, text if not i else None, not i, keep, n) for b, k, text, keep, n, own in chains for i, e in enumerate(own)]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.bool_(), id_type, pa.int64()]
+        flat = [(b, k, e, not i, keep, n) for b, k, _, keep, n, own in chains for i, e in enumerate(own)]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), id_type, pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*flat), kinds)], names)
 
     read = found.select("key", "entry", "text", "size", F.col("doc_ids")[0].alias("largest"))
     owned = read.mapInArrow(locate, f"bucket long, key long, entry long, text binary, size long, largest {kind}")
-    owned = owned.repartition("bucket").sortWithinPartitions("bucket", "key", "entry")
-    index = owned.mapInArrow(compare, f"bucket long, key long, entry long, text binary, first boolean, keep_id {kind}, group_size long")
+    # Each task owns neighbouring buckets, and so one range of keys.
+    owners = min(len(begins), OWNERS)
+    owned = owned.repartitionById(owners, F.floor(F.col("bucket") * owners / len(begins)).cast("int"))
+    owned = owned.sortWithinPartitions("bucket", "key", "entry")
+    index = owned.mapInArrow(compare, f"bucket long, key long, entry long, first boolean, keep_id {kind}, group_size long")
     return found, stage(index, "exact-index")
 
 

@@ -55,6 +55,7 @@ def test_directory_splits_full_buckets_only():
 def test_index_holds_each_text_once(spark):
     docs = spark.createDataFrame([(i, f"Text {i % 10}") for i in range(200)], "doc_id long, text string").repartition(4)
     entries, index = exact_index.build(docs, bucket=200)
-    assert sorted(bytes(r.text).decode() for r in index.where("first").collect()) == [f"text {i}" for i in range(10)]
-    assert index.where("text is null").count() == entries.count() - 10
+    held = entries.join(index.where("first"), "entry").collect()
+    assert sorted(bytes(r.text).decode() for r in held) == [f"text {i}" for i in range(10)]
+    assert index.count() == entries.count()
     assert index.select("bucket").distinct().count() > 1
