@@ -227,7 +227,9 @@ def _search_block(docs: DataFrame, queries: list) -> DataFrame:
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.string(), id_type, pa.int64()))], ["item_id", "doc_id", "score"])
 
-    found = kept.where(F.size("terms") > 0).mapInArrow(best, f"item_id string, doc_id {kind}, score long")
+    # Vectors are small next to the work of searching them, so tasks are cut by documents, not by bytes.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, documents // (4 * TREE))
+    found = kept.where(F.size("terms") > 0).repartition(tasks).mapInArrow(best, f"item_id string, doc_id {kind}, score long")
     order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP).select("item_id", "rank", "doc_id", "score")
 
