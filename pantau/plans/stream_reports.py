@@ -62,7 +62,7 @@ def _flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message with its repeat flag, from the log of a stream over the whole topic."""
     root = scratch_path(spark, "messages")
     jobs.log_messages(_topic(spark, tables_dir), f"{root}/log", f"{root}/checkpoints")
-    return jobs.repeat_flags(jobs.read_output(spark, f"{root}/log", jobs.MESSAGE))
+    return jobs.repeat_flags(jobs.read_output(spark, f"{root}/log", jobs.MESSAGE_RANGE))
 
 
 def stream_first_copy_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,12 +71,11 @@ def stream_first_copy_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_curate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic messages curated into the day partitions of a curated table."""
-    curated = jobs.curate_copies(_first_copies(spark, tables_dir))
-    path = scratch_path(spark, "feed-curation")
-    table = f"pantau_warehouse.feed_{path.rsplit('-', 1)[-1]}"
-    warehouse.create_curated_table(spark, table, path)
-    warehouse.load_curated_days(curated.withColumn("local_date", times.offset_date("created_at")), table)
+    """Topic messages curated into the day partitions of a curated table, micro-batch by micro-batch."""
+    root = scratch_path(spark, "feed-curation")
+    table = f"pantau_warehouse.feed_{root.rsplit('-', 1)[-1]}"
+    warehouse.create_curated_table(spark, table, f"{root}/curated")
+    jobs.curate_feed(_topic(spark, tables_dir), table, f"{root}/checkpoints")
     return spark.table(table).select(*schemas.CURATED_COLUMNS)
 
 

@@ -150,6 +150,19 @@ def replace_posts(spark: SparkSession, table: str, ids: DataFrame, new: DataFram
     return lost
 
 
+def add_posts(spark: SparkSession, table: str, new: DataFrame) -> None:
+    """Add the rows of ``new`` to a table partitioned by ``local_date``, in place of those with
+    the same id on the same day. Only the days of ``new`` are read and rewritten."""
+    days = {r["local_date"] for r in new.select("local_date").distinct().collect()}
+    if not days:
+        return
+    stored = spark.table(table)
+    in_days = F.coalesce(F.col("local_date").isin([d for d in days if d is not None]), F.lit(None in days))
+    kept = stored.where(in_days).join(new.select("id"), "id", "left_anti").select(*stored.columns)
+    load_days(kept.unionByName(new.select(*stored.columns)), table)
+    spark.catalog.refreshTable(table)
+
+
 def _empty_day(spark: SparkSession, table: str, day: _dt.date | None) -> None:
     view = f"_nothing_{uuid.uuid4().hex[:8]}"
     schema = T.StructType([f for f in spark.table(table).schema.fields if f.name != "local_date"])

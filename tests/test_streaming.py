@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch statements, including across a stop and restart."""
 
+import datetime
 import json
 import os
 import tempfile
@@ -169,6 +170,50 @@ def test_logs_are_exact_in_any_order_and_across_restarts(spark, mid_dir, backwar
     assert sorted(tuple(r) for r in jobs.author_sessions(copies).collect()) == _sessions_expected(best)
 
 
+def test_a_micro_batch_looks_up_only_what_it_brings(spark):
+    """Made-up messages: posts 1 to 40, then copies of some of them, one of which arrived earlier."""
+    src = tempfile.mkdtemp(dir="/tmp", prefix="feed-src-")
+    out = tempfile.mkdtemp(dir="/tmp", prefix="feed-out-")
+    table = f"pantau_warehouse.feed_test_{os.path.basename(out).replace('-', '_')}"
+    warehouse.create_curated_table(spark, table, f"{out}/table")
+    day = "Wed May 15 {:02d}:00:00 +0000 2024"
+
+    def add(name, messages):
+        rows = [(o, 0, datetime.datetime(2024, 5, 15, 0, 0, at), None, json.dumps(post).encode()) for o, at, post in messages]
+        spark.createDataFrame(rows, schemas.FEED_MESSAGE).coalesce(1).write.parquet(f"{out}/{name}")
+        part = next(f for f in os.listdir(f"{out}/{name}") if f.endswith(".parquet"))
+        os.link(f"{out}/{name}/{part}", f"{src}/{name}.parquet")
+        stream = feed.read_post_stream(spark, "parquet", src)
+        return [
+            jobs.log_copies(stream, f"{out}/copies", f"{out}/ck/copies").lastProgress,
+            jobs.log_messages(stream, f"{out}/messages", f"{out}/ck/messages").lastProgress,
+            jobs.curate_feed(stream, table, f"{out}/ck/table").lastProgress,
+        ]
+
+    post = lambda i, text, hour=1: {"id": i, "full_text": text, "lang": "in", "created_at": day.format(hour)}
+    add("a", [(10_000 * i, 30, post(i, f"saham {i}")) for i in range(1, 41)])
+    again = [(5, 31, post(3, "later copy")), (6, 10, post(4, "earlier copy", hour=20)), (7, 11, {**post(5, "x"), "lang": "en"}), (8, 32, post(41, "harga baru"))]
+    for progress in add("b", again):
+        # Sources count a message once; the state is asked for its posts or ranges only.
+        assert progress.numInputRows == 4
+        assert progress.stateOperators[0].numRowsUpdated <= 4
+    logged = spark.read.parquet(f"{out}/copies").where("batch = 1").select("id", "msg_offset").collect()
+    assert sorted(map(tuple, logged)) == [(4, 6), (5, 7), (41, 8)]
+    assert spark.read.parquet(f"{out}/messages").where("batch = 1").select("range").collect() == [(0,)]
+    rows = {r.id: (r.tweet, str(r.local_date)) for r in spark.table(table).collect()}
+    assert rows == {i: (f"saham {i}", "2024-05-15") for i in range(1, 41) if i not in (4, 5)} | {
+        4: ("earlier copy", "2024-05-16"), 41: ("harga baru", "2024-05-15")}
+
+
+def test_sessions_end_after_more_than_the_gap(spark):
+    start = datetime.datetime(2024, 5, 15, 10)
+    text = lambda s: (start + datetime.timedelta(seconds=s)).strftime("%a %b %d %H:%M:%S +0000 %Y")
+    rows = [(i, 0, start, i, json.dumps({"user": {"screen_name": name}, "created_at": text(at)}))
+            for i, (name, at) in enumerate([("a", 0), ("a", 1800), ("b", 0), ("b", 1801)])]
+    found = jobs.author_sessions(spark.createDataFrame(rows, jobs.COPY)).collect()
+    assert sorted((r.screen_name, r.posts) for r in found) == [("a", 2), ("b", 1), ("b", 1)]
+
+
 def test_lake_to_curated_equals_backfill(spark, mid_dir):
     src = tempfile.mkdtemp(dir="/tmp", prefix="raw-src-")
     out = tempfile.mkdtemp(dir="/tmp", prefix="raw-out-")
