@@ -69,3 +69,12 @@ def post_id(parsed) -> Column:
 def payload_fields(text) -> Column:
     """Top-level keys of a JSON object with their raw values (JSON null as null)."""
     return F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()))
+
+
+def field_text(variant, path: str) -> Column:
+    """The value at ``path`` (key names joined by dots) as text: strings as they are, numbers and
+    booleans as written in JSON; null where there is none, a list or an object."""
+    names = (f'["{name}"]' if "'" in name else f"['{name}']" for name in path.split("."))
+    place = "$" + "".join(names)
+    found = F.try_variant_get(_col(variant), place, "variant")
+    return F.when(~F.schema_of_variant(found).rlike("^(ARRAY|OBJECT|VOID)"), F.try_variant_get(_col(variant), place, "string"))

@@ -69,6 +69,23 @@ def local_date(ts, tz: str = config.TIME_ZONE) -> Column:
     return F.to_date(F.from_utc_timestamp(_col(ts), tz))
 
 
+def local_hour_start(ts, tz: str = config.TIME_ZONE) -> Column:
+    """The full hour that clocks in a named zone show (assumes a UTC session)."""
+    return F.date_trunc("hour", F.from_utc_timestamp(_col(ts), tz))
+
+
+def minutes_shown(shown, tz: str) -> Column:
+    """For how many minutes clocks in a named zone show the hour that starts at ``shown``: 60, but more
+    where it is repeated and less where clocks skip part of it (assumes a UTC session)."""
+    shown = _col(shown)
+    day, minute = F.expr("INTERVAL 1 DAY"), F.expr("INTERVAL 1 MINUTE")
+    # Clocks are ahead of UTC by what they were a day before or will be a day after.
+    ahead = [F.unix_seconds(F.from_utc_timestamp(t, tz)) - F.unix_seconds(t) for t in (shown - day, shown + day)]
+    first = F.timestamp_seconds(F.unix_seconds(shown) - F.greatest(*ahead))
+    last = F.timestamp_seconds(F.unix_seconds(shown) - F.least(*ahead) + 3540)
+    return F.size(F.filter(F.sequence(first, last, minute), lambda t: local_hour_start(t, tz) == shown))
+
+
 def zone_midnight(d, tz: str) -> Column:
     """Epoch seconds of the start of a calendar date in a named zone (assumes a UTC session)."""
     return F.unix_seconds(F.to_utc_timestamp(_col(d).cast("timestamp"), tz))

@@ -78,11 +78,6 @@ def drop_consecutive_repeats(
     return with_prev.where(~F.col(id_col).eqNullSafe(F.col("_prev_id"))).drop("_prev_id")
 
 
-def clean_curated(df: DataFrame, edge_chars: str = config.EDGE_CHARS) -> DataFrame:
-    """Replace ``tweet`` by its cleaned text."""
-    return df.withColumn("tweet", text.clean_text("tweet", edge_chars))
-
-
 def curate_posts(
     raw: DataFrame,
     language: str = config.LANGUAGE,

@@ -28,13 +28,6 @@ def collapse_repeats(df: DataFrame, *derived) -> DataFrame:
     return df.select(F.col("id"), *derived).distinct()
 
 
-def with_local_fields(df: DataFrame, offset_hours: int = config.OFFSET_HOURS, ts_col: str = "created_at") -> DataFrame:
-    """Add ``date`` and ``hour`` of the shifted post time."""
-    return df.withColumn("date", times.offset_date(ts_col, offset_hours)).withColumn(
-        "hour", times.offset_hour(ts_col, offset_hours)
-    )
-
-
 def exclude_local_dates(df: DataFrame, dates=config.EXCLUDED_DATES, date_col: str = "date") -> DataFrame:
     """Drop rows on the listed local dates, and rows with a null date with them."""
     c = F.col(date_col)
@@ -152,9 +145,12 @@ def most_active_user(df: DataFrame, k: int = config.TOP_K, min_posts: int = conf
     Ties at the cut are broken by name (nulls last); ranks are taken over the
     kept ``k`` rows, which hold every author with a larger count.
     """
-    top = repeat_posters(df, min_posts).orderBy(
-        F.col("total_tweet").desc(), F.col("user_name").asc_nulls_last()
-    ).limit(k)
+    return busiest(repeat_posters(df, min_posts), k)
+
+
+def busiest(counts: DataFrame, k: int = config.TOP_K) -> DataFrame:
+    """The ``k`` authors with the highest ``total_tweet``, ranked."""
+    top = counts.orderBy(F.col("total_tweet").desc(), F.col("user_name").asc_nulls_last()).limit(k)
     return rank_users(top).select("user_name", "total_tweet", "rank")
 
 
@@ -163,6 +159,39 @@ def repeat_posters_ranked(df: DataFrame, min_posts: int = config.MIN_POSTS) -> D
     return competition_rank(repeat_posters(df, min_posts)).select("user_name", "total_tweet", "rank")
 
 
+def day_counts(posts: DataFrame) -> DataFrame:
+    """Counts of each local date from which all five marts follow: ``hour, keyword, user_name, total, local_date``.
+
+    Posts per author have no keyword, mentions per hour and keyword no author. Rows
+    repeated verbatim count once.
+    """
+    p = collapse_repeats(posts, times.offset_date("created_at").alias("local_date"), times.offset_hour("created_at").alias("hour"),
+                         "created_at", "user_name", with_hits())
+    none = lambda kind: F.lit(None).cast(kind)
+    author = F.struct(none("long").alias("hour"), none("string").alias("keyword"), F.col("user_name").alias("user_name"))
+    mention = lambda k: F.struct(F.col("hour").alias("hour"), k.alias("keyword"), none("string").alias("user_name"))
+    rows = p.select("local_date", F.inline(F.concat(F.array(author), F.transform("hits", mention))))
+    return rows.groupBy("hour", "keyword", "user_name", "local_date").agg(F.count(F.lit(1)).alias("total")).select(
+        "hour", "keyword", "user_name", "total", "local_date")
+
+
+def marts_from_day_counts(counts: DataFrame, keywords=config.KEYWORDS, excluded_dates=config.EXCLUDED_DATES) -> dict[str, DataFrame]:
+    """The five marts by name, from ``day_counts`` rows."""
+    added = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("total"))), F.lit(0))
+    posts, mentions = counts.where("keyword is null"), counts.where("keyword is not null")
+    kws = config.normalize_keywords(keywords)
+    wide = mentions.agg(*(added(F.col("keyword") == k).alias(k) for k in kws))
+    dated = exclude_local_dates(mentions, excluded_dates, "local_date").withColumnRenamed("local_date", "date")
+    authors = posts.groupBy("user_name").agg(F.sum("total").alias("total_tweet")).where(F.col("total_tweet") >= config.MIN_POSTS)
+    return {
+        "total_tweet": posts.agg(added(F.lit(True)).alias("total_tweet")),
+        "total_tweet_per_keyword": wide.unpivot([], kws, "keyword", "total"),
+        "total_tweet_daily_per_keyword": dated.groupBy("date", "keyword").agg(F.sum("total").alias("total")),
+        "total_tweet_hourly_per_keyword": dated.groupBy("hour", "keyword").agg(F.sum("total").alias("total")),
+        "most_active_user": busiest(authors),
+    }
+
+
 def union_keyword_branches(branches) -> DataFrame:
     """Stack per-keyword results, keeping duplicates."""
     return reduce(DataFrame.unionByName, branches)

@@ -285,6 +285,17 @@ def keyword_counts_in_zone(df: DataFrame, zone: str) -> DataFrame:
     return counts.withColumn("day_hours", hours).withColumn("per_hour", F.col("total") / F.col("day_hours"))
 
 
+def keyword_hours_in_zone(df: DataFrame, zone: str) -> DataFrame:
+    """Mentioning rows per keyword, date and hour that clocks in ``zone`` (an IANA name) show, and for
+    how many minutes they show it. The session must be in UTC."""
+    shown = times.local_hour_start("created_at", zone).alias("shown")
+    hits = marts.explode_keywords(df.where(F.col("created_at").isNotNull()))
+    counts = hits.groupBy(shown, "keyword").agg(F.count(F.lit(1)).alias("total"))
+    return counts.select(
+        F.to_date("shown").alias("date"), F.hour("shown").alias("hour"), "keyword", "total",
+        times.minutes_shown("shown", zone).alias("clock_minutes"))
+
+
 def tone_shares(df: DataFrame) -> DataFrame:
     """Per local date and keyword: mentioning posts and the shares of positive and negative ones."""
     d = df.withColumn("date", times.offset_date("created_at"))

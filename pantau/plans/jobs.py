@@ -88,6 +88,24 @@ def refresh_marts(spark: SparkSession, history: DataFrame, database: str = "pant
     return summary
 
 
+def update_marts(spark: SparkSession, history_table: str, days, database: str = "pantau_marts") -> None:
+    """Bring the five marts up to date after the posts of ``days`` changed in the history.
+
+    Counts per day are kept beside the history, so only those days are read again. The
+    first run counts every day.
+    """
+    use_utc(spark)
+    counts = f"{history_table}_day_counts"
+    posts = spark.table(history_table)
+    warehouse.create_day_table(spark, counts, schemas.DAY_COUNT)
+    if not spark.table(counts).take(1):
+        days = warehouse.days_of(posts)
+    if days:
+        warehouse.replace_days(spark, counts, stage(marts.day_counts(posts.where(warehouse.in_days(days))), "day-counts"), days)
+    for name, df in marts.marts_from_day_counts(spark.table(counts)).items():
+        warehouse.replace_mart(df, f"{database}.{name}")
+
+
 def refresh_marts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild all five marts from the curated history table; one row per mart."""
     return refresh_marts(spark, tables.warehouse_posts(spark, tables_dir))
@@ -157,18 +175,81 @@ def mart_rows(spark: SparkSession, database: str = "pantau_marts") -> DataFrame:
 def topic_to_marts(
     spark: SparkSession, messages: DataFrame, history_table: str, root: str, database: str = "pantau_marts"
 ) -> DataFrame:
-    """The whole chain: land the stream ``messages`` in a JSON lake, curate its days, merge
-    them into the history, write the search documents and replace the marts.
+    """The whole chain: land the stream ``messages`` in a JSON lake, curate the days that got
+    new posts, bring what changed into the history, the search documents and the marts.
 
     All files and checkpoints are below ``root``; a run with the same ``root`` goes on
-    where the last one stopped, and one without new messages changes nothing.
+    where the last one stopped, and one without new messages writes nothing.
     """
     use_utc(spark)
     streams.land_json_posts(messages, f"{root}/lake", f"{root}/quarantine", f"{root}/checkpoints")
-    posts = streams.read_output(spark, f"{root}/lake", schemas.RAW_POST, "json")
-    curated = stage(curate.curate_posts(lake.with_post_id(posts)), "curated")
-    history = merge_into_history(spark, history_table, curated)
-    documents = search.search_documents(curate.latest_per_id(curated))
-    search.export_search_documents(documents, "posts", path=f"{root}/search")
-    refresh_marts(spark, history, database)
+    by_day = f"{history_table}_by_day"
+    warehouse.create_curated_table(spark, by_day, f"{root}/by-day")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        days = warehouse.days_of(batch)
+        if days:
+            changed = curate_changed_days(spark, f"{root}/lake", by_day, history_table, days, f"{root}/search")
+            update_marts(spark, history_table, changed, database)
+
+    streams.follow_lake(spark, f"{root}/lake", process, f"{root}/checkpoints/curation")
+    if not spark.catalog.tableExists(f"{database}.{MART_TABLES[-1]}"):
+        update_marts(spark, history_table, set(), database)
     return mart_rows(spark, database)
+
+
+def curate_changed_days(spark: SparkSession, lake_path: str, by_day: str, history_table: str, days, search_path: str) -> set:
+    """Curate ``days`` of a JSON lake anew and carry over to the history and search index what changed.
+
+    ``by_day`` holds the curated posts of each lake day. The history has each post once, as
+    of its latest day. Returns the days of the history that lost or gained rows.
+    """
+    raw = lake.with_post_id(spark.read.schema(lake.DATED_POST).json(lake_path).where(warehouse.in_days(days)).drop("local_date"))
+    fresh = stage(curate.curate_posts(raw), "curated")
+    before = spark.table(by_day).where(warehouse.in_days(days))
+    ids = stage(fresh.exceptAll(before).union(before.exceptAll(fresh)).select("id").distinct(), "changed-ids")
+    if not ids.take(1):
+        return set()
+    warehouse.replace_days(spark, by_day, fresh, days)
+    now = stage(curate.latest_per_id(spark.table(by_day).join(ids, "id", "left_semi")), "changed")
+    lost = warehouse.replace_posts(spark, history_table, ids, now)
+    search.export_search_documents(search.search_documents(now), "posts", path=search_path)
+    search.delete_search_documents(ids.join(now, "id", "left_anti"), "posts", search_path)
+    return warehouse.days_of(lost) | warehouse.days_of(now)
+
+
+SENT_UNTIL = "pantau.sent_until"
+
+
+def publish_changes(
+    spark: SparkSession, raw: DataFrame, table: str, search_path: str, since: _dt.datetime | None = None, index: str = "posts"
+) -> DataFrame:
+    """Send what changed in the raw posts since the last run to a curated table and the search index.
+
+    Only posts with a row landed at ``since`` or later are curated and compared with what
+    ``table`` holds. ``since`` defaults to the latest landing time that the last run saw, which the
+    table remembers. Returns one row for each post that was ``added``, ``changed`` or ``removed``, with its present
+    columns, all null when it is gone. A second run returns no rows and writes nothing.
+    """
+    use_utc(spark)
+    warehouse.create_curated_table(spark, table)
+    known = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    mark = F.lit(since) if since else F.lit(known.get(SENT_UNTIL)).cast("timestamp")
+    landed = raw if since is None and SENT_UNTIL not in known else raw.where(F.col("landed_at") >= mark)
+    ids = broadcast_if_small(landed.select("id").distinct(), "landed-ids")
+    now = curate.latest_per_id(curate.curate_posts(raw.join(ids, "id", "left_semi")))
+    sent = spark.table(table).join(ids, "id", "left_semi")
+    others = [c for c in schemas.CURATED_COLUMNS if c != "id"]
+    both = sent.select("id", F.struct(*others).alias("old")).join(
+        now.select("id", F.struct(*others).alias("new"), "local_date"), "id", "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    changes = stage(both.where(~F.col("old").eqNullSafe(F.col("new"))).select("id", change.alias("change"), "new.*", "local_date"), "changes")
+    if changes.take(1):
+        present = changes.where("change != 'removed'")
+        warehouse.replace_posts(spark, table, changes.select("id"), present)
+        search.export_search_documents(search.search_documents(present), index, path=search_path)
+        search.delete_search_documents(changes.where("change = 'removed'"), index, search_path)
+    until = landed.agg(F.max("landed_at").cast("string").alias("at")).first().at
+    if until and until != known.get(SENT_UNTIL):
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SENT_UNTIL}' = '{until}')")
+    return changes.drop("local_date")

@@ -380,6 +380,49 @@ SELECT * FROM m
 """
 
 
+def keyword_hours_in_zone(spark: SparkSession, tables_dir: str, zone: str = "Europe/Amsterdam") -> DataFrame:
+    """Hourly keyword mentions in the merged history by the clocks of a named time zone."""
+    return trends.keyword_hours_in_zone(merge_into_warehouse(spark, tables_dir), zone)
+
+
+KEYWORD_HOURS_IN_ZONE_SQL = f"""
+WITH {_TIMED}, {_UNIQUE}, {_CURATED}, {_LATEST}, {_MERGED}, {_KEYWORDS},
+h AS (SELECT date_trunc('hour', created_at AT TIME ZONE 'UTC' AT TIME ZONE 'Europe/Amsterdam') AS shown, keyword, count(*) AS total
+      FROM (SELECT CAST(created_at AS TIMESTAMP) AS created_at, tweet FROM m) x JOIN kw ON contains(lower(x.tweet), kw.keyword)
+      WHERE created_at IS NOT NULL GROUP BY 1, 2),
+minutes AS (SELECT date_trunc('hour', t AT TIME ZONE 'UTC' AT TIME ZONE 'Europe/Amsterdam') AS shown, count(*) AS n
+            FROM range((SELECT min(shown) FROM h) - INTERVAL 1 DAY, (SELECT max(shown) FROM h) + INTERVAL 1 DAY, INTERVAL 1 MINUTE) r(t)
+            GROUP BY 1)
+SELECT CAST(shown AS DATE) AS date, CAST(hour(shown) AS INTEGER) AS hour, keyword, total, CAST(n AS INTEGER) AS clock_minutes
+FROM h JOIN minutes USING (shown)
+"""
+
+DEFAULT_SINCE = config.DEFAULT_AS_OF
+
+
+def publish_curated_changes(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
+    """Posts added, changed or removed since an instant, sent to a warehouse table and a search index.
+
+    The table and the index first get what had landed before ``since``.
+    """
+    raw, table, path = _raw(spark, tables_dir), _run_table(spark, "published"), scratch_path(spark, "search")
+    jobs.publish_changes(spark, raw.where(F.col("landed_at") < F.lit(since)), table, path)
+    return jobs.publish_changes(spark, raw, table, path, since)
+
+
+PUBLISH_CURATED_CHANGES_SQL = f"""
+WITH old AS (WITH {_TIMED.replace("FROM raw_posts", "FROM raw_posts WHERE landed_at < TIMESTAMP '2024-04-02 03:00:00'")},
+                  {_UNIQUE}, {_CURATED}, {_LATEST} SELECT id, created_at, user_name, tweet, language FROM s),
+now AS (WITH {_TIMED}, {_UNIQUE}, {_CURATED}, {_LATEST} SELECT id, created_at, user_name, tweet, language FROM s)
+SELECT coalesce(now.id, old.id) AS id,
+       CASE WHEN old.id IS NULL THEN 'added' WHEN now.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       now.created_at, now.user_name, now.tweet, now.language
+FROM now FULL JOIN old ON now.id = old.id
+WHERE old.id IS NULL OR now.id IS NULL
+   OR (now.created_at, now.user_name, now.tweet, now.language) IS DISTINCT FROM (old.created_at, old.user_name, old.tweet, old.language)
+"""
+
+
 def full_history_daily_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The full chain: curate every lake day into the curated table, merge those rows
     into the history by id, then replace the daily keyword mart from the history."""

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..functions import times
-from ..operators import marts
+from ..functions import payload, times
+from ..operators import curate, marts
 from ..session import scratch_path, use_utc
-from ..sources import feed, tables, warehouse
+from ..sources import feed, lake, tables, warehouse
 from ..streaming import jobs
 from . import feed_reports, lake_reports
 from . import jobs as batch
@@ -47,8 +47,8 @@ def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic messages moved into the date-partitioned raw lake."""
     root = scratch_path(spark, "ingest")
     jobs.ingest_stream(_topic(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/checkpoints")
-    lake = jobs.read_output(spark, f"{root}/lake", LAKE_ROWS)
-    return lake.select("msg_offset", "topic_partition", "local_date", "id", "payload")
+    landed = jobs.read_output(spark, f"{root}/lake", LAKE_ROWS)
+    return landed.select("msg_offset", "topic_partition", "local_date", "id", "payload")
 
 
 def _first_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,6 +131,18 @@ def topic_to_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch.topic_to_marts(spark, _topic(spark, tables_dir), table, root)
 
 
+def keyword_counts_by_field(spark: SparkSession, tables_dir: str, field: str = "place.full_name") -> DataFrame:
+    """Keyword mentions split by any field of the payload, read from a JSON lake that keeps posts whole.
+
+    ``field`` is a path of key names joined by dots, also one that no schema declares.
+    """
+    root = scratch_path(spark, "fields")
+    jobs.land_json_posts(_topic(spark, tables_dir), f"{root}/lake", f"{root}/quarantine", f"{root}/checkpoints")
+    posts = lake.scan_payloads(spark, f"{root}/lake").withColumn("value", payload.field_text("payload", field))
+    curated = curate.curate_posts(posts.drop("payload"), extra_cols=("value",))
+    return marts.explode_keywords(curated).groupBy("value", "keyword").agg(F.count(F.lit(1)).alias("posts"))
+
+
 # Plain-SQL statements of the streams' final results over a view named ``feed_messages``
 # (and ``raw_posts`` for the incremental lake curation).
 _POST_FIELDS = f"""{feed_reports.DECODED_MESSAGES_CTE},
@@ -208,12 +220,20 @@ FROM h GROUP BY window_start
 
 STREAM_LAKE_TO_CURATED_DAILY_SQL = lake_reports.CURATE_ALL_DAYS_SQL
 
-TOPIC_TO_MARTS_SQL = f"""
-WITH {_POST_FIELDS},
-dated AS (SELECT *, CAST(post_time + INTERVAL 7 HOUR AS DATE) AS local_date FROM t WHERE id IS NOT NULL),
+_CURATED_DAYS = f"""dated AS (SELECT *, CAST(post_time + INTERVAL 7 HOUR AS DATE) AS local_date FROM t WHERE id IS NOT NULL),
 u AS (SELECT * FROM dated QUALIFY row_number() OVER (PARTITION BY id, local_date ORDER BY msg_offset DESC) = 1),
-c AS (SELECT id, post_time AS created_at, screen_name AS user_name, {lake_reports.clean_sql('full_text')} AS tweet, local_date
-      FROM u WHERE full_text IS NOT NULL AND NOT contains(lower(full_text), 'rt @') AND lang = 'in'),
+c AS (SELECT id, post_time AS created_at, screen_name AS user_name, {lake_reports.clean_sql('full_text')} AS tweet, local_date, txt
+      FROM u WHERE full_text IS NOT NULL AND NOT contains(lower(full_text), 'rt @') AND lang = 'in')"""
+
+KEYWORD_COUNTS_BY_FIELD_SQL = f"""
+WITH {_POST_FIELDS}, {_CURATED_DAYS}
+SELECT CASE WHEN json_type(txt, '$.place.full_name') NOT IN ('NULL', 'ARRAY', 'OBJECT')
+            THEN json_extract_string(txt, '$.place.full_name') END AS value, keyword, count(*) AS posts
+FROM c JOIN kw ON contains(lower(c.tweet), kw.keyword) GROUP BY 1, 2
+"""
+
+TOPIC_TO_MARTS_SQL = f"""
+WITH {_POST_FIELDS}, {_CURATED_DAYS},
 s AS (SELECT * FROM c QUALIFY row_number() OVER (
           PARTITION BY id ORDER BY created_at DESC NULLS LAST, local_date DESC NULLS LAST, tweet) = 1),
 merged AS (SELECT id, created_at, user_name, tweet FROM s UNION ALL

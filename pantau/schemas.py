@@ -82,4 +82,14 @@ CURATED = T.StructType(
 # Tone labels that people gave to a sample of the curated posts.
 POST_TONE = T.StructType([T.StructField("post_id", T.LongType()), T.StructField("tone", T.StringType())])
 
+# What the marts need to know of a local day of the history.
+DAY_COUNT = T.StructType(
+    [
+        T.StructField("hour", T.LongType()),
+        T.StructField("keyword", T.StringType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("total", T.LongType()),
+    ]
+)
+
 CURATED_COLUMNS = [f.name for f in CURATED.fields]

@@ -12,12 +12,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import config, schemas
 from ..functions import payload
 from ..operators.curate import with_post_time
 
 
+# A landed post and the day that it is stored under.
+DATED_POST = T.StructType([*schemas.RAW_POST.fields, T.StructField("local_date", T.DateType())])
+
+
 def with_lake_date(raw: DataFrame, offset_hours: int = config.OFFSET_HOURS) -> DataFrame:
     """Add ``local_date``, the local date of each post's event time (null when unreadable)."""
     return with_post_time(raw, offset_hours=offset_hours).drop("post_time")
@@ -48,6 +53,14 @@ def scan_lake(spark: SparkSession, path: str, schema=None, fmt: str = "parquet")
     return reader.parquet(path)
 
 
+def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """The posts of a JSON lake with ``payload``, the whole post as a variant, which also holds
+    the fields that no schema declares."""
+    lines = spark.read.text(path)
+    posts = lines.select(F.from_json("value", schemas.RAW_POST).alias("post"), F.try_parse_json("value").alias("payload"))
+    return with_post_id(posts.select("post.*", "payload"))
+
+
 def with_post_id(posts: DataFrame) -> DataFrame:
     """Posts with the ``id`` of ``id_str`` where they have no integer ``id``."""
     return posts.withColumn("id", F.coalesce("id", payload.digits_to_long("id_str")))

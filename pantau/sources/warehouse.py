@@ -9,7 +9,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,14 +63,28 @@ def replace_mart(df: DataFrame, table: str, location: str | None = None) -> Data
 
 def create_curated_table(spark: SparkSession, table: str, location: str | None = None) -> None:
     """Create the curated table, partitioned by local date, if it does not exist."""
+    create_day_table(spark, table, schemas.CURATED, location)
+
+
+def create_day_table(spark: SparkSession, table: str, schema: T.StructType, location: str | None = None) -> None:
+    """Create a table partitioned by ``local_date`` if it does not exist; days already stored there are found."""
+    if spark.catalog.tableExists(table):
+        return
     db, name = _split(table)
     ensure_database(spark, db)
     loc = location or table_location(spark, table)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.CURATED.fields)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "local_date")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({cols}, local_date date) "
         f"USING parquet PARTITIONED BY (local_date) LOCATION '{loc}'"
     )
+    try:
+        spark.read.schema(schema).parquet(loc)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return
+    spark.sql(f"MSCK REPAIR TABLE `{db}`.`{name}`")
 
 
 def load_curated_day(df: DataFrame, table: str, day: _dt.date, mode: str = "overwrite") -> None:
@@ -119,6 +134,26 @@ def load_days(df: DataFrame, table: str) -> None:
         spark.catalog.dropTempView(view)
 
 
+def in_days(days) -> Column:
+    """Whether ``local_date`` is one of ``days``, which may hold None."""
+    return F.coalesce(F.col("local_date").isin([d for d in days if d is not None]), F.lit(None in days))
+
+
+def days_of(df: DataFrame) -> set[_dt.date | None]:
+    """The distinct ``local_date`` values: one for each day of the calendar, whatever the size of the table."""
+    return {r["local_date"] for r in df.select("local_date").distinct().collect()}
+
+
+def replace_days(spark: SparkSession, table: str, rows: DataFrame, days) -> None:
+    """Make ``rows`` all that a table partitioned by ``local_date`` holds of ``days``."""
+    filled = days_of(rows)
+    if filled:
+        load_days(rows, table)
+    for day in set(days) - filled:
+        _empty_day(spark, table, day)
+    spark.catalog.refreshTable(table)
+
+
 def replace_posts(spark: SparkSession, table: str, ids: DataFrame, new: DataFrame | None = None) -> DataFrame:
     """Remove the posts named in ``ids`` (one ``id`` column, distinct) from a table
     partitioned by ``local_date`` and add the rows of ``new``.
@@ -134,15 +169,11 @@ def replace_posts(spark: SparkSession, table: str, ids: DataFrame, new: DataFram
         .where("removed > 0"),
         "removed",
     )
-    # One value for each day of the calendar, whatever the size of the table.
-    emptied = {r["local_date"] for r in lost.where("kept = 0").collect()}
-    touched = {r["local_date"] for r in lost.collect()}
-    gaining = {r["local_date"] for r in new.select("local_date").distinct().collect()} if new is not None else set()
+    emptied, touched = days_of(lost.where("kept = 0")), days_of(lost)
+    gaining = days_of(new) if new is not None else set()
     if not touched | gaining:
         return lost
-    known = [d for d in touched | gaining if d is not None]
-    in_days = F.coalesce(F.col("local_date").isin(known), F.lit(None in touched | gaining))
-    rows = stored.where(in_days).join(ids, "id", "left_anti").select(*stored.columns)
+    rows = stored.where(in_days(touched | gaining)).join(ids, "id", "left_anti").select(*stored.columns)
     load_days(rows if new is None else rows.unionByName(new.select(*stored.columns)), table)
     for day in emptied - gaining:
         _empty_day(spark, table, day)
@@ -153,12 +184,11 @@ def replace_posts(spark: SparkSession, table: str, ids: DataFrame, new: DataFram
 def add_posts(spark: SparkSession, table: str, new: DataFrame) -> None:
     """Add the rows of ``new`` to a table partitioned by ``local_date``, in place of those with
     the same id on the same day. Only the days of ``new`` are read and rewritten."""
-    days = {r["local_date"] for r in new.select("local_date").distinct().collect()}
+    days = days_of(new)
     if not days:
         return
     stored = spark.table(table)
-    in_days = F.coalesce(F.col("local_date").isin([d for d in days if d is not None]), F.lit(None in days))
-    kept = stored.where(in_days).join(new.select("id"), "id", "left_anti").select(*stored.columns)
+    kept = stored.where(in_days(days)).join(new.select("id"), "id", "left_anti").select(*stored.columns)
     load_days(kept.unionByName(new.select(*stored.columns)), table)
     spark.catalog.refreshTable(table)
 
