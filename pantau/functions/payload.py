@@ -66,6 +66,12 @@ def post_id(parsed) -> Column:
     return F.coalesce(p["id"], digits_to_long(p["id_str"]))
 
 
+def shown_id(value) -> Column:
+    """The first post id that the bytes of a broken message show as an ``id_str``, if it fits 64 bits."""
+    # One character for each byte, so that broken characters cannot hide what follows them.
+    return digits_to_long(F.regexp_extract(F.decode(_col(value), "ISO-8859-1"), '"id_str" *: *"([0-9]+)"', 1))
+
+
 def payload_fields(text) -> Column:
     """Top-level keys of a JSON object with their raw values (JSON null as null)."""
     return F.from_json(_col(text), T.MapType(T.StringType(), T.StringType()))

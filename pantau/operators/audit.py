@@ -149,3 +149,23 @@ def cleaning_keyword_loss(curated: DataFrame, keywords=config.KEYWORDS) -> DataF
         F.count_if(written & ~counted).alias("lost"),
         F.count_if(counted & ~written).alias("gained"),
     )
+
+
+def posts_to_refetch(copies: DataFrame, damaged: DataFrame) -> DataFrame:
+    """Posts without a usable copy, with the reason and how many other posts reply to them.
+
+    ``copies`` has ``id, created_at, full_text, in_reply_to_status_id`` of everything that arrived; a copy is
+    usable when it has a text and a readable time. ``damaged`` has the ``id`` that each broken
+    message shows. A post is ``incomplete`` if it has copies, ``damaged`` if only broken
+    messages show it, and ``missing`` if only replies name it.
+    """
+    usable = F.col("full_text").isNotNull() & times.parse_created_at("created_at").isNotNull()
+    no = F.lit(False)
+    facts = copies.select("id", F.lit(True).alias("copy"), usable.alias("usable"), no.alias("shown"), F.lit(0).cast("long").alias("replies"))
+    shown = damaged.where("id is not null").select("id", no, no, F.lit(True), F.lit(0).cast("long"))
+    links = copies.where("in_reply_to_status_id is not null").select(F.col("in_reply_to_status_id").alias("to"), "id").distinct()
+    replies = links.groupBy("to").agg(F.count_if(F.col("id") != F.col("to")).alias("replies")).select("to", no, no, no, "replies")
+    posts = facts.union(shown).union(replies).groupBy("id").agg(
+        F.bool_or("copy").alias("copy"), F.bool_or("usable").alias("usable"), F.bool_or("shown").alias("shown"), F.sum("replies").alias("replies"))
+    reason = F.when(F.col("copy"), "incomplete").when(F.col("shown"), "damaged").otherwise("missing")
+    return posts.where(~F.col("usable")).select("id", reason.alias("reason"), "replies")

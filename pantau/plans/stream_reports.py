@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..functions import payload, times
+from ..functions import payload, text, times
 from ..operators import curate, marts
 from ..session import scratch_path, use_utc
 from ..sources import feed, lake, tables, warehouse
@@ -101,6 +101,14 @@ def stream_author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.author_sessions(_first_copies(spark, tables_dir))
 
 
+def stream_unanswered_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions about the instruments on the live topic that nobody answered within a day."""
+    root = scratch_path(spark, "arrivals")
+    jobs.log_latest_arrival(_topic(spark, tables_dir), f"{root}/log", f"{root}/checkpoints")
+    latest = jobs.read_output(spark, f"{root}/log", T.StructType([jobs.COPY["arrival_ts"]]))
+    return jobs.unanswered_questions(_first_copies(spark, tables_dir), latest)
+
+
 def stream_consecutive_repeat_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The poller's skip-the-same-post rule over the live topic, in offset order per partition."""
     return _flags(spark, tables_dir).where("ok AND id IS NOT NULL AND NOT is_repeat").select("msg_offset", "id")
@@ -202,6 +210,19 @@ SELECT screen_name, min(post_time) AS session_start, max(post_time) AS session_e
 FROM g GROUP BY screen_name, session
 """
 
+STREAM_UNANSWERED_QUESTIONS_SQL = f"""
+WITH {_POST_FIELDS},
+q AS (SELECT cur.* FROM cur JOIN first USING (id)
+      WHERE cur.created_at IS NOT NULL AND EXISTS (SELECT 1 FROM kw WHERE contains(lower(cur.tweet), kw.keyword))
+        AND contains(regexp_replace(regexp_replace(full_text, 'http{text.NON_SPACE}+', '', 'g'), 'bit[^\n]ly/{text.NON_SPACE}+', '', 'g'), '?')
+        AND cur.created_at <= (SELECT max(arrival_ts) FROM feed_messages) - INTERVAL 24 HOUR),
+r AS (SELECT CASE WHEN json_type(txt, '$.in_reply_to_status_id') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract(txt, '$.in_reply_to_status_id') AS BIGINT) END AS reply, post_time, screen_name FROM first)
+SELECT id, created_at, user_name, tweet FROM q
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.reply = q.id AND r.post_time <= q.created_at + INTERVAL 24 HOUR
+                                    AND coalesce(lower(r.screen_name) <> lower(q.user_name), true))
+"""
+
 STREAM_CONSECUTIVE_REPEAT_FILTER_SQL = feed_reports.DROP_CONSECUTIVE_REPEATS_SQL
 
 STREAM_FEED_HEALTH_SQL = f"""

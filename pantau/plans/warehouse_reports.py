@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import times
-from ..operators import fulltext, marts, models, terms, trends
+from ..operators import audiences, fulltext, marts, models, terms, trends
 from ..session import scratch_path, stage, use_utc
 from ..sources import tables
 from ..sources.warehouse import replace_mart, replace_table_rows
@@ -465,6 +465,72 @@ h AS (SELECT *, (epoch(CAST(date + 1 AS TIMESTAMP) AT TIME ZONE 'Europe/Amsterda
 SELECT date, keyword, total, day_hours, total / day_hours AS per_hour FROM h
 """
 
+
+
+def keyword_audience_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct authors per Jakarta date and instrument: on the date, and in the 7 and 30 days ending with it."""
+    return audiences.audience_reach(_posts(spark, tables_dir))
+
+
+KEYWORD_AUDIENCE_REACH_SQL = f"""
+WITH d AS (SELECT DISTINCT {_LOCAL} AS date, user_name, lower(tweet) AS tweet FROM warehouse_posts
+           WHERE created_at IS NOT NULL AND user_name IS NOT NULL),
+kw(keyword) AS (VALUES ('saham'), ('reksadana'), ('sukuk'), ('any')),
+a AS (SELECT DISTINCT date, keyword, user_name FROM d JOIN kw
+      ON contains(tweet, keyword) AND keyword <> 'any'
+         OR keyword = 'any' AND (contains(tweet, 'saham') OR contains(tweet, 'reksadana') OR contains(tweet, 'sukuk'))),
+cal AS (SELECT CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM d)
+SELECT cal.date, kw.keyword, count(DISTINCT user_name) FILTER (WHERE a.date = cal.date) AS authors_1d,
+       count(DISTINCT user_name) FILTER (WHERE a.date > cal.date - 7) AS authors_7d, count(DISTINCT user_name) AS authors_30d
+FROM cal CROSS JOIN kw LEFT JOIN a ON a.keyword = kw.keyword AND a.date BETWEEN cal.date - 29 AND cal.date
+GROUP BY 1, 2
+"""
+
+
+def instrument_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many authors who took up one instrument later took up another, and how soon."""
+    return audiences.journeys(_posts(spark, tables_dir))
+
+
+INSTRUMENT_JOURNEYS_SQL = f"""
+WITH {_KEYWORDS},
+f AS (SELECT user_name, keyword, min(created_at) AS at FROM warehouse_posts JOIN kw ON contains(lower(tweet), keyword)
+      WHERE created_at IS NOT NULL AND user_name IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT x.keyword AS from_keyword, y.keyword AS to_keyword FROM kw x JOIN kw y ON x.keyword <> y.keyword),
+m AS (SELECT p.*, a.user_name, CAST(ceil((epoch_us(b.at) - epoch_us(a.at)) / 86400000000) AS INTEGER) AS days
+      FROM p JOIN f a ON a.keyword = from_keyword LEFT JOIN f b ON b.keyword = to_keyword AND b.user_name = a.user_name
+      WHERE b.at IS NULL OR b.at > a.at)
+SELECT from_keyword, to_keyword, count(user_name) AS authors, count(days) AS moved,
+       CASE WHEN count(user_name) > 0 THEN count(days) / count(user_name) END AS share, quantile_disc(days, 0.5) AS median_days
+FROM p LEFT JOIN m USING (from_keyword, to_keyword) GROUP BY 1, 2
+"""
+
+
+def keyword_spike_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that gained most on each day that an instrument's mentions jumped."""
+    posts = marts.collapse_repeats(_posts(spark, tables_dir), "created_at", "user_name", "tweet")
+    return terms.spike_causes(posts, keyword_spike_days(spark, tables_dir))
+
+
+KEYWORD_SPIKE_CAUSES_SQL = f"""
+WITH spikes AS ({KEYWORD_SPIKE_DAYS_SQL}), {_DISTINCT},
+r AS (SELECT s.date, s.keyword, {_LOCAL} = s.date AS now, w.id, user_name, tweet
+      FROM spikes s JOIN w ON contains(lower(tweet), s.keyword) AND {_LOCAL} BETWEEN s.date - 7 AND s.date),
+n AS (SELECT date, keyword, count(*) FILTER (WHERE now) AS posts, count(*) FILTER (WHERE NOT now) AS earlier FROM r GROUP BY 1, 2),
+t AS (SELECT DISTINCT date, keyword, now, id, user_name, term FROM r, unnest(regexp_split_to_array(lower(tweet), '[^a-z0-9]+')) AS u(term)
+      WHERE term <> '' AND NOT contains(term, 'saham') AND NOT contains(term, 'reksadana') AND NOT contains(term, 'sukuk')),
+c AS (SELECT date, keyword, term, count(*) FILTER (WHERE now) AS posts, count(DISTINCT user_name) FILTER (WHERE now) AS authors,
+             count(*) FILTER (WHERE NOT now) AS earlier FROM t GROUP BY 1, 2, 3),
+g AS (SELECT c.date, c.keyword, term, c.posts, authors, c.posts / n.posts AS share,
+             CASE WHEN n.earlier > 0 THEN c.earlier / n.earlier ELSE 0 END AS usual_share FROM c JOIN n USING (date, keyword))
+SELECT date, keyword,
+       CAST(row_number() OVER (PARTITION BY date, keyword ORDER BY round(share - usual_share, 6) DESC, term) AS INTEGER) AS rank,
+       term, posts, authors, share, usual_share
+FROM g WHERE round(share - usual_share, 6) > 0
+QUALIFY rank <= 10
+"""
+
+
 # What people looking for investment advice typed.
 SEARCH_TEXTS = ("saham dividen", "reksadana pemula aman", "sukuk ritel kupon")
 

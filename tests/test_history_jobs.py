@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from pantau import schemas
+from pantau.functions import payload
 from pantau.operators import curate, fulltext, models
 from pantau.plans import jobs
 from pantau.sources import feed, lake, tables, warehouse
@@ -112,10 +114,105 @@ def test_tones_are_learned(spark, mid_dir):
 def test_search_reuses_its_index(spark):
     # Made-up posts; equal ones rank by id.
     posts = spark.createDataFrame(
-        [(2, "Saham naik"), (1, "saham naik"), (1, "saham naik"), (3, "sukuk, saham saham"), (4, None), (5, "...")],
+        [(2, "Saham naik"), (1, "saham baru"), (1, "saham baru"), (3, "sukuk, saham saham"), (4, None), (5, "...")],
         "id long, tweet string")
     path = tempfile.mkdtemp(dir="/tmp", prefix="index-") + "/i"
     fulltext.build_index(posts, path)
     found = fulltext.search(spark, path, ["naik", "SUKUK", "emas", ""])
     assert [(r.query, r["rank"], r.id, r.hits) for r in found.orderBy("query", "rank").collect()] == [
         ("SUKUK", 1, 3, 1), ("naik", 1, 1, 2), ("naik", 2, 2, 2)]
+
+
+def _message(offset, post):
+    return offset, 0, dt.datetime(2024, 5, 15), None, json.dumps(post).encode()
+
+
+def test_a_chain_run_touches_only_what_changed(spark):
+    """Made-up posts over three days; the second run edits one post and adds a field no schema has."""
+    root = tempfile.mkdtemp(dir="/tmp", prefix="chain-")
+    history, _ = _history(spark, [(90, DAY1, "a", "saham lama", "in"), (91, DAY2, "b", "sukuk", "in")])
+    database = f"pantau_chain_{uuid.uuid4().hex[:8]}"
+    post = lambda i, day, tweet, **more: {
+        "id": i, "full_text": tweet, "lang": "in", "created_at": f"Wed May {day} 05:00:00 +0000 2024", "user": {"screen_name": "a"}} | more
+
+    def run(name, posts):
+        rows = [_message(1000 * len(name) + i, p) for i, p in enumerate(posts)]
+        if rows:
+            spark.createDataFrame(rows, schemas.FEED_MESSAGE).coalesce(1).write.mode("append").parquet(f"{root}/topic")
+        stream = feed.read_post_stream(spark, "parquet", f"{root}/topic")
+        return {tuple(r) for r in jobs.topic_to_marts(spark, stream, history, f"{root}/run", database).collect()}
+
+    def stored():
+        paths = [f"{root}/run/by-day", counts_at()]
+        return {f"{p}/{d}": sorted(os.listdir(f"{p}/{d}")) for p in paths for d in os.listdir(p) if d.startswith("local_date")}
+
+    def counts_at():
+        rows = spark.sql(f"DESCRIBE FORMATTED {history}_day_counts").where("col_name = 'Location'").collect()
+        return rows[0].data_type.removeprefix("file:")
+
+    def rebuilt():
+        jobs.refresh_marts(spark, spark.table(history), f"{database}_full")
+        return {tuple(r) for r in jobs.mart_rows(spark, f"{database}_full").collect()}
+
+    first = run("a", [post(1, 15, "saham baru"), post(2, 16, "sukuk negara"), post(3, 17, "reksadana"), post(4, 17, "saham")])
+    assert first == rebuilt()
+    before, files = stored(), sum(len(f) for _, _, f in os.walk(f"{root}/run"))
+    assert run("a", []) == first
+    assert sum(len(f) for _, _, f in os.walk(f"{root}/run")) == files
+    second = run("bb", [post(3, 17, "reksadana dan saham", place={"full_name": "Bandung"}), post(4, 17, "RT @x: saham")])
+    assert second == rebuilt() != first
+    after = stored()
+    assert {path.rsplit("=")[-1] for path in after if after[path] != before[path]} == {"2024-05-17"}
+    assert {r.id: r.tweet for r in spark.table(history).collect()} == {
+        90: "saham lama", 91: "sukuk", 1: "saham baru", 2: "sukuk negara", 3: "reksadana dan saham"}
+    whole = lake.scan_payloads(spark, f"{root}/run/lake").select("id", payload.field_text("payload", "place.full_name").alias("place"))
+    assert {tuple(r) for r in whole.where("place is not null").collect()} == {(3, "Bandung")}
+
+
+def test_tables_are_found_again_by_a_new_session(spark):
+    table, path = _history(spark, [(1, DAY1, "a", "saham", "in"), (2, None, "a", "sukuk", "in")])
+    spark.sql(f"DROP TABLE {table}")
+    warehouse.create_curated_table(spark, table, path)
+    assert {r.id for r in spark.table(table).collect()} == {1, 2}
+
+
+def test_publishing_twice_sends_nothing_new(spark, mid_dir):
+    root = tempfile.mkdtemp(dir="/tmp", prefix="publish-")
+    raw, table = tables.raw_posts(spark, mid_dir), f"pantau_warehouse.test_{uuid.uuid4().hex[:10]}"
+    warehouse.create_curated_table(spark, table, f"{root}/t")
+    early = raw.where(F.col("landed_at") < F.lit(dt.datetime(2024, 4, 2, 3)))
+    sent = jobs.publish_changes(spark, early, table, f"{root}/search")
+    assert {r.change for r in sent.collect()} == {"added"}
+    assert jobs.publish_changes(spark, raw, table, f"{root}/search").count() > 0
+    files = sum(len(f) for _, _, f in os.walk(f"{root}/search"))
+    assert jobs.publish_changes(spark, raw, table, f"{root}/search").count() == 0
+    assert sum(len(f) for _, _, f in os.walk(f"{root}/search")) == files
+    want = curate.latest_per_id(curate.curate_posts(raw))
+    assert sorted(map(tuple, spark.table(table).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_changes_name_what_was_added_edited_or_removed(spark):
+    # Made-up posts: 1 is edited, 2 becomes a retweet, 3 only gains likes, 4 is new.
+    root = tempfile.mkdtemp(dir="/tmp", prefix="publish-")
+    table = f"pantau_warehouse.test_{uuid.uuid4().hex[:10]}"
+    warehouse.create_curated_table(spark, table, f"{root}/t")
+    when = "Mon Jan 01 05:00:00 +0000 2024"
+    row = lambda seq, id, tweet, likes=0: (seq, DAY1 + dt.timedelta(hours=seq), id, str(id), when, None, tweet, "in", 0, likes, None, False, None, None)
+    first = [row(1, 1, "saham"), row(2, 2, "sukuk"), row(3, 3, "reksadana")]
+    later = [row(5, 1, "saham baru"), row(6, 2, "RT @a: sukuk"), row(7, 3, "reksadana", 9), row(8, 4, "sukuk baru")]
+    publish = lambda rows: jobs.publish_changes(spark, spark.createDataFrame(rows, schemas.RAW_POST), table, f"{root}/search")
+    publish(first)
+    assert {(r.id, r.change, r.tweet) for r in publish(first + later).collect()} == {
+        (1, "changed", "saham baru"), (2, "removed", None), (4, "added", "sukuk baru")}
+    assert {(r.id, r.tweet) for r in spark.table(table).collect()} == {(1, "saham baru"), (3, "reksadana"), (4, "sukuk baru")}
+    requests = [json.loads(r.value) for r in spark.read.text(f"{root}/search/posts").collect()]
+    assert [r["delete"]["_id"] for r in requests if "delete" in r] == [2]
+
+
+def test_field_values_as_text(spark):
+    # A made-up payload with every kind of JSON value.
+    text = """{"s": "", "i": 12345678901234567890, "b": true, "n": null, "l": [1], "o": {"k'x": "deep"}, "S": "other"}"""
+    row = spark.createDataFrame([(text,)], "t string").select(F.try_parse_json("t").alias("v"))
+    paths = ["s", "i", "b", "n", "l", "o", "o.k'x", "o.none", "s.x", "S"]
+    got = row.select(*(payload.field_text("v", p).alias(str(i)) for i, p in enumerate(paths))).first()
+    assert list(got) == ["", "12345678901234567890", "true", None, None, None, "deep", None, None, "other"]
