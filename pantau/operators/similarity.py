@@ -40,7 +40,9 @@ def near_duplicates(df: DataFrame, threshold: float = 0.8, bands: int = 12, rows
     kept only if their exact Jaccard index passes; then every pair of member
     ids is output, including the pairs inside one group (similarity 1).
     """
-    sh = shingles(df).withColumn("set_key", F.xxhash64(F.array_sort("sh")))
+    ordered = F.array_sort("sh")
+    # Two hashes, so that different sets do not meet by chance however many there are.
+    sh = shingles(df).withColumn("set_key", F.struct(F.xxhash64(ordered).alias("a"), F.xxhash64(F.lit(seed), ordered).alias("b")))
     members = sh.select("set_key", "id")
     sets = sh.groupBy("set_key").agg(F.first("sh").alias("sh"))
     hashes = [_least_hash("sh", seed, i) for i in range(bands * rows)]

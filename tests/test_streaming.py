@@ -214,6 +214,15 @@ def test_sessions_end_after_more_than_the_gap(spark):
     assert sorted((r.screen_name, r.posts) for r in found) == [("a", 2), ("b", 1), ("b", 1)]
 
 
+def test_ingest_writes_one_file_a_day(spark, mid_dir):
+    out = tempfile.mkdtemp(dir="/tmp", prefix="ingest-files-")
+    stream = feed.read_post_stream(spark, "parquet", os.path.join(mid_dir, "[f]eed_messages.parquet"))
+    jobs.land_raw_posts(stream.repartition(6), f"{out}/lake", f"{out}/ck")
+    days = [d for d in os.listdir(f"{out}/lake") if d.startswith("local_date")]
+    assert len(days) > 10
+    assert all(len([f for f in os.listdir(f"{out}/lake/{d}") if f.endswith(".parquet")]) == 1 for d in days)
+
+
 def test_lake_to_curated_equals_backfill(spark, mid_dir):
     src = tempfile.mkdtemp(dir="/tmp", prefix="raw-src-")
     out = tempfile.mkdtemp(dir="/tmp", prefix="raw-out-")
