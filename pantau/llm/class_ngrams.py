@@ -125,7 +125,8 @@ def exchange(bigrams: np.ndarray, movable: int, classes: int = CLASSES, sweeps:
             value = (gain(rows + right) - gain(rows)).sum(1) + (gain(columns + left) - gain(columns)).sum(1)
             cell, r, l = np.diag(table)[:classes], right[:classes], left[:classes]
             value += gain(cell + r + l + same) + gain(cell) - gain(cell + r) - gain(cell + l)
-            for margin, n in ((rows.sum(1), right.sum() + same), (columns.sum(1), left.sum() + same)):
+            # The word's neighbours keep their bigrams with it, whichever class it joins.
+            for margin, n in ((rows.sum(1) + l, right.sum() + same), (columns.sum(1) + r, left.sum() + same)):
                 value -= gain(margin + n) - gain(margin)
             new = int(value.argmax())
             table[new] += right
@@ -215,6 +216,7 @@ class Lexicon:
     words: DataFrame  # word, n, class, weight: the share of its class that the word has
     frequent: dict[bytes, tuple[int, int, int]]  # word: class, count and weight
     unit_class: np.ndarray
+    units: Units
 
 
 @dataclass(frozen=True)
@@ -231,8 +233,8 @@ class ClassModel:
     emissions: np.ndarray  # log10 of the total that an emission from each class is divided by
 
 
-def train(texts: DataFrame) -> ClassModel:
-    """A model of all ``text`` rows; null texts count as empty. Without rows every word is unknown."""
+def learn_words(texts: DataFrame) -> Lexicon:
+    """The classes of all words of the ``text`` rows, and every word's count."""
     top = count_words(texts).orderBy(F.desc("n"), "word").limit(CLUSTERED).collect()
     units = Units((bytes(r.word), i) for i, r in enumerate(top))
     units[b"\n"] = END
@@ -253,10 +255,19 @@ def train(texts: DataFrame) -> ClassModel:
             break
         least = step.n
     frequent = words.where(F.col("n") >= least).collect() if least is not None else []
-    lexicon = Lexicon(
-        words.where(F.col("n") < least) if least is not None else words,
-        {bytes(r.word): (r["class"], r.n, r.weight) for r in frequent}, unit_class)
-    table = count_transitions(texts, lexicon)
+    return Lexicon(words, {bytes(r.word): (r["class"], r.n, r.weight) for r in frequent}, unit_class, units)
+
+
+def train(texts: DataFrame) -> ClassModel:
+    """A model of all ``text`` rows; null texts count as empty. Without rows every word is unknown."""
+    lexicon = learn_words(texts)
+    return fit(lexicon, classify(texts.select(F.lit(None).cast("string").alias("doc_id"), "text"), lexicon))
+
+
+def fit(lexicon: Lexicon, classified: DataFrame) -> ClassModel:
+    """A model from the texts that ``lexicon`` was learned from, once they are classified."""
+    words, unit_class, units = lexicon.words, lexicon.unit_class, lexicon.units
+    table = count_transitions(classified, int(unit_class[END]))
     size, n_tokens, n_types = np.zeros(len(table)), 0, 0
     for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("words")).collect():
         size[r["class"]] = r.weight
@@ -279,11 +290,11 @@ def train(texts: DataFrame) -> ClassModel:
     )
 
 
-CLASSED = "_row long, word binary, at long, classes binary, n_tokens long, n_known long, base double, given double"
+CLASSED = "_row long, doc string, word binary, at long, classes binary, n_tokens long, n_known long, base double, given double"
 
 
 def classify(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each ``_row`` with the classes of its ``text``, one byte a token, and what its words add up to.
+    """``doc_id`` of every row with the classes of its ``text``, one byte a token, and what its words add up to.
 
     ``placed`` corrects ``classes`` for words outside the frequent ones: 256 times the
     place of the token, plus its class. ``base`` and ``given`` sum the log10 of the
@@ -309,7 +320,7 @@ def classify(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
                 first += len(begins)
                 # A key of its own for each text, which no word can equal, carries the sums.
                 yield pd.DataFrame({
-                    "_row": rows, "word": [b"\xff%d" % r for r in rows], "at": -1,
+                    "_row": rows, "doc": batch["doc"].iloc[first - len(begins) : first], "word": [b"\xff%d" % r for r in rows], "at": -1,
                     "classes": [classes[a:b].tobytes() for a, b in zip(begins, ends)], "n_tokens": ends - begins,
                     "n_known": np.add.reduceat(known[ids].astype("int64"), begins),
                     "base": np.add.reduceat(base[ids], begins), "given": np.add.reduceat(given[ids], begins),
@@ -317,16 +328,22 @@ def classify(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
                 if names:
                     owner = np.searchsorted(begins, rare, "right") - 1
                     yield pd.DataFrame({
-                        "_row": rows[owner], "word": names, "at": rare - begins[owner], "classes": None,
+                        "_row": rows[owner], "doc": None, "word": names, "at": rare - begins[owner], "classes": None,
                         "n_tokens": 0, "n_known": 0, "base": 0.0, "given": 0.0})
 
+    # Words that every task knows are never looked up here.
+    least = min((n for _, n, _ in frequent.values()), default=None)
     rare = lexicon.words.select("word", "n", "class", "weight")
-    return texts.select("_row", "text").mapInPandas(look_up, CLASSED).join(rare, "word", "left").groupBy("_row").agg(
+    rare = rare if least is None else rare.where(F.col("n") < least)
+    rows = texts.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").cast("string").alias("doc"), "text")
+    sums = rows.mapInPandas(look_up, CLASSED).join(rare, "word", "left").groupBy("_row").agg(
+        F.max("doc").cast(texts.schema["doc_id"].dataType).alias("doc_id"),
         F.max("classes").alias("classes"), F.collect_list(F.col("at") * 256 + F.col("class")).alias("placed"),
         F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"),
         F.sum(F.col("base") + F.coalesce(F.log10(F.col("n") + 1), F.lit(0.0))).alias("base"),
         F.sum(F.col("given") + F.coalesce(F.log10("weight"), F.lit(0.0))).alias("given"),
     )
+    return sums.drop("_row")
 
 
 def _joined(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -338,9 +355,8 @@ def _joined(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return classes, begins
 
 
-def count_transitions(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """How often each class follows each other one, every word in its own class."""
-    end = int(lexicon.unit_class[END])
+def count_transitions(classified: DataFrame, end: int) -> np.ndarray:
+    """How often each class follows each other one in classified texts; ``end`` is the end mark's."""
     k = end + 1
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -352,8 +368,7 @@ def count_transitions(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
         used = total.nonzero()[0]
         yield pd.DataFrame({"pair": used, "n": total[used]})
 
-    numbered = texts.select("text").withColumn("_row", F.monotonically_increasing_id())
-    counted = classify(numbered, lexicon).select("classes", "placed").mapInPandas(count, "pair long, n long")
+    counted = classified.select("classes", "placed").mapInPandas(count, "pair long, n long")
     rows = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(k * k)
     counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
@@ -367,31 +382,41 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     each count, ``n_tokens`` counts words and the end of the text, ``n_known`` those
     seen in training. A null text counts as empty: it has only its end.
     """
+    return rate(classify(docs, model.words), model)
+
+
+def rate(classified: DataFrame, model: ClassModel) -> DataFrame:
+    """The log10 probabilities (see ``score``) of classified texts."""
     transitions, emissions, end = model.transitions, model.emissions, int(model.unit_class[END])
     base_size = float(np.log10(model.tokens + model.types + 1))
-    ended = float(np.log10(model.texts + 1))
+    ended, model_texts = float(np.log10(model.texts + 1)), model.texts
 
-    def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 classes, begins = _joined(batch)
                 before = np.concatenate([[end], classes[:-1]])
                 moves = np.add.reduceat(transitions[before, classes] - emissions[classes], begins)
                 yield pd.DataFrame({
-                    "_row": batch["_row"], "n_tokens": batch["n_tokens"], "n_known": batch["n_known"] + (model_texts > 0),
+                    "doc": batch["doc"], "n_tokens": batch["n_tokens"], "n_known": batch["n_known"] + (model_texts > 0),
                     "base_score": batch["base"] + ended - batch["n_tokens"] * base_size, "score": batch["given"] + moves})
 
-    model_texts = model.texts
-    numbered = docs.select("doc_id", "text").withColumn("_row", F.monotonically_increasing_id())
-    sums = classify(numbered, model.words).mapInPandas(rate, "_row long, n_tokens long, n_known long, base_score double, score double")
-    return numbered.select("_row", "doc_id").join(sums, "_row").drop("_row")
+    rows = classified.withColumn("doc", F.col("doc_id").cast("string")).drop("doc_id")
+    rated = rows.mapInPandas(add_up, "doc string, n_tokens long, n_known long, base_score double, score double")
+    return rated.select(F.col("doc").cast(classified.schema["doc_id"].dataType).alias("doc_id"), "n_tokens", "n_known", "base_score", "score")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log10 probability of every document under a model of all but a held-out seventh of the ids."""
+    """Log10 probability of every document under a model of all but a held-out seventh of the ids.
+
+    All texts are classified once; the model takes its transitions from the training texts among them.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = train(docs.where(~in_fold("doc_id", 7, 2)))
-    return score(docs, model).select(
-        "doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known",
+    held_out = in_fold("doc_id", 7, 2)
+    lexicon = learn_words(docs.where(~held_out))
+    classified = stage(classify(docs, lexicon), "classified")
+    model = fit(lexicon, classified.where(~held_out))
+    return rate(classified, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )

@@ -123,8 +123,9 @@ def credentials(docs: DataFrame, scope: int = 300) -> DataFrame:
                 ))
             yield pd.DataFrame(rows, columns=["secrets", "links"])
 
-    found = docs.withColumn("_found", search("text"))
-    return found.withColumns({"secrets": F.col("_found.secrets"), "links": F.col("_found.links")}).drop("_found")
+    found = docs.select(F.struct(*docs.columns).alias("row"), search("text").alias("found"))
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("secrets", "links")]
+    return found.select(*kept, "found.secrets", "found.links")
 
 
 def redact(docs: DataFrame, scope: int = 300, mark: str = "[secret]") -> DataFrame:

@@ -122,14 +122,16 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     return hits.select("doc_id", "text_key", covered("_spans").alias("n_hit"), ids.alias("item_ids"))
 
 
-def _same_document() -> Column:
-    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+def _same_document(doc_id, text) -> Column:
+    return F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key"))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text contains a benchmark passage."""
-    found = contamination(docs, items).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return docs.join(broadcast_if_small(found, "contaminated"), _same_document(), "left_anti")
+    """``docs`` without the rows whose text contains a benchmark passage; all columns stay, whatever their names."""
+    found = contamination(docs.select("doc_id", "text"), items).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    clean = rows.join(broadcast_if_small(found, "contaminated"), _same_document("row.doc_id", "row.text"), "left_anti")
+    return clean.select("row.*")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

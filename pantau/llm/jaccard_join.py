@@ -255,10 +255,12 @@ def first_of_each_class(docs: DataFrame) -> DataFrame:
     kept = kept.select(F.col("class_key").alias("_class"), "_kept.doc_id", F.col("_kept.text_key").alias("_text")).withColumnRenamed("doc_id", "_doc")
     marked = rows.join(kept, (F.col("class_key") == F.col("_class")) & F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_text")), "left")
     marked = marked.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("_text").isNotNull().alias("_stays"), (F.col("n") > 1).alias("_again"))
-    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    joined = docs.join(broadcast_if_small(marked.where("not _stays or _again"), "copies"), here, "left")
-    single = joined.where("_id is null and _key is null").select(*docs.columns)
-    return single.unionByName(joined.where("_stays").dropDuplicates(["_id", "_key"]).select(*docs.columns))
+    # The row travels as one column, so that its own columns can have any names.
+    whole = docs.select(F.struct(*docs.columns).alias("row"))
+    here = F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_key"))
+    joined = whole.join(broadcast_if_small(marked.where("not _stays or _again"), "copies"), here, "left")
+    single = joined.where("_id is null and _key is null").select("row.*")
+    return single.unionByName(joined.where("_stays").dropDuplicates(["_id", "_key"]).select("row.*"))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

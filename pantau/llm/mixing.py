@@ -90,15 +90,17 @@ def mix(docs: DataFrame, seed: int = 42) -> DataFrame:
     key = ["doc_id", "source", "text_key"]
     taken = copies(docs, seed).groupBy(*key).agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
     taken = taken.select(*(F.col(k).alias(f"_{k}") for k in key), "_copies", "_rows").where("_copies > 0")
-    same = [F.col("doc_id").eqNullSafe(F.col("_doc_id")), F.col("source").eqNullSafe(F.col("_source")), F.xxhash64("text") == F.col("_text_key")]
-    joined = docs.join(taken, same)
+    # The row travels as one column, so that its own columns can have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = [F.col("row.doc_id").eqNullSafe(F.col("_doc_id")), F.col("row.source").eqNullSafe(F.col("_source")), F.xxhash64("row.text") == F.col("_text_key")]
+    joined = rows.join(taken, same)
     alike = Window.partitionBy("_doc_id", "_source", "_text_key").orderBy(F.lit(1))
     # Only repeated rows need a number; the rest take all their copies.
     once = joined.where("_rows = 1").withColumn("_i", F.lit(1))
     repeated = joined.where("_rows > 1").withColumn("_i", F.row_number().over(alike))
     share = F.floor(F.col("_copies") * F.col("_i") / F.col("_rows")) - F.floor(F.col("_copies") * (F.col("_i") - 1) / F.col("_rows"))
     out = once.unionByName(repeated).withColumn("_share", share.cast("int")).where("_share > 0")
-    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_share"))).select(*docs.columns)
+    return out.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_share"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,6 +55,27 @@ class OrdinalModel:
         return 1 / (1 + np.exp(-np.clip(values - self.thresholds, -30, 30)))
 
 
+def _thresholds(cuts: np.ndarray) -> np.ndarray:
+    """Rising thresholds from the first one and the logarithms of the gaps after it."""
+    return np.cumsum(np.concatenate([cuts[:1], np.exp(cuts[1:])]))
+
+
+def likelihood(value: np.ndarray, thresholds: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log probability of each row's grade, and its derivatives by the row's value and by each threshold.
+
+    A grade's probability is that of reaching it less that of reaching the next one.
+    """
+    n, rows = len(value), np.arange(len(value))
+    tails = 1 / (1 + np.exp(-np.clip(value[:, None] - thresholds, -30, 30)))
+    tails = np.concatenate([np.ones((n, 1)), tails, np.zeros((n, 1))], 1)
+    low, high = tails[rows, label], tails[rows, label + 1]
+    chance = np.maximum(low - high, 1e-12)
+    push = np.zeros((n, len(thresholds) + 2))
+    push[rows, label] -= low * (1 - low) / chance
+    push[rows, label + 1] += high * (1 - high) / chance
+    return np.log(chance), 1 - low - high, push[:, 1:-1]
+
+
 def fit(sample: DataFrame, grades: int, rounds: int = 300, rate: float = 0.05, penalty: float = 1e-6) -> OrdinalModel:
     """Fit on ``text, label`` rows with labels from 0 to ``grades - 1``.
 
@@ -82,20 +103,19 @@ def fit(sample: DataFrame, grades: int, rounds: int = 300, rate: float = 0.05, p
     row = np.repeat(np.arange(n), np.diff(columns.offsets.to_numpy()))
     bucket, share = columns.flatten().to_numpy(), got["shares"].combine_chunks().flatten().to_numpy()
     extra = got["extra"].combine_chunks().flatten().to_numpy().reshape(n, EXTRA)
-    reached = (label[:, None] > np.arange(grades - 1)).astype("float64")
-    state = np.concatenate([weights, thresholds])
+    state = np.concatenate([weights, thresholds[:1], np.log(np.diff(thresholds))])  # gaps stay positive
     mean, spread = np.zeros_like(state), np.zeros_like(state)
     for step in range(1, rounds + 1):
-        weights, thresholds = state[: BUCKETS + EXTRA], np.sort(state[BUCKETS + EXTRA :])
+        weights, cuts = state[: BUCKETS + EXTRA], state[BUCKETS + EXTRA :]
         value = np.bincount(row, share * weights[bucket], n) + extra @ weights[BUCKETS:]
-        # The derivative of the summed log likelihood of "reached grade k" over all k.
-        error = 1 / (1 + np.exp(-np.clip(value[:, None] - thresholds, -30, 30))) - reached
-        pull = error.sum(1)
-        slope = np.concatenate([np.bincount(bucket, share * pull[row], BUCKETS), pull @ extra, -error.sum(0)]) / n
+        _, pull, push = likelihood(value, _thresholds(cuts), label)
+        # A gap moves every threshold above it.
+        later = np.cumsum(push.sum(0)[::-1])[::-1] * np.concatenate([[1.0], np.exp(cuts[1:])])
+        slope = -np.concatenate([np.bincount(bucket, share * pull[row], BUCKETS), pull @ extra, later]) / n
         slope += penalty * state
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         state = state - rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
-    return OrdinalModel(state[: BUCKETS + EXTRA], np.sort(state[BUCKETS + EXTRA :]))
+    return OrdinalModel(state[: BUCKETS + EXTRA], _thresholds(state[BUCKETS + EXTRA :]))
 
 
 def grade(docs: DataFrame, model: OrdinalModel) -> DataFrame:

@@ -7,8 +7,8 @@ reported and raises what is aimed at somebody. Only the clause total counts, so
 a quoted or denied insult weighs less than one aimed at the reader.
 
 Insults and their weights are learned from labelled texts, as whole words and as
-stems, since insults inflect and form compounds; the function words are short
-fixed lists for English, German, French and Spanish.
+stems, since insults inflect and form compounds, and so is how much each modifier
+counts; the function words are short fixed lists for English, German, French and Spanish.
 """
 
 from __future__ import annotations
@@ -35,11 +35,12 @@ FUNCTION_WORDS = {
     REPORT: "said says wrote called quoted sagte schrieb nannte dit écrit dijo escribió llamó",
 }
 WORDS = {word: symbol for symbol, words in FUNCTION_WORDS.items() for word in words.split()}
-THREAT_WEIGHT = 0.2  # a threat verb needs a target in its clause to weigh this much
 
-# The clause automaton: the factor that a state puts on an insult or threat after it.
-# States are sets of what the clause has shown so far.
-FACTORS = {TARGET: 1.5, NEGATION: 0.6, REPORT: 0.6}
+# The clause automaton: the factor that a state puts on an insult or threat. States are sets
+# of what the clause has shown: a target on either side, negation and reported speech before it.
+# A threat verb weighs something only beside a target. These values hold unless labels speak against them.
+FACTORS = {THREAT: 0.2, TARGET: 1.5, NEGATION: 0.6, REPORT: 0.6}
+STATES = (TARGET, NEGATION, REPORT)
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;\n]")
@@ -54,51 +55,68 @@ class Grammar:
     insults: dict[str, float]
     intercept: float = -3.0
     slope: float = 6.0
+    factors: dict[int, float] = field(default_factory=FACTORS.copy)
     heads: frozenset[str] = field(init=False, repr=False)
+    scale: np.ndarray = field(init=False, repr=False)
 
     def __post_init__(self):
         entries = {*self.insults, *(w + END for w in FUNCTION_WORDS[THREAT].split())}
         object.__setattr__(self, "heads", frozenset(e[: STEMS[0]] for e in entries))
+        object.__setattr__(self, "scale", scale(self.factors))
 
     def insult(self, word: str) -> float:
         """The weight of a word: that of its strongest entry, 0 if it has none."""
         return max(self.insults.get(word + END, 0.0), *(self.insults.get(word[:n], 0.0) for n in STEMS))
 
-    def clause_weight(self, words: list[str]) -> float:
-        """The weight of one clause of lower-case words: insults and aimed threats under its modifiers."""
-        seen: set[int] = set()
+    def read_clause(self, words: list[str], parts: np.ndarray) -> None:
+        """Add a clause of lower-case words to ``parts``: insult weights by state, then threats by state."""
+        state = 0
         found: list[tuple[int, float]] = []
         for word in words:
             if weight := self.insult(word):
-                found.append((INSULT, weight * math.prod(FACTORS[s] for s in seen)))
+                found.append((state, weight))
             elif (symbol := WORDS.get(word)) == THREAT:
-                found.append((THREAT, THREAT_WEIGHT * math.prod(FACTORS[s] for s in seen)))
+                found.append((state + 8, 1.0))
             elif symbol is not None:
-                seen.add(symbol)
-        return sum(weight for symbol, weight in found if symbol == INSULT or TARGET in seen)
+                state |= 1 << STATES.index(symbol)
+        for place, weight in found:
+            if state & 1 or place < 8:
+                parts[place | state & 1] += weight
+
+    def parts(self, text: str) -> np.ndarray:
+        """The weights of a text's insults and threats, summed by the state that each stands in."""
+        text, heads, parts = text.lower(), self.heads, np.zeros(16)
+        # Few texts hold a word that begins like an entry, and only their clauses are read.
+        hot = {w for w in set(WORD.findall(text)) if (w + END)[: STEMS[0]] in heads and (self.insult(w) or WORDS.get(w) == THREAT)}
+        if hot:
+            for clause in CLAUSE_END.split(text):
+                if not hot.isdisjoint(words := WORD.findall(clause)):
+                    self.read_clause(words, parts)
+        return parts
 
     def total(self, text: str) -> float:
         """The summed weight of all matched clauses of a text; 0 for an empty one."""
-        text, heads = text.lower(), self.heads
-        # Few texts hold a word that begins like an entry, and only their clauses are read.
-        hot = {w for w in set(WORD.findall(text)) if (w + END)[: STEMS[0]] in heads and (self.insult(w) or WORDS.get(w) == THREAT)}
-        if not hot:
-            return 0.0
-        return sum(self.clause_weight(words) for c in CLAUSE_END.split(text) if not hot.isdisjoint(words := WORD.findall(c)))
+        return float(self.parts(text) @ self.scale)
 
     def probability(self, totals: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * np.log1p(totals), -30, 30)))
 
 
-def totals(texts: DataFrame, grammar: Grammar) -> DataFrame:
-    """Adds ``total``, the summed clause weight of each ``text`` (null counts as empty)."""
+def scale(factors: dict[int, float]) -> np.ndarray:
+    """What each state of the clause automaton multiplies an insult by, then a threat."""
+    insults = np.array([math.prod(factors[s] for i, s in enumerate(STATES) if state >> i & 1) for state in range(8)])
+    return np.concatenate([insults, insults * factors[THREAT]])
 
-    @F.pandas_udf("double")
-    def total(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+
+def part_sums(texts: DataFrame, grammar: Grammar) -> DataFrame:
+    """Adds ``parts``, the weights in each ``text`` by state (null counts as empty)."""
+
+    @F.pandas_udf("array<double>")
+    def parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([grammar.total(t or "") for t in batch], dtype="float64")
+            yield pd.Series([grammar.parts(t or "") for t in batch])
 
-    return texts.withColumn("total", total("text"))
+    return texts.withColumn("parts", parts("text"))
 
 
 def fit_line(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> tuple[float, float]:
@@ -111,13 +129,39 @@ def fit_line(x: np.ndarray, y: np.ndarray, rounds: int = 30) -> tuple[float, flo
     return float(w[0]), float(w[1])
 
 
-def fit(sample: DataFrame, max_entries: int = 1000, min_documents: int = 3) -> Grammar:
-    """Learn insult words and calibration from ``text, label`` rows (label 1: toxic).
+def fit_factors(parts: np.ndarray, y: np.ndarray, sweeps: int = 3) -> tuple[dict[int, float], float, float]:
+    """The clause factors, intercept and slope that make the labels likeliest.
+
+    Each factor in turn takes the best of some multiples of its usual value; one that
+    the labels do not speak for stays as it is.
+    """
+
+    def loss(factors: dict[int, float]) -> tuple[float, float, float]:
+        x = np.log1p(parts @ scale(factors))
+        intercept, slope = fit_line(x, y)
+        odds = np.clip(intercept + slope * x, -30, 30)
+        distance = sum(math.log(factors[s] / FACTORS[s]) ** 2 for s in factors)
+        return float((np.log1p(np.exp(odds)) - y * odds).sum() + 0.5 * distance), intercept, slope
+
+    best, factors = loss(FACTORS), FACTORS.copy()
+    for _ in range(sweeps):
+        before = best[0]
+        for symbol in factors:
+            for multiple in (0.1, 0.25, 0.5, 0.75, 1.0, 1.5, 2.5, 5.0):
+                tried = factors | {symbol: FACTORS[symbol] * multiple}
+                if (own := loss(tried))[0] < best[0] - 1e-9:
+                    best, factors = own, tried
+        if best[0] == before:
+            break
+    return factors, best[1], best[2]
+
+
+def fit(sample: DataFrame, min_documents: int = 3) -> Grammar:
+    """Learn insult words, clause factors and calibration from ``text, label`` rows (label 1: toxic).
 
     A word or stem is an insult when its log odds of being in a toxic text stay above
-    2 by two standard errors; the ``max_entries`` strongest are kept. Copies of a text
-    count once. ``sample`` must be of bounded size: its totals are brought to the
-    driver for calibration.
+    2 by two standard errors. Copies of a text count once. ``sample`` must be of bounded
+    size: its words' strengths and its sums by state are brought to the driver.
     """
     sample = sample.groupBy("text").agg(F.max("label").alias("label"))
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -136,15 +180,14 @@ def fit(sample: DataFrame, max_entries: int = 1000, min_documents: int = 3) -> G
     odds = F.log(F.col("t") / (toxic + 1)) - F.log(F.col("c") / (clean + 1))
     strength = (odds - 2 * F.sqrt(1 / F.col("t") + 1 / F.col("c"))).alias("strength")
     kept = counts.where(F.col("t") > min_documents).select("word", strength).where("strength > 2")
-    found = kept.orderBy(F.desc("strength"), "word").limit(max_entries).collect()
-    strengths = {r.word: r.strength for r in found}
+    strengths = {r.word: r.strength for r in kept.orderBy(F.desc("strength"), "word").collect()}
     # A stem earns its place by being a stronger sign than any one word that begins with it.
     covered = {w[:n]: max(strengths[x] for x in strengths if x.endswith(END) and x.startswith(w[:n]))
                for w in strengths if w.endswith(END) for n in STEMS}
     grammar = Grammar({w: x / 4 for w, x in strengths.items() if w.endswith(END) or x > covered.get(w, 0)})
-    rows = totals(sample, grammar).select("total", "label").toPandas()
-    intercept, slope = fit_line(np.log1p(rows["total"].to_numpy()), rows["label"].to_numpy(dtype="float64"))
-    return Grammar(grammar.insults, intercept, slope)
+    rows = part_sums(sample, grammar).select("parts", "label").toPandas()
+    factors, intercept, slope = fit_factors(np.stack(rows["parts"]), rows["label"].to_numpy(dtype="float64"))
+    return Grammar(grammar.insults, intercept, slope, factors)
 
 
 def score(docs: DataFrame, grammar: Grammar) -> DataFrame:

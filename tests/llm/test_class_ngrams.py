@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from pantau.llm import class_ngrams as lm
 
 
@@ -66,6 +68,32 @@ def test_probabilities_of_next_words_sum_to_one(spark):
     assert total == pytest.approx(10**first, rel=1e-6)
 
 
+def test_scores_stay_with_their_documents(spark):
+    model = lm.train(spark.createDataFrame([(f"w{i % 40} w{i % 7}",) for i in range(400)], "text string"))
+    docs = spark.createDataFrame([((1 << 60) + i if i else None, " ".join(["w1"] * i)) for i in range(300)], "doc_id long, text string")
+    for rows in (docs, docs.repartition(7), docs.repartition(3).orderBy(F.desc("doc_id"))):
+        assert {(r.doc_id, r.n_tokens) for r in lm.score(rows, model).collect()} == {((1 << 60) + i if i else None, i + 1) for i in range(300)}
+
+
+def test_exchange_finds_the_best_class_for_every_word():
+    """No single word can move to another class and make the text likelier."""
+    rng = np.random.default_rng(3)
+    bigrams = np.zeros((13, 13))
+    np.add.at(bigrams, tuple(rng.integers(0, 13, (2, 600))), 1)
+    own = lm.exchange(bigrams, 12, classes=3, sweeps=50)
+
+    def likelihood(classes):
+        member = np.eye(4)[classes]
+        table = member.T @ bigrams @ member
+        gain = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+        return gain(table) - gain(table.sum(0)) - gain(table.sum(1))
+
+    best = likelihood(own)
+    for word in range(12):
+        for other in range(3):
+            assert likelihood(np.where(np.arange(13) == word, other, own)) <= best + 1e-6
+
+
 def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = lm.train(none)

@@ -20,6 +20,42 @@ def test_clauses_under_modifiers():
     assert total("idiot " * 20_000) == 20_000 and total("a" * 200_000) == 0
 
 
+def test_a_target_counts_on_either_side():
+    assert GRAMMAR.total("idiot, you") == GRAMMAR.total("you idiot") == 1.5
+    assert GRAMMAR.total("an idiot, she said") == 1.0
+
+
+def test_clause_factors_follow_the_labels(spark):
+    """In these made-up texts only what is neither denied nor reported is called toxic."""
+    rng = random.Random(2)
+    frames = [("an idiot", 1, 80), ("you idiot", 1, 80), ("not an idiot", 0, 15), ("she said idiot", 0, 15), ("a fine day", 0, 400), ("you did well", 0, 400)]
+    rows = [(f"{' '.join(rng.choices('abcdefgh', k=6))}. {text}", label) for text, label, n in frames for _ in range(n)]
+    grammar = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
+    assert all(grammar.factors[s] < toxicity.FACTORS[s] for s in (toxicity.NEGATION, toxicity.REPORT))
+    chance = lambda text: grammar.probability(np.array([grammar.total(text)]))[0]
+    assert chance("an idiot") > 0.5 > chance("not an idiot") and chance("he said idiot") < 0.5
+
+
+def test_ordinal_likelihood_and_its_derivatives():
+    rng = np.random.default_rng(1)
+    value, cuts, label = rng.normal(size=40), np.array([-0.7, 0.2, 1.5]), rng.integers(0, 4, 40)
+    chance, pull, push = quality.likelihood(value, cuts, label)
+    every = [np.exp(quality.likelihood(value, cuts, np.full(40, g))[0]) for g in range(4)]
+    assert np.allclose(np.sum(every, 0), 1)
+    step = 1e-6
+    assert np.allclose(pull, (quality.likelihood(value + step, cuts, label)[0] - chance) / step, atol=1e-4)
+    for k in range(3):
+        moved = cuts + step * (np.arange(3) == k)
+        assert np.allclose(push[:, k], (quality.likelihood(value, moved, label)[0] - chance) / step, atol=1e-4)
+
+
+def test_fitted_thresholds_are_the_likeliest(spark):
+    """Without anything to tell texts apart, the tails are the shares of the grades."""
+    rows = [("same text", g) for g in [0] * 20 + [1] * 30 + [2] * 50]
+    model = quality.fit(spark.createDataFrame(rows, "text string, label int"), grades=3, rounds=2000)
+    assert model.tails(["same text"])[0] == pytest.approx([0.8, 0.5], abs=0.01)
+
+
 def held_out_accuracy(spark, query, column, small):
     rows = query(spark, small).where("held_out").toPandas()
     labels = spark.read.parquet(f"{small}/labels.parquet").toPandas().merge(rows, on="doc_id")
