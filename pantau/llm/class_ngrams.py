@@ -13,7 +13,6 @@ frequent words travel to every task; the rest are joined.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,73 +31,69 @@ CLUSTERED = 1000  # words that exchange clustering moves one at a time, before a
 CLASSES = 64
 ENDINGS = 64  # classes that other words start from, by a hash of their last two bytes; unseen words stay there
 LEXICON = 100_000  # words whose classes and counts are copied to every task, at most
-CHUNK = 4_000_000  # characters that a task splits into words at a time
+CHUNK = 8_000_000  # bytes of text that a task splits into words at a time, or one longer text
 
 
-def words(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, A-Z in lower case; none for null."""
-    return (text or "").encode().lower().split()
+def split(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """Texts as numbers of their words, with the distinct words so numbered and where each text begins.
 
+    Words stand between ASCII white space, with A-Z in lower case. Every text is closed by
+    an empty word, its end mark; an empty or null text has nothing else.
+    """
+    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype="int64")
+    at = 0
+    while at < len(texts):
+        upto = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + CHUNK, "right")))
+        part = pc.ascii_lower(pc.fill_null(texts.slice(at, upto - at), ""))
+        # The space leaves an empty word after the last one.
+        tokens = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(part, " ", "")))
+        coded = tokens.flatten().dictionary_encode()
+        yield coded.indices.to_numpy().astype("int64"), coded.dictionary.cast(pa.binary()), tokens.offsets.to_numpy()[:-1].astype("int64")
+        at = upto
 
-class Units(dict):
-    """Unit numbers by word: clustered words first, then one unit for each ending, then the end of a text."""
 
-    def __missing__(self, word: bytes) -> int:
-        return CLUSTERED + zlib.crc32(word[-2:]) % ENDINGS
+END = CLUSTERED + ENDINGS
 
 
-END = CLUSTERED + ENDINGS
+def units(words: pa.Array, clustered: pa.Array) -> np.ndarray:
+    """Unit numbers of words: clustered words come first, then one unit for each ending, then the end mark."""
+    endings = pc.binary_slice(words, -2).dictionary_encode()
+    of_ending = np.array([CLUSTERED + zlib.crc32(e) % ENDINGS for e in endings.dictionary.to_pylist()], dtype="int64")
+    place = pc.fill_null(pc.index_in(words, clustered), -1).to_numpy()
+    own = np.where(place < 0, of_ending[endings.indices.to_numpy()], place)
+    return np.where(pc.binary_length(words).to_numpy() == 0, END, own)
 
 
-def count_words(texts: DataFrame, most: int = 300_000) -> DataFrame:
-    """``word, n`` over all ``text`` rows; each task sums up to ``most`` words before it hands them on."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word, n`` over all ``text`` rows, without end marks."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[bytes] = Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(words(text))
-                if len(seen) > most:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+            for ids, distinct, _ in split(batch.column("text")):
+                yield pa.RecordBatch.from_arrays([distinct, pa.array(np.bincount(ids, minlength=len(distinct)))], ["word", "n"])
 
-    return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = texts.select("text").mapInArrow(count, "word binary, n long")
+    return counted.where(F.length("word") > 0).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
+def count_bigrams(texts: DataFrame, clustered: pa.Array) -> np.ndarray:
     """How often each unit follows each other one; a text is framed by its end mark. Bounded by the number of units."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((END + 1) ** 2, dtype=np.int64)
         for batch in batches:
-            for ids, _, _ in _numbered(batch["text"], units.__getitem__):
-                pairs, n = np.unique(np.concatenate([[END], ids[:-1]]) * (END + 1) + ids, return_counts=True)
-                total[pairs] += n
+            for ids, distinct, _ in split(batch.column("text")):
+                own = units(distinct, clustered)[ids]
+                total += np.bincount(np.concatenate([[END], own[:-1]]) * (END + 1) + own, minlength=len(total))
         used = total.nonzero()[0]
-        yield pd.DataFrame({"pair": used, "n": total[used]})
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "n"])
 
-    rows = texts.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    rows = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((END + 1) ** 2)
     counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
     return counts.reshape(END + 1, END + 1)
 
 
-def _numbered(texts: pd.Series, number) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
-    """Texts as unit numbers, each closed by the end mark, with their words and where each text begins."""
-    at = 0
-    while at < len(texts):
-        tokens: list[bytes] = []
-        begins, size = [], 0
-        while at < len(texts) and size < CHUNK:
-            begins.append(len(tokens))
-            tokens += words(texts.iloc[at])
-            tokens.append(b"\n")  # no word holds white space
-            size += len(texts.iloc[at] or "")
-            at += 1
-        yield np.fromiter(map(number, tokens), np.int64, len(tokens)), tokens, np.array(begins)
-
-
 def exchange(bigrams: np.ndarray, movable: int, classes: int = CLASSES, sweeps: int = 6) -> np.ndarray:
     """The class of each unit. The first ``movable`` units are clustered, the others keep a class each.
 
@@ -140,7 +135,7 @@ def exchange(bigrams: np.ndarray, movable: int, classes: int = CLASSES, sweeps:
     return own
 
 
-def count_neighbours(texts: DataFrame, units: Units, unit_class: np.ndarray) -> DataFrame:
+def count_neighbours(texts: DataFrame, clustered: pa.Array, unit_class: np.ndarray) -> DataFrame:
     """``word, pairs`` of every word that is not clustered yet: how often each class stands beside it.
 
     With k classes, a pair is ``side + 2 * k * times``; ``side`` is the class before the
@@ -150,19 +145,15 @@ def count_neighbours(texts: DataFrame, units: Units, unit_class: np.ndarray) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers: defaultdict[bytes, int] = defaultdict()
-            numbers.default_factory = numbers.__len__
-            for ids, _, _ in _numbered(batch.column("text").to_pandas(), numbers.__getitem__):
-                own = np.fromiter(map(units.__getitem__, numbers), np.int64, len(numbers))
+            for ids, distinct, _ in split(batch.column("text")):
+                own = units(distinct, clustered)
                 classes = unit_class[own][ids]
                 at = np.flatnonzero(((own >= CLUSTERED) & (own != END))[ids])
                 before = np.where(at > 0, classes[at - 1], unit_class[END])
                 sides, times = np.unique(np.concatenate([ids[at] * 2 * k + before, ids[at] * 2 * k + k + classes[at + 1]]), return_counts=True)
                 found, begins = np.unique(sides // (2 * k), return_index=True)
-                names = list(numbers)
                 pairs = pa.ListArray.from_arrays(pa.array(np.append(begins, len(sides)), pa.int32()), pa.array(sides % (2 * k) + 2 * k * times))
-                yield pa.RecordBatch.from_arrays([pa.array([names[i] for i in found], pa.binary()), pairs], ["word", "pairs"])
-                numbers.clear()
+                yield pa.RecordBatch.from_arrays([distinct.take(pa.array(found)), pairs], ["word", "pairs"])
 
     beside = texts.select("text").mapInArrow(count, "word binary, pairs array<long>")
     return beside.groupBy("word").agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
@@ -196,10 +187,10 @@ def assign(neighbours: DataFrame, unit_class: np.ndarray, table: np.ndarray) ->
     k = len(table)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none = Units()
+        none = pa.array([], pa.binary())
         for batch in batches:
             words, pairs = batch.column("word"), batch.column("pairs")
-            old = unit_class[np.array([none[w] for w in words.to_pylist()], dtype="int64")]
+            old = unit_class[units(words, none)]
             found = pairs.flatten().to_numpy()
             owner = np.repeat(np.arange(len(words)), pc.list_value_length(pairs).to_numpy())
             beside = np.bincount(owner * 2 * k + found % (2 * k), found // (2 * k), len(words) * 2 * k).reshape(-1, 2 * k)
@@ -216,7 +207,7 @@ class Lexicon:
     words: DataFrame  # word, n, class, weight: the share of its class that the word has
     frequent: dict[bytes, tuple[int, int, int]]  # word: class, count and weight
     unit_class: np.ndarray
-    units: Units
+    clustered: pa.Array
 
 
 @dataclass(frozen=True)
@@ -236,16 +227,15 @@ class ClassModel:
 def learn_words(texts: DataFrame) -> Lexicon:
     """The classes of all words of the ``text`` rows, and every word's count."""
     top = count_words(texts).orderBy(F.desc("n"), "word").limit(CLUSTERED).collect()
-    units = Units((bytes(r.word), i) for i, r in enumerate(top))
-    units[b"\n"] = END
-    bigrams = count_bigrams(texts, units)
+    clustered = pa.array([bytes(r.word) for r in top], pa.binary())
+    bigrams = count_bigrams(texts, clustered)
     unit_class = exchange(bigrams, CLUSTERED)
     member = np.eye(unit_class.max() + 1)[unit_class]
-    rest = assign(count_neighbours(texts, units, unit_class), unit_class, member.T @ bigrams @ member)
-    clustered = texts.sparkSession.createDataFrame(
+    rest = assign(count_neighbours(texts, clustered, unit_class), unit_class, member.T @ bigrams @ member)
+    placed = texts.sparkSession.createDataFrame(
         [(bytes(r.word), r.n, int(unit_class[i]), r.n) for i, r in enumerate(top)], "word binary, n long, class int, weight long")
     # Clustered words are always seen, so only other words get one added.
-    words = stage(rest.withColumn("weight", F.col("n") + 1).unionByName(clustered), "word-classes")
+    words = stage(rest.withColumn("weight", F.col("n") + 1).unionByName(placed), "word-classes")
     # The lowest count at which the words at or above it still fit the lexicon.
     steps = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).limit(LEXICON).collect()
     held, least = 0, None
@@ -255,7 +245,7 @@ def learn_words(texts: DataFrame) -> Lexicon:
             break
         least = step.n
     frequent = words.where(F.col("n") >= least).collect() if least is not None else []
-    return Lexicon(words, {bytes(r.word): (r["class"], r.n, r.weight) for r in frequent}, unit_class, units)
+    return Lexicon(words, {bytes(r.word): (r["class"], r.n, r.weight) for r in frequent}, unit_class, clustered)
 
 
 def train(texts: DataFrame) -> ClassModel:
@@ -266,7 +256,8 @@ def train(texts: DataFrame) -> ClassModel:
 
 def fit(lexicon: Lexicon, classified: DataFrame) -> ClassModel:
     """A model from the texts that ``lexicon`` was learned from, once they are classified."""
-    words, unit_class, units = lexicon.words, lexicon.unit_class, lexicon.units
+    words, unit_class = lexicon.words, lexicon.unit_class
+    unit = {word: i for i, word in enumerate(lexicon.clustered.to_pylist())}
     table = count_transitions(classified, int(unit_class[END]))
     size, n_tokens, n_types = np.zeros(len(table)), 0, 0
     for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("words")).collect():
@@ -282,15 +273,15 @@ def fit(lexicon: Lexicon, classified: DataFrame) -> ClassModel:
     weight = 5.0
     with np.errstate(divide="ignore"):
         transitions = np.log10((table + weight * share) / (table.sum(1, keepdims=True) + weight))
-    unit_of = lambda word, own: units[word] if word in units else END + 1 + own
     return ClassModel(
         lexicon, n_texts, n_tokens + n_texts, n_types + (n_texts > 0),
-        {word: (unit_of(word, own), n) for word, (own, n, _) in lexicon.frequent.items()},
+        {word: (unit.get(word, END + 1 + own), n) for word, (own, n, _) in lexicon.frequent.items()},
         np.concatenate([unit_class, np.arange(len(table))]), transitions, np.log10(np.maximum(size, 1)),
     )
 
 
-CLASSED = "_row long, doc string, word binary, at long, classes binary, n_tokens long, n_known long, base double, given double"
+CLASSED = """_row long, word binary, at long,
+    text struct<doc: string, classes: binary, n_tokens: long, n_known: long, base: double, given: double>"""
 
 
 def classify(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -301,49 +292,51 @@ def classify(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     counts plus one and of the weights.
     """
     unit_class, frequent = lexicon.unit_class, lexicon.frequent
-    places = {word: i for i, word in enumerate([*frequent, b"\n"])}
-    own = np.array([*frequent.values(), (unit_class[END], 0, 1)], dtype="int64")
-    parts = [places, own[:, 0], own[:, 1] > 0, np.log10(own[:, 1] + 1), np.log10(own[:, 2])]
+    held = pa.array([*frequent, b""], pa.binary())
+    # The last entry, for words that are not held, adds nothing.
+    entries = np.array([*frequent.values(), (unit_class[END], 0, 1), (0, 0, 1)], dtype="int64")
+    none = pa.array([], pa.binary())
 
-    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, own, known, base, given = parts
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, base, given = entries[:, 1] > 0, np.log10(entries[:, 1] + 1), np.log10(entries[:, 2])
         for batch in batches:
             first = 0
-            for ids, tokens, begins in _numbered(batch["text"], lambda w: places.get(w, -1)):
-                rare = np.flatnonzero(ids < 0)
-                ids[rare] = len(own) - 1  # adds nothing
-                classes = own[ids].astype("uint8")
-                names = [tokens[i] for i in rare]
-                classes[rare] = unit_class[[CLUSTERED + zlib.crc32(w[-2:]) % ENDINGS for w in names]] if names else 0
-                ends = np.append(begins[1:], len(ids))
-                rows = batch["_row"].to_numpy()[first : first + len(begins)]
+            for ids, distinct, begins in split(batch.column("text")):
+                place = pc.fill_null(pc.index_in(distinct, held), -1).to_numpy()
+                classes = np.where(place < 0, unit_class[units(distinct, none)], entries[place, 0]).astype("uint8")[ids]
+                rows = batch.column("_row").slice(first, len(begins)).to_numpy()
+                total = lambda of_entry: pa.array(np.add.reduceat(of_entry[place][ids], begins))
+                ends = np.append(begins, len(ids))
+                text = pa.StructArray.from_arrays([
+                    batch.column("doc").slice(first, len(begins)),
+                    pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends.astype("int32")), pa.py_buffer(classes)]),
+                    pa.array(np.diff(ends)), total(known.astype("int64")), total(base), total(given),
+                ], ["doc", "classes", "n_tokens", "n_known", "base", "given"])
                 first += len(begins)
                 # A key of its own for each text, which no word can equal, carries the sums.
-                yield pd.DataFrame({
-                    "_row": rows, "doc": batch["doc"].iloc[first - len(begins) : first], "word": [b"\xff%d" % r for r in rows], "at": -1,
-                    "classes": [classes[a:b].tobytes() for a, b in zip(begins, ends)], "n_tokens": ends - begins,
-                    "n_known": np.add.reduceat(known[ids].astype("int64"), begins),
-                    "base": np.add.reduceat(base[ids], begins), "given": np.add.reduceat(given[ids], begins),
-                })
-                if names:
-                    owner = np.searchsorted(begins, rare, "right") - 1
-                    yield pd.DataFrame({
-                        "_row": rows[owner], "doc": None, "word": names, "at": rare - begins[owner], "classes": None,
-                        "n_tokens": 0, "n_known": 0, "base": 0.0, "given": 0.0})
+                keys = pa.array([b"\xff%d" % r for r in rows], pa.binary())
+                columns = ["_row", "word", "at", "text"]
+                yield pa.RecordBatch.from_arrays([pa.array(rows), keys, pa.array(np.full(len(rows), -1)), text], columns)
+                rare = np.flatnonzero((place < 0)[ids])
+                owner = np.searchsorted(begins, rare, "right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows[owner]), distinct.take(pa.array(ids[rare])), pa.array(rare - begins[owner]), pa.nulls(len(rare), text.type)], columns)
 
     # Words that every task knows are never looked up here.
     least = min((n for _, n, _ in frequent.values()), default=None)
     rare = lexicon.words.select("word", "n", "class", "weight")
     rare = rare if least is None else rare.where(F.col("n") < least)
     rows = texts.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").cast("string").alias("doc"), "text")
-    sums = rows.mapInPandas(look_up, CLASSED).join(rare, "word", "left").groupBy("_row").agg(
-        F.max("doc").cast(texts.schema["doc_id"].dataType).alias("doc_id"),
-        F.max("classes").alias("classes"), F.collect_list(F.col("at") * 256 + F.col("class")).alias("placed"),
-        F.sum("n_tokens").alias("n_tokens"), (F.sum("n_known") + F.count("n")).alias("n_known"),
-        F.sum(F.col("base") + F.coalesce(F.log10(F.col("n") + 1), F.lit(0.0))).alias("base"),
-        F.sum(F.col("given") + F.coalesce(F.log10("weight"), F.lit(0.0))).alias("given"),
+    found = rows.mapInArrow(look_up, CLASSED).join(rare, "word", "left").groupBy("_row").agg(
+        F.first("text", ignorenulls=True).alias("text"), F.collect_list(F.col("at") * 256 + F.col("class")).alias("placed"),
+        F.count("n").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("base"), F.sum(F.log10("weight")).alias("given"),
+    )
+    return found.select(
+        F.col("text.doc").cast(texts.schema["doc_id"].dataType).alias("doc_id"), "text.classes", "placed", "text.n_tokens",
+        (F.col("text.n_known") + F.col("n")).alias("n_known"),
+        (F.col("text.base") + F.coalesce("base", F.lit(0.0))).alias("base"),
+        (F.col("text.given") + F.coalesce("given", F.lit(0.0))).alias("given"),
     )
-    return sums.drop("_row")
 
 
 def _joined(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -10,6 +11,15 @@ from pyspark.sql import functions as F
 from pantau.llm import class_ngrams as lm
 
 
+def test_texts_are_split_between_white_space(monkeypatch):
+    monkeypatch.setattr(lm, "CHUNK", 12)
+    texts = ["", " \x0b", "A b", None, "\x0cÉ\x1cZ\u00a0x\ty\r\n", "a text longer than all the others", "b b "]
+    found = []
+    for ids, distinct, begins in lm.split(pa.array([None, *texts]).slice(1)):
+        found += [b" ".join(distinct[i].as_py() for i in part) for part in np.split(ids, begins[1:])]
+    assert found == [b" ".join([*(t or "").encode().lower().split(), b""]) for t in texts]
+
+
 def test_exchange_separates_two_languages():
     rng = random.Random(4)
     ids = [rng.randrange(10) + 10 * (i // 50 % 2) for i in range(20_000)]
@@ -39,7 +49,7 @@ def test_scores_of_known_and_unknown_words(spark, monkeypatch):
     train = [line(rng.randrange(60)) for _ in range(200)] + [None, "", "é x É"]
     test = [(i, line(40) + " new new") for i in range(30)] + [(5, None), (None, ""), (7, "A1\tb2"), (7, "A1\tb2")]
     model = lm.train(spark.createDataFrame([(t, 1) for t in train], "text string, n int"))
-    tokens = lambda t: [w.decode() for w in lm.words(t)] + ["\n"]
+    tokens = lambda t: [w.decode() for w in (t or "").encode().lower().split()] + ["\n"]
     c = Counter(w for t in train for w in tokens(t))
     assert (model.tokens, model.types) == (sum(c.values()), len(c))
     got = lm.score(spark.createDataFrame([(*x, "w") for x in test], "doc_id long, text string, word string"), model).collect()
