@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import config, schemas
 from ..functions import keywords, times
-from ..operators import curate, marts
+from ..operators import audit, curate, marts
 from ..session import broadcast_if_small, scratch_path, stage, use_utc
 from ..sources import lake, search, tables, warehouse
 from ..streaming import jobs as streams
@@ -253,3 +253,16 @@ def publish_changes(
     if until and until != known.get(SENT_UNTIL):
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SENT_UNTIL}' = '{until}')")
     return changes.drop("local_date")
+
+
+def update_author_profiles(spark: SparkSession, raw: DataFrame, table: str, since: _dt.datetime | None = None) -> DataFrame:
+    """Bring an author dimension table up to date with the raw posts landed at ``since`` or later, or with all.
+
+    Only the accounts of those posts are counted again, over all their posts; a post without a landing
+    time counts as new. Returns the whole dimension.
+    """
+    if since is not None:
+        new = F.coalesce(F.col("landed_at") >= F.lit(since), F.lit(True))
+        accounts = broadcast_if_small(raw.where(new).select(F.col("user.id").alias("_account")).distinct(), "accounts")
+        raw = raw.join(accounts, F.col("user.id") == F.col("_account"), "left_semi")
+    return warehouse.merge_into_table(spark, table, audit.author_profiles(raw), "user_id")

@@ -236,11 +236,15 @@ SELECT * FROM p WHERE len(problems) > 0
 """
 
 
-def author_profile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def author_profile_latest(spark: SparkSession, tables_dir: str, since=config.DEFAULT_AS_OF) -> DataFrame:
     """Each author account's profile as last seen in the lake, upserted by account id
-    into an author dimension table."""
-    profiles = audit.author_profiles(_raw(spark, tables_dir))
-    return warehouse.merge_into_table(spark, f"pantau_warehouse.authors_{_run_id(spark)}", profiles, "user_id")
+    into an author dimension table.
+
+    The table first gets what had landed before ``since``; the accounts seen later are then merged into it.
+    """
+    raw, table = _raw(spark, tables_dir), f"pantau_warehouse.authors_{_run_id(spark)}"
+    jobs.update_author_profiles(spark, raw.where(F.col("landed_at") < F.lit(since)), table)
+    return jobs.update_author_profiles(spark, raw, table, since)
 
 
 AUTHOR_PROFILE_LATEST_SQL = """

@@ -114,21 +114,26 @@ def load_curated_days(df: DataFrame, table: str) -> None:
 
 
 def load_days(df: DataFrame, table: str) -> None:
-    """Replace the partitions of ``table`` whose local dates occur in ``df``.
+    """Replace the partitions of ``table`` whose local dates occur in ``df`` (see ``load_partitions``)."""
+    load_partitions(df, table, "local_date")
+
+
+def load_partitions(df: DataFrame, table: str, by: str) -> None:
+    """Replace the partitions of ``table`` whose values of its partition column ``by`` occur in ``df``.
 
     ``df`` may read the table itself: new files are moved in only when all are written.
     """
     spark = df.sparkSession
     db, name = _split(table)
-    view = f"_days_{uuid.uuid4().hex[:8]}"
-    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != "local_date")
-    # Rebalanced by date: few files per day; adaptive execution splits an oversized day.
-    df.hint("rebalance", "local_date").createOrReplaceTempView(view)
+    view = f"_partitions_{uuid.uuid4().hex[:8]}"
+    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != by)
+    # Rebalanced by partition: few files in each; adaptive execution splits an oversized one.
+    df.hint("rebalance", by).createOrReplaceTempView(view)
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        spark.sql(f"INSERT OVERWRITE `{db}`.`{name}` PARTITION (local_date) SELECT {cols}, local_date FROM {view}")
+        spark.sql(f"INSERT OVERWRITE `{db}`.`{name}` PARTITION ({by}) SELECT {cols}, {by} FROM {view}")
     finally:
         spark.conf.set(key, before)
         spark.catalog.dropTempView(view)
@@ -218,13 +223,32 @@ def merge_by_id(target: DataFrame, source: DataFrame) -> DataFrame:
     return merge_by_key(target, source, "id", schemas.CURATED_COLUMNS)
 
 
-def merge_into_table(spark: SparkSession, table: str, source: DataFrame, key: str) -> DataFrame:
-    """Upsert ``source`` into a catalog table by ``key``; the merged rows become the
-    table's new version in one location switch, so a rerun with the same source
-    changes nothing and readers never see a partial merge."""
+def merge_into_table(spark: SparkSession, table: str, source: DataFrame, key: str, parts: int = 64) -> DataFrame:
+    """Upsert ``source``, which has one row per ``key``, into a catalog table and return the table's rows.
+
+    The table is kept in ``parts`` partitions by a hash of the key (column ``part``). Only those
+    with a new or changed row are rewritten, so a rerun with the same source writes nothing.
+    A null key is a key like any other. The first call creates the table.
+    """
+    part = F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")
+    columns = source.columns
+    source = stage(source.withColumn("part", part), "upsert")
     if not spark.catalog.tableExists(table):
-        return replace_mart(source, table)
-    return replace_mart(merge_by_key(spark.table(table), source, key), table)
+        db, name = _split(table)
+        ensure_database(spark, db)
+        path = f"{table_location(spark, table)}/v-{uuid.uuid4().hex[:12]}"
+        source.hint("rebalance", "part").write.partitionBy("part").format("parquet").option("path", path).saveAsTable(f"{db}.{name}")
+        return spark.table(table).select(*columns)
+    stored = spark.table(table).select(*source.columns)
+    changed = stage(source.subtract(stored), "changed")
+    touched = [r.part for r in changed.select("part").distinct().collect()]
+    if touched:
+        held = stored.where(F.col("part").isin(touched))
+        new = changed.select(F.col(key).alias("_key"))
+        kept = held.join(new, held[key].eqNullSafe(new["_key"]), "left_anti")
+        load_partitions(kept.unionByName(changed), table, "part")
+        spark.catalog.refreshTable(table)
+    return spark.table(table).select(*columns)
 
 
 def replace_table_rows(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:

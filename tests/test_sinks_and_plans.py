@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from pantau.operators import curate, marts
+from pantau.operators import audit, curate, marts
 from pantau.plans import jobs, lake_reports
 from pantau.sources import lake, search, warehouse
 
@@ -148,11 +148,31 @@ def test_marts_scan_once_each(spark, small_dir):
 def test_merge_into_table_twice_changes_nothing(spark, small_dir):
     table = _table()
     target = spark.read.parquet(os.path.join(small_dir, "warehouse_posts.parquet")).distinct()
-    warehouse.replace_mart(target, table)
+    warehouse.merge_into_table(spark, table, target, "id")
     source = curate.latest_per_id(curate.curate_posts(_raw(spark, small_dir))).select(*target.columns)
     once = _rows(warehouse.merge_into_table(spark, table, source, "id"))
+    files = set(spark.table(table).inputFiles())
     twice = _rows(warehouse.merge_into_table(spark, table, source, "id"))
-    assert once == twice
+    assert once == twice == _rows(warehouse.merge_by_id(target, source))
+    assert set(spark.table(table).inputFiles()) == files
+
+
+def test_author_dimension_rewrites_only_parts_with_changed_accounts(spark):
+    # Made-up accounts; account 7 changes its name, account 500 is new.
+    schema = """id long, seq long, landed_at timestamp,
+        user struct<id: long, screen_name: string, name: string, followers_count: long, verified: boolean>"""
+    at = lambda day: dt.datetime(2024, 1, day)
+    old = [(i, i, at(1), (i % 100, f"u{i % 100}", None, i, None)) for i in range(300)] + [(1, 1, at(1), None)]
+    new = [(900, 900, at(3), (7, "renamed", None, 1, True)), (901, 901, None, (500, None, None, None, None))]
+    table = _table()
+    jobs.update_author_profiles(spark, spark.createDataFrame(old, schema), table)
+    before = set(spark.table(table).inputFiles())
+    raw = spark.createDataFrame(old + new, schema)
+    for _ in range(2):
+        got = jobs.update_author_profiles(spark, raw, table, at(2))
+        assert _rows(got) == _rows(audit.author_profiles(raw))
+        after = set(spark.table(table).inputFiles())
+        assert len(before - after) in (1, 2) and len(after - before) in (1, 2)
 
 
 def test_last_write_dedup_limits_groups_before_the_shuffle(spark, small_dir):
