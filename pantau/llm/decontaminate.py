@@ -19,8 +19,9 @@ from ..sources.tables import read_table
 
 WINDOW = 10
 SHINGLE = 5
-# Letters and digits, and every character beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Letters and digits, and every character beyond ASCII. Naming what belongs to a word
+# is several times as fast in Java as excluding what does not.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 
 def words(text) -> Column:

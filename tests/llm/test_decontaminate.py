@@ -2,6 +2,9 @@
 
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from pantau.llm import decontaminate
 
@@ -51,3 +54,24 @@ def test_blocks_extra_columns_and_empty_tables(spark):
     assert whole == {(i, i + 10) for i in range(21)}
     assert decontaminate.decontaminate(docs, items.limit(0)).count() == 3
     assert decontaminate.decontaminate(docs.limit(0), items).count() == 0
+
+
+def test_words_hold_every_character_but_ascii_marks(spark):
+    # Made-up text: each ASCII character, and the first and last ones of each length in UTF-8.
+    marks = [chr(i) for i in range(128)] + ["\x80", "\u07ff", "\u0800", "\ud7ff", "\ue000", "\uffff", "\U00010000", "\U0010ffff"]
+    df = spark.createDataFrame([(f"x{c}y",) for c in marks], "text string")
+    assert [r.w for r in df.select(decontaminate.words("text").alias("w")).collect()] == [tokens(f"x{c}y") for c in marks]
+
+
+def test_words_are_found_faster_than_by_excluding_marks(spark):
+    df = spark.range(0, 8000, 1, 2).select(F.repeat(F.concat(F.lit("Some words, and ünïcode "), F.col("id")), 40).alias("text")).cache()
+    excluding = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+    def seconds(pattern):
+        begin = time.perf_counter()
+        df.agg(F.sum(F.regexp_count("text", F.lit(pattern)))).collect()
+        return time.perf_counter() - begin
+
+    took = {p: min(seconds(p) for _ in range(4)) for p in (excluding, decontaminate.WORD)}
+    df.unpersist()
+    assert took[decontaminate.WORD] < 0.75 * took[excluding]
