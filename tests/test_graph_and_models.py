@@ -230,3 +230,17 @@ def test_near_duplicates_with_words_put_in_front(spark):
     rows = [(2 * i, t) for i, t in enumerate(base)] + [(2 * i + 1, f"new words {t}") for i, t in enumerate(base)]
     df = spark.createDataFrame(rows, "id long, tweet string")
     assert similarity.near_duplicates(df).count() >= 38
+
+
+def test_near_duplicates_read_every_text_once(spark):
+    # Reading and cutting texts is the costly part, so all later steps share one pass.
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(tweet):
+        read.add(1)
+        return tweet
+
+    rows = [(i, f"made up post number {i // 2} about bonds and shares of series {i // 2}") for i in range(20)]
+    df = spark.createDataFrame(rows, "id long, tweet string").withColumn("tweet", F.udf(seen, "string")("tweet"))
+    assert {(r.id_a, r.id_b) for r in similarity.near_duplicates(df).where("similarity = 1").collect()} == {(i, i + 1) for i in range(0, 20, 2)}
+    assert read.value == len(rows)
